@@ -1,0 +1,51 @@
+"""Result tables that a streaming job rewrites per batch, as committed versions.
+
+Batch ``n`` writes version ``n`` to a staging folder and commits it with a rename, so
+readers only ever see whole versions. A batch replayed after a restart finds its
+version committed and skips it, which makes the per-batch write idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidewater.sources.store import _rename, path_exists
+
+
+def _list_versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if name.startswith("v="):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    versions = [v for v in _list_versions(spark, root) if before is None or v < before]
+    return versions[-1] if versions else None
+
+
+def read_latest(spark: SparkSession, root: str, schema=None, before: int | None = None) -> DataFrame | None:
+    v = latest_version(spark, root, before)
+    if v is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/v={v}")
+
+
+def commit_version(df: DataFrame, root: str, version: int) -> bool:
+    """Write ``df`` as version ``version`` unless it is already committed."""
+    spark = df.sparkSession
+    final = f"{root.rstrip('/')}/v={version}"
+    if path_exists(spark, final):
+        return False
+    staging = f"{root.rstrip('/')}/_staging_v={version}"
+    df.write.mode("overwrite").parquet(staging)
+    _rename(spark, staging, final)
+    return True
