@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.inventory import distinct_events
+from tidewater.sources.inline import inline_frame
+
 # Tables the role grants are written against.
 GRANT_TABLES = ("customer", "rental", "payment", "film", "inventory", "film_actor", "film_category",
                 "staff", "address", "store")
@@ -49,7 +52,7 @@ def principals(staff: DataFrame, exclude_like: str = SYSTEM_PATTERN, exclude: Se
 
 
 def grants_frame(spark: SparkSession, grants=ROLE_GRANTS) -> DataFrame:
-    return spark.createDataFrame(list(grants), "grantee string, table_name string, privilege string")
+    return inline_frame(spark, list(grants), "grantee string, table_name string, privilege string")
 
 
 def expand_grants(grants: DataFrame, tables: Sequence[str] = GRANT_TABLES) -> DataFrame:
@@ -83,8 +86,8 @@ def check_access(access_log: DataFrame, effective: DataFrame) -> DataFrame:
     """Each logged statement once, with lower-cased table, upper-cased action and whether
     the effective grants allow it (users without grants, TRUNCATE and unknown tables
     are denied)."""
-    events = access_log.dropDuplicates(["event_id"]).select(
-        "event_id", "username", F.lower("table_name").alias("table_name"), F.upper("action").alias("action"))
+    events = distinct_events(access_log, "username", F.lower("table_name").alias("table_name"),
+                             F.upper("action").alias("action"))
     allowed = effective.select(
         F.col("principal").alias("username"), "table_name", F.col("privilege").alias("action"),
         F.lit(True).alias("allowed")).distinct()

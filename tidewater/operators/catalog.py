@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.inline import inline_frame
+
 CATALOG_SCHEMA = "table_name string, column_name string, ordinal int, data_type string"
 OBJECT_KINDS = (("tables", "table"), ("views", "view"), ("routines", "routine"), ("indexes", "index"))
 
@@ -24,7 +26,7 @@ def column_catalog(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     rows = []
     for name, path in tables.items():
         rows.extend(catalog_rows(name, spark.read.parquet(path).schema))
-    return spark.createDataFrame(rows, CATALOG_SCHEMA).orderBy("table_name", "ordinal")
+    return inline_frame(spark, rows, CATALOG_SCHEMA).orderBy("table_name", "ordinal")
 
 
 def catalog_of_frames(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -32,7 +34,7 @@ def catalog_of_frames(spark: SparkSession, frames: Mapping[str, DataFrame]) -> D
     rows = []
     for name, df in frames.items():
         rows.extend(catalog_rows(name, df.schema))
-    return spark.createDataFrame(rows, CATALOG_SCHEMA)
+    return inline_frame(spark, rows, CATALOG_SCHEMA)
 
 
 def find_columns(catalog: DataFrame, fragments: Sequence[str] = ("encrypt", "hash", "secret")) -> DataFrame:
@@ -55,7 +57,7 @@ def object_census(objects: DataFrame, kinds: Sequence[tuple[str, str]] = OBJECT_
 
 def table_objects(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """An object listing with one 'table' entry per stored table."""
-    return spark.createDataFrame([("table", n) for n in names], "kind string, name string")
+    return inline_frame(spark, [("table", n) for n in names], "kind string, name string")
 
 
 def schema_diff(before: DataFrame, after: DataFrame) -> DataFrame:

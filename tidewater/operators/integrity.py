@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.sources.inline import inline_frame
+
 
 def key_profile(df: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
     """One row: rows, rows with a NULL key column, distinct non-NULL keys, keys held by
@@ -60,7 +62,7 @@ def orphan_summary(orphans: DataFrame, relationships: Sequence[tuple[str, str, s
     """Per relationship (child_table, child_column, parent_table): orphan rows and distinct
     orphan values, with zeros for relationships that have none."""
     spark = orphans.sparkSession
-    rels = spark.createDataFrame(list(relationships), "child_table string, child_column string, parent_table string")
+    rels = inline_frame(spark, list(relationships), "child_table string, child_column string, parent_table string")
     counts = orphans.groupBy("child_table", "child_column").agg(
         F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("value").alias("orphan_values")
     )

@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.inventory import distinct_events
+
 
 def holdout_flag(key: str | Column, percent: int = 20) -> Column:
     """True for about ``percent`` % of keys, chosen by a hash of the key."""
@@ -136,9 +138,8 @@ OFF_HOURS = (7, 19)  # statements outside [07:00, 19:00) UTC count as off-hours
 def user_days(access_log: DataFrame, staff: DataFrame) -> DataFrame:
     """Per (username, UTC day): events, full scans, tables, tables new to the user,
     off-hours events and rows read; each event counted once."""
-    events = access_log.dropDuplicates(["event_id"]).select(
-        "username", F.lower("table_name").alias("table_name"), "full_scan", "rows_read",
-        F.to_date("logged_at").alias("day"), F.hour("logged_at").alias("hour"))
+    events = distinct_events(access_log, "username", F.lower("table_name").alias("table_name"), "full_scan",
+                             "rows_read", F.to_date("logged_at").alias("day"), F.hour("logged_at").alias("hour"))
     first_seen = events.groupBy("username", "table_name").agg(F.min("day").alias("first_day"))
     new_tables = first_seen.groupBy("username", F.col("first_day").alias("day")).agg(
         F.count(F.lit(1)).alias("new_tables"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.inline import inline_frame
+
 Metric = tuple[str, Column]
 
 
@@ -28,10 +30,8 @@ def metric_rows(df: DataFrame, metrics: Sequence[Metric], label: str = "label",
 def constant_rows(spark: SparkSession, metrics: Sequence[tuple[str, str]], label: str = "label",
                   value: str = "value", order_base: int = 0) -> DataFrame:
     """(label, value) rows for values known up front, such as arguments."""
-    return spark.createDataFrame(
-        [(order_base + i, name, val) for i, (name, val) in enumerate(metrics)],
-        f"_pos int, {label} string, {value} string",
-    )
+    return inline_frame(spark, [(order_base + i, name, val) for i, (name, val) in enumerate(metrics)],
+                        f"_pos int, {label} string, {value} string")
 
 
 def metric_report(parts: Sequence[DataFrame], label: str = "label", value: str = "value") -> DataFrame:

@@ -11,6 +11,7 @@ from tidewater.functions.text import second_field
 from tidewater.operators import catalog, ids
 from tidewater.operators.reports import constant_rows, metric_report, metric_rows
 from tidewater.session import fresh_dir
+from tidewater.sources.inline import inline_frame
 from tidewater.sources.store import append_once, data_files, path_exists, read_log
 from tidewater.sources.tables import TABLES, read_table, table_path
 
@@ -120,7 +121,7 @@ FROM information_schema.columns WHERE table_name IN ({TWELVE}) GROUP BY table_na
 
 
 def schema_report_of(spark: SparkSession, log_rows: DataFrame, snapshot: DataFrame, version: str) -> DataFrame:
-    version_row = spark.createDataFrame([(version,)], "v string").select(
+    version_row = inline_frame(spark, [(version,)], "v string").select(
         F.lit(2).alias("_pos"), F.lit("Engine version").alias("label"), second_field("v").alias("value"))
     return metric_report([
         metric_rows(log_rows, [("DDL log rows", F.count(F.lit(1)))]),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,51 +181,52 @@ def audit_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     Versions are taken in arrival order. A version whose seq is below the highest seq
     already seen is STALE: logged with its image, not applied. The others are applied in
     turn: a tombstone on a live state is a DELETE, a tombstone on no live state logs
-    nothing, and a version on a live state is an UPDATE, otherwise an INSERT. The whole
-    step is vectorised: running maxima find the stale rows, and a shift over the applied
-    rows gives each one its predecessor."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["ingested_at", "change_id"], kind="stable")
+    nothing, and a version on a live state is an UPDATE, otherwise an INSERT. The step
+    is vectorised over the key's rows with numpy: a running maximum finds the stale
+    rows, and a shift over the applied rows gives each one its predecessor."""
+    chunks = list(batches)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    order = np.lexsort((rows["change_id"].to_numpy(), rows["ingested_at"].to_numpy()))
+    seq = rows["seq"].to_numpy(dtype=np.int64)[order]
+    deleted = rows["deleted"].to_numpy(dtype=bool)[order]
+    img = rows["img"].to_numpy(dtype=object)[order]
+    change_id = rows["change_id"].to_numpy(dtype=np.int64)[order]
+    actor = rows["actor"].to_numpy(dtype=object)[order]
+    changed_at = rows["changed_at"].to_numpy()[order]
     if state.exists:
         live0, max0, image0 = state.get
+        live0 = bool(live0)
     else:
-        first = rows["snap_img"].iloc[0]
-        live0, max0, image0 = (first is not None and not pd.isna(first)), None, first
-    seq = rows["seq"].astype("int64")
-    seen_before = seq.cummax().shift(1)
-    if max0 is not None:
-        seen_before = seen_before.fillna(max0).clip(lower=max0)
-    stale = seen_before.notna() & (seq < seen_before)
-    applied = rows[~stale.values]
-    deleted = applied["deleted"].astype(bool)
-    prev_live = (~deleted).shift(1, fill_value=bool(live0)).astype(bool)
-    prev_img = applied["img"].shift(1)
-    if len(applied):
-        prev_img.iloc[0] = image0
-    op = pd.Series(None, index=applied.index, dtype=object)
-    op[~deleted & prev_live] = "UPDATE"
-    op[~deleted & ~prev_live] = "INSERT"
-    op[deleted & prev_live] = "DELETE"
-    log = pd.DataFrame({
-        "id": applied["change_id"], "table_name": "patrons", "operation": op, "actor": applied["actor"],
-        "old_value": prev_img.where(prev_live & op.notna()), "new_value": applied["img"].where(~deleted),
-        "changed_at": applied["changed_at"],
+        image0 = rows["snap_img"].iloc[0]
+        image0 = None if image0 is None or (isinstance(image0, float) and np.isnan(image0)) else image0
+        live0, max0 = image0 is not None, None
+    floor = np.iinfo(np.int64).min if max0 is None else int(max0)
+    running = np.maximum.accumulate(np.maximum(seq, floor))
+    prior = np.concatenate(([floor], running[:-1]))
+    stale = (seq < prior) if max0 is not None else np.concatenate(([False], seq[1:] < prior[1:]))
+    keep = ~stale
+    a_del, a_img = deleted[keep], img[keep]
+    prev_live = np.concatenate(([live0], ~a_del[:-1])) if len(a_del) else np.zeros(0, dtype=bool)
+    prev_img = np.concatenate((np.array([image0], dtype=object), a_img[:-1])) if len(a_img) else a_img
+    op = np.where(a_del, np.where(prev_live, "DELETE", ""), np.where(prev_live, "UPDATE", "INSERT"))
+    logged = op != ""
+    old = np.where(prev_live & logged, prev_img, None)
+    new = np.where(a_del, None, a_img)
+    out = pd.DataFrame({
+        "id": np.concatenate((change_id[keep][logged], change_id[stale])),
+        "table_name": "patrons",
+        "operation": np.concatenate((op[logged], np.full(int(stale.sum()), "STALE", dtype=object))),
+        "actor": np.concatenate((actor[keep][logged], actor[stale])),
+        "old_value": np.concatenate((old[logged], np.full(int(stale.sum()), None, dtype=object))),
+        "new_value": np.concatenate((new[logged], img[stale])),
+        "changed_at": np.concatenate((changed_at[keep][logged], changed_at[stale])),
     })
-    log = log[op.notna()]
-    stale_rows = rows[stale.values]
-    stale_log = pd.DataFrame({
-        "id": stale_rows["change_id"], "table_name": "patrons", "operation": "STALE", "actor": stale_rows["actor"],
-        "old_value": None, "new_value": stale_rows["img"], "changed_at": stale_rows["changed_at"],
-    })
-    if len(applied):
-        last = applied.iloc[-1]
-        live, image = (not bool(last["deleted"])), (None if bool(last["deleted"]) else last["img"])
+    if len(a_del):
+        live, image = (not bool(a_del[-1])), (None if a_del[-1] else a_img[-1])
     else:
-        live, image = bool(live0), image0
-    top = int(seq.max()) if max0 is None else max(int(seq.max()), int(max0))
-    state.update((live, top, image))
-    out = pd.concat([log, stale_log], ignore_index=True)
-    out["id"] = out["id"].astype("int64")
-    yield out[[f.name for f in AUDIT_OUTPUT.fields]]
+        live, image = live0, image0
+    state.update((live, int(running[-1]), image))
+    yield out
 
 
 def audit_stream(spark: SparkSession, changes_path: str, snapshot: DataFrame, sink: str, checkpoint: str,
