@@ -28,6 +28,24 @@ def _stamp(clock) -> Column:
     return F.lit(clock).cast("timestamp") if not isinstance(clock, Column) else clock.cast("timestamp")
 
 
+def audited_insert(df: DataFrame, rows: DataFrame, table: str, actor: str, clock, key: str,
+                   defaults: Mapping[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Insert ``rows`` (by column name, omitted columns take ``defaults`` or NULL).
+
+    Returns (table with the rows, log) with one INSERT row per inserted row carrying its
+    new image; the log's ``id`` is left for the caller to assign."""
+    from tidewater.operators.changes import insert_rows
+
+    combined = insert_rows(df, rows, defaults)
+    shaped = insert_rows(df.limit(0), rows, defaults)
+    log = shaped.select(
+        F.lit(table).alias("table_name"), F.lit("INSERT").alias("operation"), F.lit(actor).alias("actor"),
+        F.col(key), F.lit(None).cast("string").alias("old_value"), row_image(df.columns).alias("new_value"),
+        _stamp(clock).alias("changed_at"),
+    )
+    return combined, log
+
+
 def audited_update(df: DataFrame, condition: Column, assignments: Mapping[str, Column], table: str,
                    actor: str, clock, key: str) -> tuple[DataFrame, DataFrame]:
     """Apply ``assignments`` to rows where ``condition`` is true (NULL leaves a row alone).
