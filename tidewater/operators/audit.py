@@ -109,8 +109,10 @@ def audit_feed(snapshot: DataFrame, feed: DataFrame, table: str = "patrons", key
     an UPDATE when its predecessor is live, else an INSERT; a tombstone on a live
     predecessor is a DELETE; a tombstone without one logs nothing. Returns the log
     columns plus the key."""
-    versions = feed.dropDuplicates(["change_id"]).select(
-        "change_id", key, seq, deleted, "actor", "changed_at", row_image(image).alias("_img"))
+    # Copies are identical rows, so de-duplicating the projected rows (a hash aggregate)
+    # keeps one row per change_id.
+    versions = feed.select(
+        "change_id", key, seq, deleted, "actor", "changed_at", row_image(image).alias("_img")).dropDuplicates()
     prev_value = F.struct(F.col(deleted).alias("deleted"), F.col("_img").alias("img"))
     with_prev = previous_in_order(versions, key, seq, prev_value, "_prev")
     # The first version of a key compares with the snapshot row; only those rows join it.

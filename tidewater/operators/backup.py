@@ -30,7 +30,9 @@ def merge_latest(snapshot: DataFrame, feed: DataFrame, key: str = "customer_id",
     late arrivals do not matter, and merging again with the same feed changes nothing."""
     payload = F.struct(F.col(seq), F.col(deleted).alias("_deleted"),
                        *[F.col(c) for c in from_feed], F.col(stamp).alias("_stamp"))
-    winners = feed.dropDuplicates(["change_id"]).groupBy(key).agg(F.max_by(payload, F.col(seq)).alias("_w"))
+    # Copies of a version are identical, so they cannot change which version wins and
+    # need no separate de-duplication pass.
+    winners = feed.groupBy(key).agg(F.max_by(payload, F.col(seq)).alias("_w"))
     joined = snapshot.join(winners, key, "full")
     has_version = F.col("_w").isNotNull()
     cols = []

@@ -44,6 +44,7 @@ def reporting_chain(staff: DataFrame, key: str = "staff_id", parent: str = "repo
         rounds += 1
         nxt = nxt.checkpoint(eager=True) if rounds % checkpoint_every == 0 else nxt.cache()
         left = nxt.filter(~F.col("done")).count()
+        state.unpersist()
         state = nxt
         if left == pending:
             break

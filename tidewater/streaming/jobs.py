@@ -132,7 +132,7 @@ def patron_merge_stream(spark: SparkSession, changes_path: str, snapshot: DataFr
         current = start if current is None else current
         payload = F.struct(F.col("seq"), F.col("deleted"), "store_id", "first_name", "last_name", "email", "active",
                            "changed_at")
-        winners = batch.dropDuplicates(["change_id"]).groupBy("customer_id").agg(
+        winners = batch.groupBy("customer_id").agg(
             F.max_by(payload, F.col("seq")).alias("_w"))
         joined = current.join(winners, "customer_id", "full")
         newer = F.col("_w").isNotNull() & (F.col("_seq").isNull() | (F.col("_w.seq") > F.col("_seq")))
