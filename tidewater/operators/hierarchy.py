@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 
 def reporting_chain(staff: DataFrame, key: str = "staff_id", parent: str = "reports_to",
                     checkpoint_every: int = 4) -> DataFrame:
@@ -28,6 +30,7 @@ def reporting_chain(staff: DataFrame, key: str = "staff_id", parent: str = "repo
         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
         F.col("parent").isNull().alias("done"),
     )
+    checkpoint_root(staff.sparkSession)
     state = state.checkpoint(eager=True)
     pending = state.filter(~F.col("done")).count()
     rounds = 0

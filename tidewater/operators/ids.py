@@ -14,12 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 
 def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 0, output: str = "id",
                partitions: int | None = None) -> DataFrame:
     """``df`` with ``output`` = ``start`` + position in the order of ``order_by`` (which must
     be a total order, e.g. end with a unique column)."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_by]
     # Sorted range partitions; monotonically_increasing_id then encodes (partition, row
