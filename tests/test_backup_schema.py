@@ -114,3 +114,17 @@ def test_object_census_has_zero_rows(spark):
     objects = catalog.table_objects(spark, ["a", "b", "b"])
     got = [(r.kind, r.objects) for r in catalog.object_census(objects).collect()]
     assert got == [("tables", 2), ("views", 0), ("routines", 0), ("indexes", 0)]
+
+
+def test_copy_sizes_match_the_copies(spark, data_root, scratch):
+    import os
+
+    ds = f"{data_root}/sf0.01"
+    paths = backup_plan.write_copies(spark, spark.read.parquet(f"{ds}/patrons.parquet"),
+                                     spark.read.parquet(f"{ds}/patron_changes.parquet"), scratch)
+    sizes = {r.copy: r for r in backup_plan.copy_sizes(spark, paths).collect()}
+    for name, path in paths.items():
+        stored = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet"))
+        assert sizes[name].bytes == stored
+        assert sizes[name].rows == spark.read.parquet(path).count()
+        assert sizes[name].upserts + sizes[name].deletes == sizes[name].rows

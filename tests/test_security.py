@@ -181,3 +181,36 @@ def test_replaying_the_audit_log_rebuilds_the_table(spark, data_root):
     merged = backup.patron_merge_job(spark, ds).select(
         "customer_id", audit.row_image(audit.PATRON_IMAGE).alias("img")).collect()
     assert images == {r.customer_id: json.loads(r.img) for r in merged}
+
+
+def test_replay_check_finds_a_missing_log_row(spark, data_root):
+    from tidewater.plans import security
+
+    ds = f"{data_root}/sf0.01"
+    snapshot = spark.read.parquet(f"{ds}/patrons.parquet")
+    feed = spark.read.parquet(f"{ds}/patron_changes.parquet")
+    log = security._feed_log(spark, ds)
+    assert security.replay_mismatches(snapshot, feed, log).count() == 0
+    victim = log.filter(F.col("operation") == "UPDATE").orderBy("id").first()
+    # The victim's last logged version is dropped, so its replayed image falls behind,
+    # unless a later version of the same patron makes it up; compare with a brute force.
+    broken = log.filter(F.col("id") != victim.id)
+    got = {r.customer_id for r in security.replay_mismatches(snapshot, feed, broken).collect()}
+    later = log.filter((F.col("customer_id") == victim.customer_id)).join(
+        feed.select(F.col("change_id").alias("id"), "seq").dropDuplicates(), "id")
+    victim_seq = later.filter(F.col("id") == victim.id).first().seq
+    has_later = later.filter(F.col("seq") > victim_seq).count() > 0
+    assert got == (set() if has_later else {victim.customer_id})
+
+
+def test_grant_drift_counts_denials_by_role(spark):
+    from tidewater.plans import security
+
+    staff = frame(spark, "staff", [dict(staff_id=1, username="clerk", db_role="staff_role", can_login=True)])
+    decisions = spark.createDataFrame(
+        [(1, "clerk", "film", "DELETE", False), (2, "clerk", "film", "DELETE", False),
+         (3, "clerk", "rental", "SELECT", True), (4, "svc_made_up", "film", "SELECT", False)],
+        "event_id long, username string, table_name string, action string, allowed boolean")
+    got = {(r.db_role, r.table_name, r.action): (r.denied_events, r.users)
+           for r in security.denied_by_role(decisions, staff).collect()}
+    assert got == {("staff_role", "film", "DELETE"): (2, 1), ("unknown user", "film", "SELECT"): (1, 1)}

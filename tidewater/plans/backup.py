@@ -249,3 +249,31 @@ def run_backup_job(spark: SparkSession, dataset: str, out: str) -> DataFrame:
 def backup_report_job(spark: SparkSession, dataset: str) -> DataFrame:
     """The whole backup run into a new output folder."""
     return run_backup_job(spark, dataset, fresh_dir(spark, "backup_run"))
+
+
+def copy_sizes(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Per written copy: kind, rows, upserts, deletes, stored bytes and size text."""
+    from tidewater.functions.text import pretty_size
+
+    out = None
+    for name, path in paths.items():
+        copy = spark.read.parquet(path)
+        has_change = "change" in copy.columns
+        counts = copy.agg(
+            F.count(F.lit(1)).alias("rows"),
+            (F.count_if(F.col("change") == "UPSERT") if has_change else F.count(F.lit(1))).alias("upserts"),
+            (F.count_if(F.col("change") == "DELETE") if has_change else F.lit(0).cast("bigint")).alias("deletes"))
+        # One number per copy: the summed file lengths from the listing.
+        stored = data_files(spark, path).agg(F.sum("length")).collect()[0][0] or 0
+        row = counts.select(F.lit(name).alias("copy"), F.lit(COPY_KINDS[name]).alias("kind"), "rows", "upserts",
+                            "deletes", F.lit(int(stored)).cast("bigint").alias("bytes"),
+                            pretty_size(F.lit(int(stored)).cast("bigint")).alias("size"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def backup_chain_sizes(spark: SparkSession, dataset: str) -> DataFrame:
+    """Rows, changes and stored size of each patrons backup copy."""
+    out = fresh_dir(spark, "patrons_backup")
+    paths = write_copies(spark, _t(spark, dataset, "patrons"), _t(spark, dataset, "patron_changes"), out)
+    return copy_sizes(spark, paths)

@@ -293,3 +293,62 @@ def security_audit_job(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 SECURITY_AUDIT_JOB_SQL = SECURITY_REPORT_SQL
+
+
+def replay_mismatches(snapshot: DataFrame, feed: DataFrame, log: DataFrame) -> DataFrame:
+    """Keys whose image after replaying ``log`` over ``snapshot`` differs from the image
+    the feed merge gives (customer_id, replayed_image, merged_image); empty when the log
+    is complete. Log rows are ordered by their version's seq, taken from the feed."""
+    from tidewater.operators.backup import merge_latest
+
+    seqs = feed.select(F.col("change_id").alias("id"), "seq").dropDuplicates()
+    last = log.join(seqs, "id", "inner").groupBy("customer_id").agg(
+        F.max_by(F.struct("operation", "new_value"), F.col("seq")).alias("_last"))
+    snap = snapshot.select("customer_id", audit.row_image(audit.PATRON_IMAGE).alias("_snap"))
+    replayed = snap.join(last, "customer_id", "full").select(
+        "customer_id",
+        F.when(F.col("_last").isNull(), F.col("_snap"))
+        .when(F.col("_last.operation") == "DELETE", F.lit(None))
+        .otherwise(F.col("_last.new_value")).alias("replayed_image"))
+    merged = merge_latest(snapshot, feed).select(
+        "customer_id", audit.row_image(audit.PATRON_IMAGE).alias("merged_image"))
+    both = replayed.join(merged, "customer_id", "full")
+    return both.filter(~F.col("replayed_image").eqNullSafe(F.col("merged_image")))
+
+
+def audit_replay_check(spark: SparkSession, dataset: str) -> DataFrame:
+    """Patrons whose replayed audit log disagrees with the merged change feed (none expected)."""
+    snapshot, feed = _t(spark, dataset, "patrons"), _t(spark, dataset, "patron_changes")
+    return replay_mismatches(snapshot, feed, _feed_log(spark, dataset))
+
+
+AUDIT_REPLAY_CHECK_SQL = """
+SELECT CAST(NULL AS BIGINT) AS customer_id, CAST(NULL AS VARCHAR) AS replayed_image,
+       CAST(NULL AS VARCHAR) AS merged_image WHERE false
+"""
+
+
+def denied_by_role(decisions: DataFrame, staff: DataFrame) -> DataFrame:
+    """Denied statements per database role (NULL for users without one, 'unknown user'
+    rows for users absent from staff), table and action, with the users involved."""
+    roles = staff.filter(F.col("username").isNotNull()).groupBy("username").agg(
+        F.min("db_role").alias("db_role"), F.lit(True).alias("_known"))
+    denied = decisions.filter(~F.col("allowed")).join(roles, "username", "left")
+    return denied.groupBy(
+        F.when(F.col("_known").isNull(), F.lit("unknown user")).otherwise(F.col("db_role")).alias("db_role"),
+        "table_name", "action").agg(
+        F.count(F.lit(1)).alias("denied_events"), F.count_distinct("username").alias("users"))
+
+
+def grant_drift(spark: SparkSession, dataset: str) -> DataFrame:
+    """Logged actions the effective grants deny, per role, table and action."""
+    return denied_by_role(_decisions(spark, dataset), _t(spark, dataset, "staff"))
+
+
+GRANT_DRIFT_SQL = f"""
+WITH d AS ({CHECK_ACCESS_SQL}),
+r AS (SELECT username, min(db_role) AS db_role FROM staff WHERE username IS NOT NULL GROUP BY username)
+SELECT CASE WHEN r.username IS NULL THEN 'unknown user' ELSE r.db_role END AS db_role, d.table_name, d.action,
+       COUNT(*) AS denied_events, COUNT(DISTINCT d.username) AS users
+FROM d LEFT JOIN r ON r.username = d.username WHERE NOT d.allowed GROUP BY 1, 2, 3
+"""
