@@ -29,6 +29,9 @@ from tidewater.streaming.versions import commit_version, read_latest
 ACCESS_LATENESS = "4 days"
 # Copies of a feed row are identical, including their arrival time.
 COPY_WINDOW = "1 day"
+# The audit step holds one patron's rows of a micro-batch in memory, so batches are
+# bounded: a patron with a large share of the feed is processed over several batches.
+AUDIT_FILES_PER_BATCH = 200
 
 
 def _start(writer, trigger: dict | None):
@@ -230,7 +233,7 @@ def audit_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 
 def audit_stream(spark: SparkSession, changes_path: str, snapshot: DataFrame, sink: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                 max_files_per_trigger: int | None = AUDIT_FILES_PER_BATCH, trigger: dict | None = None):
     """Append an audit entry per arriving patron version (see :func:`audit_versions`).
 
     Copies are dropped by change_id within a watermark on arrival time. Each version
