@@ -128,3 +128,11 @@ def test_copy_sizes_match_the_copies(spark, data_root, scratch):
         assert sizes[name].bytes == stored
         assert sizes[name].rows == spark.read.parquet(path).count()
         assert sizes[name].upserts + sizes[name].deletes == sizes[name].rows
+
+
+def test_backup_log_assumes_a_duration_when_asked(spark):
+    end = dt.datetime(2024, 1, 1, 2, 0)
+    runs = frame(spark, "backup_runs", [dict(run_id=1, kind="FULL", status="SUCCESS", size_bytes=1, started_at=None,
+                                             finished_at=end)])
+    assert backup.backup_log(runs).first().started_at is None
+    assert backup.backup_log(runs, assumed_minutes=5).first().started_at == end - dt.timedelta(minutes=5)

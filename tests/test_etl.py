@@ -115,3 +115,16 @@ def test_filling_is_idempotent(spark, values):
     assert sorted(once.collect()) == sorted(twice.collect())
     kept = {r.customer_id: r.region for r in once.collect()}
     assert all(kept[str(i)] == (v if v is not None else "Unknown") for i, v in enumerate(values))
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    from tidewater.sources.tables import read_table
+
+    ds = os.path.join(data_root, "sf0.01")
+    c, o, l = (read_table(spark, ds, n) for n in ("trade_customers", "trade_orders", "order_details"))
+    base = sorted(etl.customer_segments(c, o, l).collect())
+    for parts in (1, 5, 13):
+        again = etl.customer_segments(c.repartition(parts), o.repartition(parts), l.repartition(parts))
+        assert sorted(again.collect()) == base

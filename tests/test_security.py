@@ -214,3 +214,10 @@ def test_grant_drift_counts_denials_by_role(spark):
     got = {(r.db_role, r.table_name, r.action): (r.denied_events, r.users)
            for r in security.denied_by_role(decisions, staff).collect()}
     assert got == {("staff_role", "film", "DELETE"): (2, 1), ("unknown user", "film", "SELECT"): (1, 1)}
+
+
+def test_audit_defaults_to_session_user_and_clock(spark):
+    df = _patrons(spark, [dict(customer_id=1, activebool=False)])
+    _, log = audit.audited_delete(df, F.col("activebool") == F.lit(False), "patrons", None, None, "customer_id")
+    row = log.first()
+    assert row.actor == spark.sql("SELECT current_user()").first()[0] and row.changed_at is not None

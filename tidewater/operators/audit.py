@@ -25,9 +25,17 @@ def _matched(condition: Column) -> Column:
 
 
 def _stamp(clock) -> Column:
+    """The log time: a given clock (text, datetime or Column), or the query's start time."""
+    if clock is None:
+        return F.current_timestamp()
     return F.lit(clock).cast("timestamp") if not isinstance(clock, Column) else clock.cast("timestamp")
 
 
+def _actor(actor) -> Column:
+    """The acting user: a given name, or the session's current user."""
+    return F.current_user() if actor is None else F.lit(actor)
+
+
 def audited_insert(df: DataFrame, rows: DataFrame, table: str, actor: str, clock, key: str,
                    defaults: Mapping[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Insert ``rows`` (by column name, omitted columns take ``defaults`` or NULL).
@@ -39,7 +47,7 @@ def audited_insert(df: DataFrame, rows: DataFrame, table: str, actor: str, clock
     combined = insert_rows(df, rows, defaults)
     shaped = insert_rows(df.limit(0), rows, defaults)
     log = shaped.select(
-        F.lit(table).alias("table_name"), F.lit("INSERT").alias("operation"), F.lit(actor).alias("actor"),
+        F.lit(table).alias("table_name"), F.lit("INSERT").alias("operation"), _actor(actor).alias("actor"),
         F.col(key), F.lit(None).cast("string").alias("old_value"), row_image(df.columns).alias("new_value"),
         _stamp(clock).alias("changed_at"),
     )
@@ -58,7 +66,7 @@ def audited_update(df: DataFrame, condition: Column, assignments: Mapping[str, C
     updated = df.withColumns(new_cols)
     matched = df.filter(m)
     log = matched.select(
-        F.lit(table).alias("table_name"), F.lit("UPDATE").alias("operation"), F.lit(actor).alias("actor"),
+        F.lit(table).alias("table_name"), F.lit("UPDATE").alias("operation"), _actor(actor).alias("actor"),
         F.col(key), row_image(df.columns).alias("old_value"),
         row_image([assignments[c].alias(c) if c in assignments else F.col(c) for c in df.columns])
         .alias("new_value"),
@@ -73,7 +81,7 @@ def audited_delete(df: DataFrame, condition: Column, table: str, actor: str, clo
     m = _matched(condition)
     kept = df.filter(~m)
     log = df.filter(m).select(
-        F.lit(table).alias("table_name"), F.lit("DELETE").alias("operation"), F.lit(actor).alias("actor"),
+        F.lit(table).alias("table_name"), F.lit("DELETE").alias("operation"), _actor(actor).alias("actor"),
         F.col(key), row_image(df.columns).alias("old_value"), F.lit(None).cast("string").alias("new_value"),
         _stamp(clock).alias("changed_at"),
     )

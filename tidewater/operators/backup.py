@@ -74,12 +74,19 @@ def apply_copy(base: DataFrame, copy: DataFrame, key: str, change: str = "change
     return untouched.unionByName(upserts)
 
 
-def backup_log(runs: DataFrame) -> DataFrame:
+def backup_log(runs: DataFrame, assumed_minutes: int | None = None) -> DataFrame:
     """Backup runs as log rows: id, kind and status as stored, size in MiB rounded half
-    away from zero to two places, times, and '<kind> backup <status>'."""
+    away from zero to two places, times, and '<kind> backup <status>'.
+
+    With ``assumed_minutes``, a run without a start time is taken to have started that
+    many minutes before it finished."""
     size_mb = cents(F.col("size_bytes").cast("decimal(20,0)") / F.lit(MIB).cast("decimal(20,0)")).cast("decimal(18,2)")
+    started = F.col("started_at")
+    if assumed_minutes is not None:
+        started = F.coalesce(started, F.col("finished_at") - F.make_dt_interval(mins=F.lit(int(assumed_minutes))))
     return runs.select(
-        F.col("run_id").alias("id"), "kind", "status", size_mb.alias("size_mb"), "started_at", "finished_at",
+        F.col("run_id").alias("id"), "kind", "status", size_mb.alias("size_mb"), started.alias("started_at"),
+        "finished_at",
         F.concat(F.col("kind"), F.lit(" backup "), F.col("status")).alias("description"),
     )
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_RSD = 0.01
+SKETCH_RSD = 0.02  # 4096 registers: about 2 % standard error, a few kB per group
 EXACT_BELOW = 200
 
 
