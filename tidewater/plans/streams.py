@@ -123,3 +123,12 @@ FROM p WHERE src = 1 AND NOT (deleted AND (prev_src IS NULL OR prev_deleted))
 UNION ALL
 SELECT change_id, 'patrons', 'STALE', actor, NULL, {_IMAGE}::VARCHAR, changed_at FROM s WHERE seq < prior_max
 """
+
+
+def run_patron_merge(spark: SparkSession, dataset: str, out: str) -> DataFrame:
+    """Keep ``out``/patrons current from the change feed of ``dataset``; rerunning with
+    the same ``out`` resumes from its checkpoint. Returns the live patrons."""
+    result, ck = f"{out.rstrip('/')}/patrons", f"{out.rstrip('/')}/checkpoint"
+    jobs.patron_merge_stream(spark, table_path(dataset, "patron_changes"), read_table(spark, dataset, "patrons"),
+                             result, ck)
+    return jobs.current_patrons(spark, result)
