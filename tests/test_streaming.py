@@ -109,3 +109,21 @@ def test_audit_stream_equals_batch_log_on_ordered_input(spark, ds, scratch):
     batch = audit.audit_feed(snapshot, spark.read.parquet(f"{scratch}/ordered_feed")).select(*audit.LOG_COLUMNS)
     assert streamed.filter(F.col("operation") == "STALE").count() == 0
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_hourly_stream_emits_each_closed_hour_once(spark, ds, scratch):
+    from pyspark.sql import functions as F
+
+    from tidewater.sources.store import read_log
+
+    src = f"{scratch}/access"
+    rest = _split(f"{ds}/access_log.parquet", src, "received_at", 3)
+    run = lambda: jobs.hourly_access_stream(spark, src, f"{scratch}/out", f"{scratch}/ck", 1,
+                                            closed_sink=f"{scratch}/closed")
+    _run_twice(run, rest)
+    final = read_latest(spark, f"{scratch}/out")
+    closed = read_log(spark, f"{scratch}/closed")
+    assert closed.count() == closed.select("table_name", "hour").distinct().count()
+    assert closed.count() > 0 and closed.join(final, ["table_name", "hour", "events"], "left_anti").count() == 0
+    latest = final.agg(F.max("hour")).first()[0]
+    assert closed.agg(F.max("hour")).first()[0] <= latest - jobs.LATENESS

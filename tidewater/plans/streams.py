@@ -56,9 +56,10 @@ FROM e GROUP BY 1
 
 
 def hourly_access_stream(spark: SparkSession, dataset: str) -> DataFrame:
-    """Distinct statements per table and UTC hour of the streamed access log."""
+    """Distinct statements per table and UTC hour of the streamed access log; hours past
+    the lateness bound are also appended, once each, to a sink of final hours."""
     result, ck = _run_dirs(spark, "hourly_access_stream")
-    jobs.hourly_access_stream(spark, table_path(dataset, "access_log"), result, ck)
+    jobs.hourly_access_stream(spark, table_path(dataset, "access_log"), result, ck, closed_sink=f"{result}_closed")
     return read_latest(spark, result).select("table_name", "hour", "events")
 
 

@@ -9,6 +9,7 @@ hold, and per-batch result versions are skipped when already committed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewater.functions.text import row_image
 from tidewater.operators import backup as backup_ops
 from tidewater.operators.audit import PATRON_IMAGE
+from tidewater.sources.store import append_once
 from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming.source import run_available, stream_table
 from tidewater.streaming.versions import commit_version, read_latest
 
 # Events may arrive up to three days after they happened; a day more of slack.
 ACCESS_LATENESS = "4 days"
+LATENESS = dt.timedelta(days=4)
 # Copies of a feed row are identical, including their arrival time.
 COPY_WINDOW = "1 day"
 # The audit step holds one patron's rows of a micro-batch in memory, so batches are
@@ -92,21 +95,40 @@ def access_hotspot_stream(spark: SparkSession, access_path: str, result: str, ch
 
 
 def hourly_access_stream(spark: SparkSession, access_path: str, result: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                         max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                         closed_sink: str | None = None):
     """Distinct events per (table, UTC hour of logged_at), late events included.
 
     Hours still within the lateness bound are updated as events arrive; once the
     watermark passes an hour its state is dropped and its count is final. Each batch
-    upserts the hours it changed into the next committed version of the result."""
+    upserts the hours it changed into the next committed version of the result, and,
+    with ``closed_sink``, appends every hour that has just become final there, once.
+    The closing line is the latest hour seen minus the lateness bound, which never runs
+    ahead of Spark's own watermark (latest event time minus the same bound)."""
     events = distinct_access_events(stream_table(spark, access_path, SCHEMAS["access_log"], max_files_per_trigger))
     hourly = events.groupBy(F.lower("table_name").alias("table_name"), F.window("logged_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("events")).select("table_name", F.col("window.start").alias("hour"), "events")
 
+    def closing_line(df: DataFrame | None):
+        if df is None:
+            return None
+        latest = df.agg(F.max("hour")).collect()[0][0]
+        return None if latest is None else latest - LATENESS
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         current = read_latest(spark, result, before=batch_id)
         merged = batch if current is None else current.join(
             batch.select("table_name", "hour"), ["table_name", "hour"], "left_anti").unionByName(batch)
         commit_version(merged, result, batch_id)
+        if closed_sink is not None:
+            stored = read_latest(spark, result)
+            before, now = closing_line(current), closing_line(stored)
+            if now is not None:
+                ends = F.col("hour") + F.expr("INTERVAL 1 HOUR")
+                closed = stored.filter(ends <= F.lit(now))
+                if before is not None:
+                    closed = closed.filter(ends > F.lit(before))
+                append_once(closed, closed_sink, str(batch_id))
 
     writer = hourly.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _start(writer, trigger)
