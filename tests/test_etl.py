@@ -128,3 +128,10 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     for parts in (1, 5, 13):
         again = etl.customer_segments(c.repartition(parts), o.repartition(parts), l.repartition(parts))
         assert sorted(again.collect()) == base
+
+
+def test_recode_with_a_mapping_table_matches_the_dict_form(spark, shop):
+    mapping = spark.createDataFrame(list(etl.PRIMARY_FULL_NAMES.items()), "code string, name string")
+    via_table = etl.recode_with_table(shop["customers"], "country", mapping, "code", "name", "std")
+    via_dict = shop["customers"].withColumn("std", etl.recode("country", etl.PRIMARY_FULL_NAMES))
+    assert sorted(via_table.collect()) == sorted(via_dict.collect())

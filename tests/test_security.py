@@ -221,3 +221,10 @@ def test_audit_defaults_to_session_user_and_clock(spark):
     _, log = audit.audited_delete(df, F.col("activebool") == F.lit(False), "patrons", None, None, "customer_id")
     row = log.first()
     assert row.actor == spark.sql("SELECT current_user()").first()[0] and row.changed_at is not None
+
+
+def test_principals_by_name(spark):
+    staff = frame(spark, "staff", [dict(staff_id=1, username="a", db_role="staff_role", can_login=True),
+                                   dict(staff_id=2, username="b", db_role=None, can_login=False)])
+    got = {r.name: r.can_login for r in access.principals(staff, names=["b", "staff_role"]).collect()}
+    assert got == {"b": False, "staff_role": False}

@@ -36,19 +36,22 @@ SENSITIVE_TABLES = ("customer", "payment", "rental")
 SYSTEM_PATTERN, SUPERUSER = "pg_%", "postgres"
 
 
-def principals(staff: DataFrame, exclude_like: str = SYSTEM_PATTERN, exclude: Sequence[str] = (SUPERUSER,)) -> DataFrame:
+def principals(staff: DataFrame, exclude_like: str = SYSTEM_PATTERN, exclude: Sequence[str] = (SUPERUSER,),
+               names: Sequence[str] | None = None) -> DataFrame:
     """Logins (one per username; can log in if any of its rows can) and roles (never log
     in), without names matching ``exclude_like`` (SQL LIKE: '_' is any one character)
-    or listed in ``exclude``."""
+    or listed in ``exclude``; with ``names``, only those principals."""
     logins = staff.filter(F.col("username").isNotNull()).select(
         F.col("username").alias("name"), F.coalesce(F.col("can_login"), F.lit(False)).alias("can_login"))
     roles = staff.filter(F.col("db_role").isNotNull()).select(
         F.col("db_role").alias("name"), F.lit(False).alias("can_login"))
-    names = logins.unionByName(roles).groupBy("name").agg(F.bool_or("can_login").alias("can_login"))
+    found = logins.unionByName(roles).groupBy("name").agg(F.bool_or("can_login").alias("can_login"))
     keep = ~F.col("name").like(exclude_like)
+    if names is not None:
+        keep = keep & F.col("name").isin(*names)
     if exclude:
         keep = keep & ~F.col("name").isin(*exclude)
-    return names.filter(keep)
+    return found.filter(keep)
 
 
 def grants_frame(spark: SparkSession, grants=ROLE_GRANTS) -> DataFrame:

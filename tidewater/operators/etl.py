@@ -151,6 +151,17 @@ def recode(column: str | Column, mapping: Mapping[str, str]) -> Column:
     return expr.otherwise(c) if expr is not None else c
 
 
+def recode_with_table(df: DataFrame, column: str, mapping: DataFrame, source: str, target: str,
+                      output: str) -> DataFrame:
+    """Map ``column`` through a mapping table (``source`` -> ``target``, unique sources);
+    values without an entry, and NULL, pass through. A left join: Spark broadcasts the
+    mapping when its size check allows, else it shuffles both sides."""
+    m = mapping.select(F.col(source).alias("_src"), F.col(target).alias("_dst"))
+    joined = df.join(m, F.col(column) == F.col("_src"), "left")
+    return joined.withColumn(output, F.when(F.col("_src").isNotNull(), F.col("_dst")).otherwise(F.col(column))).drop(
+        "_src", "_dst")
+
+
 def external_country_codes(customers: DataFrame, mapping: Mapping[str, str] = CODE_OF_COUNTRY) -> DataFrame:
     """The second-source customer table, writing some countries as codes."""
     return customers.select(

@@ -28,7 +28,11 @@ def cluster_by_key(df: DataFrame, key: str, target: str, buckets: int = 16, file
     laid = df.withColumn(BUCKET_COLUMN, bucket_of(F.col(key), buckets))
     (laid.repartitionByRange(files, *order)
          .sortWithinPartitions(*order)
-         .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(target))
+         .write.mode("overwrite").partitionBy(BUCKET_COLUMN)
+         # A bloom filter on the key lets readers skip row groups whose range holds the
+         # key's neighbours but not the key itself.
+         .option(f"parquet.bloom.filter.enabled#{key}", "true")
+         .parquet(target))
 
 
 def read_clustered(spark: SparkSession, target: str, schema=None) -> DataFrame:
