@@ -33,6 +33,7 @@ ROLE_GRANTS = (
     ("manager_role", "film_category", "DELETE"),
 )
 SENSITIVE_TABLES = ("customer", "payment", "rental")
+# System accounts left out of principal listings: names LIKE this pattern, and the superuser.
 SYSTEM_PATTERN, SUPERUSER = "pg_%", "postgres"
 
 

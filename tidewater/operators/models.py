@@ -104,7 +104,7 @@ def backup_features(runs: DataFrame) -> DataFrame:
 def patron_features(patrons: DataFrame, rentals: DataFrame, payments: DataFrame) -> DataFrame:
     """Per patron: rental and payment history up to the last rental in the data, and the
     churn label (active = 0). Facts are aggregated per patron before the join."""
-    # The reference day is one scalar: the last rental in the data.
+    # The scoring day is one scalar: the day of the last rental in the data.
     ref_value = rentals.agg(F.max("rental_date")).collect()[0][0]
     per_rental = rentals.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rentals"), F.max("rental_date").alias("_last"),

@@ -67,7 +67,7 @@ WITH p AS (
     SELECT username AS name, COALESCE(can_login, false) AS can_login FROM staff WHERE username IS NOT NULL
     UNION ALL SELECT db_role, false FROM staff WHERE db_role IS NOT NULL)
 SELECT name, bool_or(can_login) AS can_login FROM p
-WHERE name NOT LIKE 'pg\\_%' ESCAPE '\\' AND name NOT LIKE 'pg_%' AND name <> 'postgres' GROUP BY name
+WHERE name NOT LIKE 'pg_%' AND name <> 'postgres' GROUP BY name
 """
 
 
