@@ -252,7 +252,7 @@ def security_report(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 SECURITY_REPORT_SQL = f"""
-SELECT 'Role count' AS label, CAST(COUNT(DISTINCT db_role) FILTER (WHERE db_role LIKE '%\\_role' ESCAPE '\\' OR db_role LIKE '%_role') AS VARCHAR) AS value FROM staff
+SELECT 'Role count' AS label, CAST(COUNT(DISTINCT db_role) FILTER (WHERE db_role LIKE '%_role') AS VARCHAR) AS value FROM staff
 UNION ALL SELECT 'Encrypted patron rows', CAST(COUNT(email) AS VARCHAR) FROM patrons
 UNION ALL SELECT 'Audit log rows', CAST(COUNT(*) AS VARCHAR) FROM ({AUDIT_FEED_SQL}) a
 UNION ALL SELECT 'Audited table operations', CAST(COUNT(DISTINCT (table_name, operation)) AS VARCHAR) FROM ({AUDIT_FEED_SQL}) b
