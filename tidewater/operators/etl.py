@@ -36,9 +36,10 @@ def quality_checks(orders: DataFrame, customers: DataFrame, products: DataFrame,
     an empty table yields 0, never a missing row.
     """
     parts = [
-        metric_rows(orders, [("Unshipped order", F.count_if(F.col("shipped_date").isNull()))], "issue", "problems", 0),
+        metric_rows(orders, [("Unshipped order", F.count_if(F.col("shipped_date").isNull())),
+                             ("Order without ship region", F.count_if(F.col("ship_region").isNull()))],
+                    "issue", "problems", positions=[0, 2]),
         metric_rows(customers, [("Customer without region", F.count_if(F.col("region").isNull()))], "issue", "problems", 1),
-        metric_rows(orders, [("Order without ship region", F.count_if(F.col("ship_region").isNull()))], "issue", "problems", 2),
         metric_rows(products, [("Discontinued product", F.count_if(F.col("discontinued") == 1))], "issue", "problems", 3),
         metric_rows(staff, [("Employee without manager", F.count_if(F.col("reports_to").isNull()))], "issue", "problems", 4),
     ]

@@ -13,14 +13,16 @@ Metric = tuple[str, Column]
 
 
 def metric_rows(df: DataFrame, metrics: Sequence[Metric], label: str = "label",
-                value: str = "value", order_base: int = 0) -> DataFrame:
+                value: str = "value", order_base: int = 0, positions: Sequence[int] | None = None) -> DataFrame:
     """One aggregate pass over ``df`` giving one (label, value) row per metric.
 
-    All metrics of one table share a single scan; values become base-10 text.
+    All metrics of one table share a single scan; values become base-10 text. Rows are
+    placed at ``order_base``, ``order_base + 1``, ... in the report, or at ``positions``.
     """
+    places = list(positions) if positions is not None else [order_base + i for i in range(len(metrics))]
     agg = df.agg(*[expr.alias(f"m{i}") for i, (_, expr) in enumerate(metrics)])
     rows = F.array(*[
-        F.struct(F.lit(order_base + i).alias("_pos"), F.lit(name).alias(label),
+        F.struct(F.lit(places[i]).alias("_pos"), F.lit(name).alias(label),
                  F.col(f"m{i}").cast("string").alias(value))
         for i, (name, _) in enumerate(metrics)
     ])
