@@ -277,3 +277,15 @@ def backup_chain_sizes(spark: SparkSession, dataset: str) -> DataFrame:
     out = fresh_dir(spark, "patrons_backup")
     paths = write_copies(spark, _t(spark, dataset, "patrons"), _t(spark, dataset, "patron_changes"), out)
     return copy_sizes(spark, paths)
+
+
+POINT_IN_TIME = "2025-07-01 00:00:00"
+
+
+def restore_point_in_time(spark: SparkSession, dataset: str, as_of: str = POINT_IN_TIME) -> DataFrame:
+    """Patrons as they stood at ``as_of`` (UTC): the snapshot with every feed version
+    changed before that instant merged in."""
+    return patron_state(_t(spark, dataset, "patrons"), _t(spark, dataset, "patron_changes"), as_of)
+
+
+RESTORE_POINT_IN_TIME_SQL = _merge_sql(POINT_IN_TIME)
