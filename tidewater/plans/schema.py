@@ -84,9 +84,9 @@ def change_log(steps, actor: str, start_id: int = 0) -> DataFrame:
 
 
 def schema_changes(spark: SparkSession, dataset: str, actor: str = RUN_ACTOR) -> DataFrame:
-    """Schema changes of the test steps appended to a new change log, newest first."""
+    """Schema changes of the alteration steps appended to a new change log, newest first."""
     out = fresh_dir(spark, "schema_log")
-    append_once(change_log(alteration_steps(spark, dataset), actor), out, "test")
+    append_once(change_log(alteration_steps(spark, dataset), actor), out, "alterations")
     return read_log(spark, out).select("id", "command", "object_type", "object_name", "actor", "changed_at").orderBy(
         F.col("changed_at").desc(), F.col("id").desc())
 
@@ -135,7 +135,7 @@ def engine_version(spark: SparkSession) -> str:
 
 
 def schema_report(spark: SparkSession, dataset: str, version: str | None = None) -> DataFrame:
-    """Change-log rows of the test steps, snapshot rows and the engine version."""
+    """Change-log rows of the alteration steps, snapshot rows and the engine version."""
     log = change_log(alteration_steps(spark, dataset), RUN_ACTOR)
     snap = snapshot_rows(catalog.column_catalog(spark, _paths(dataset)), RUN_CLOCK)
     return schema_report_of(spark, log, snap, version or engine_version(spark))
