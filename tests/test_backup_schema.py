@@ -136,3 +136,19 @@ def test_backup_log_assumes_a_duration_when_asked(spark):
                                              finished_at=end)])
     assert backup.backup_log(runs).first().started_at is None
     assert backup.backup_log(runs, assumed_minutes=5).first().started_at == end - dt.timedelta(minutes=5)
+
+
+def test_guarded_writes_never_replace_a_stored_table(spark, scratch):
+    from tidewater.sources.store import materialize, store_and_reload
+
+    first = spark.range(3)
+    assert materialize(first, f"{scratch}/t") is True
+    assert materialize(spark.range(10), f"{scratch}/t") is False
+    assert store_and_reload(spark.range(10), f"{scratch}/t").count() == 3
+    import pytest
+
+    with pytest.raises(FileExistsError):
+        materialize(spark.range(1), f"{scratch}/t", "error")
+    import os
+
+    assert not [n for n in os.listdir(scratch) if n.startswith("_staging")]

@@ -46,10 +46,13 @@ def test_delete_add_drop(patrons):
     assert changes.drop_column(changes.drop_column(added, "note"), "note").columns == patrons.columns
 
 
-def test_reset_table(spark, scratch, patrons):
-    patrons.write.parquet(f"{scratch}/t")
-    empty = changes.reset_table(spark, f"{scratch}/t", SCHEMAS["patrons"])
+def test_reset_table_keeps_earlier_versions(spark, scratch, patrons):
+    from tidewater.streaming.versions import commit_version
+
+    commit_version(patrons, f"{scratch}/t", 0)
+    empty = changes.reset_table(spark, f"{scratch}/t", SCHEMAS["patrons"], 1)
     assert empty.count() == 0 and empty.schema == SCHEMAS["patrons"]
+    assert spark.read.parquet(f"{scratch}/t/v=0").count() == patrons.count()
 
 
 def test_run_query_binds_values(spark, patrons):

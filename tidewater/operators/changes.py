@@ -55,12 +55,15 @@ def drop_column(df: DataFrame, name: str) -> DataFrame:
     return df.drop(name) if name in df.columns else df
 
 
-def reset_table(spark: SparkSession, target: str, schema: T.StructType | str) -> DataFrame:
-    """Replace whatever is stored at ``target`` by an empty table of ``schema``."""
+def reset_table(spark: SparkSession, root: str, schema: T.StructType | str, version: int) -> DataFrame:
+    """Start the versioned table at ``root`` afresh: commit an empty table of ``schema`` as
+    ``version``. Earlier versions stay stored; readers of the latest version see no rows."""
+    from tidewater.streaming.versions import commit_version, read_latest
+
     st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
-    empty.write.mode("overwrite").parquet(target)
-    return spark.read.schema(st).parquet(target)
+    commit_version(empty, root, version)
+    return read_latest(spark, root, st)
 
 
 def run_query(spark: SparkSession, sql: str, frames: Mapping[str, DataFrame] | None = None, **params) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.store import materialize
+
 BUCKET_COLUMN = "key_bucket"
 
 
@@ -21,18 +23,17 @@ def bucket_of(key: Column, buckets: int) -> Column:
 
 
 def cluster_by_key(df: DataFrame, key: str, target: str, buckets: int = 16, files: int | None = None,
-                   tie_break: str | None = None) -> None:
-    """Write ``df`` to ``target`` laid out by ``key`` (see module docstring)."""
-    files = files or max(buckets, df.sparkSession.sparkContext.defaultParallelism)
+                   tie_break: str | None = None, if_exists: str = "error") -> bool:
+    """Write ``df`` to ``target`` laid out by ``key`` (see module docstring); an existing
+    target fails the call, or is kept with ``if_exists='ignore'``."""
+    files = files or max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     order = [F.col(BUCKET_COLUMN), F.col(key)] + ([F.col(tie_break)] if tie_break else [])
     laid = df.withColumn(BUCKET_COLUMN, bucket_of(F.col(key), buckets))
-    (laid.repartitionByRange(files, *order)
-         .sortWithinPartitions(*order)
-         .write.mode("overwrite").partitionBy(BUCKET_COLUMN)
-         # A bloom filter on the key lets readers skip row groups whose range holds the
-         # key's neighbours but not the key itself.
-         .option(f"parquet.bloom.filter.enabled#{key}", "true")
-         .parquet(target))
+    arranged = laid.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    # A bloom filter on the key lets readers skip row groups whose range holds the key's
+    # neighbours but not the key itself.
+    return materialize(arranged, target, if_exists, partition_by=[BUCKET_COLUMN],
+                       options={f"parquet.bloom.filter.enabled#{key}": "true"})
 
 
 def read_clustered(spark: SparkSession, target: str, schema=None) -> DataFrame:

@@ -135,10 +135,10 @@ def write_copies(spark: SparkSession, patrons: DataFrame, feed: DataFrame, out:
     s2 = store_and_reload(patron_state(patrons, feed, CUTOFFS[1]), f"{out}/states/s2")
     paths = {"full": f"{out}/full", "incremental_1": f"{out}/incremental_1", "incremental_2": f"{out}/incremental_2",
              "differential": f"{out}/differential"}
-    materialize(s0, paths["full"], "overwrite")
-    materialize(ops.backup_copy(s0, s1, "customer_id"), paths["incremental_1"], "overwrite")
-    materialize(ops.backup_copy(s1, s2, "customer_id"), paths["incremental_2"], "overwrite")
-    materialize(ops.backup_copy(s0, s2, "customer_id"), paths["differential"], "overwrite")
+    materialize(s0, paths["full"])
+    materialize(ops.backup_copy(s0, s1, "customer_id"), paths["incremental_1"])
+    materialize(ops.backup_copy(s1, s2, "customer_id"), paths["incremental_2"])
+    materialize(ops.backup_copy(s0, s2, "customer_id"), paths["differential"])
     return paths
 
 
@@ -163,7 +163,7 @@ def table_backup(spark: SparkSession, dataset: str) -> DataFrame:
     """Write the patrons backup copies and their run log; return the differential copy."""
     out = fresh_dir(spark, "patrons_backup")
     paths = write_copies(spark, _t(spark, dataset, "patrons"), _t(spark, dataset, "patron_changes"), out)
-    materialize(ops.backup_log(copy_runs(spark, paths)), f"{out}/backup_log", "overwrite")
+    materialize(ops.backup_log(copy_runs(spark, paths)), f"{out}/backup_log")
     return spark.read.parquet(paths["differential"])
 
 
@@ -225,7 +225,8 @@ def run_backup_job(spark: SparkSession, dataset: str, out: str) -> DataFrame:
     Sizes the data set, writes the full, incremental and differential patrons copies,
     checks that restoring the full copy plus the incrementals (and the full copy plus
     the differential) gives the last state, logs the copy runs with their real sizes,
-    and stores the run log, status per kind and failure alerts of ``backup_runs``."""
+    and stores the run log, status per kind and failure alerts of ``backup_runs``.
+    Outputs already stored under ``out`` are kept, never replaced."""
     out = out.rstrip("/")
     inv = store_and_reload(_inventory(spark, dataset), f"{out}/table_inventory")
     storage = store_and_reload(inventory.storage_total(inv), f"{out}/storage_total")
@@ -238,11 +239,11 @@ def run_backup_job(spark: SparkSession, dataset: str, out: str) -> DataFrame:
         raise AssertionError("restoring the written copies does not give back the last patrons state")
     runs = _t(spark, dataset, "backup_runs")
     log = ops.backup_log(runs)
-    materialize(log, f"{out}/backup_log", "overwrite")
-    materialize(ops.backup_log(copy_runs(spark, paths)), f"{out}/copy_log", "overwrite")
-    materialize(ops.backup_history(log), f"{out}/backup_history", "overwrite")
-    materialize(ops.backup_status(runs), f"{out}/backup_status", "overwrite")
-    materialize(ops.backup_alerts(runs), f"{out}/backup_alerts", "overwrite")
+    materialize(log, f"{out}/backup_log")
+    materialize(ops.backup_log(copy_runs(spark, paths)), f"{out}/copy_log")
+    materialize(ops.backup_history(log), f"{out}/backup_history")
+    materialize(ops.backup_status(runs), f"{out}/backup_status")
+    materialize(ops.backup_alerts(runs), f"{out}/backup_alerts")
     return backup_report_of(runs, storage)
 
 

@@ -264,26 +264,27 @@ def run_cleaning_job(spark: SparkSession, dataset: str, out: str, summary_mode:
     filling), clean customers and orders, flag products, segment customers, build the
     external and standardised customer tables, store the product summary unless it is
     already there, count the stored summary, and return the six-count report on the
-    stored, cleaned outputs. Cleaned tables are overwritten on a rerun with identical
-    content; an existing product summary is kept.
+    stored, cleaned outputs. Outputs already stored under ``out`` are kept, never
+    replaced, so a rerun on the same inputs leaves the same tables and returns the same
+    report; a run on changed inputs takes a new ``out``.
     """
     out = out.rstrip("/")
     raw = {n: _t(spark, dataset, n) for n in
            ("trade_customers", "trade_orders", "order_details", "products", "categories", "staff")}
     materialize(ops.quality_checks(raw["trade_orders"], raw["trade_customers"], raw["products"], raw["staff"]),
-                f"{out}/quality_checks", "overwrite")
+                f"{out}/quality_checks")
     customers = store_and_reload(ops.clean_customers(raw["trade_customers"]), f"{out}/customers_clean")
     orders = store_and_reload(ops.clean_orders(raw["trade_orders"]), f"{out}/orders_clean")
     products = store_and_reload(ops.product_status(raw["products"]), f"{out}/products_flagged")
     segments = store_and_reload(ops.customer_segments(customers, orders, raw["order_details"]),
                                 f"{out}/customer_segments")
-    materialize(ops.status_counts(orders, products, segments), f"{out}/status_counts", "overwrite")
+    materialize(ops.status_counts(orders, products, segments), f"{out}/status_counts")
     external = store_and_reload(ops.external_country_codes(customers), f"{out}/external_customers")
     standardized = store_and_reload(ops.standardize_countries(customers, external), f"{out}/standardized_customers")
-    materialize(ops.country_reconciliation(standardized), f"{out}/country_reconciliation", "overwrite")
+    materialize(ops.country_reconciliation(standardized), f"{out}/country_reconciliation")
     sales = ops.product_sales(products, raw["categories"], raw["order_details"])
     loaded = load_summary(sales, f"{out}/product_sales", summary_mode)
-    materialize(loaded, f"{out}/load_count", "overwrite")
+    materialize(loaded, f"{out}/load_count")
     stored_sales = spark.read.parquet(f"{out}/product_sales")
     return ops.etl_report(customers, orders, products, segments, stored_sales)
 

@@ -207,7 +207,7 @@ UNION ALL SELECT 'Role count', CAST(COUNT(DISTINCT db_role) + COUNT(*) FILTER (W
 
 
 def cluster_rentals_by_customer(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rentals rewritten laid out by customer_id, read back with the original columns."""
+    """A copy of rentals laid out by customer_id, read back with the original columns."""
     rentals = _t(spark, dataset, "rentals")
     target = fresh_dir(spark, "rentals_by_customer")
     layout.cluster_by_key(rentals, "customer_id", target, tie_break="rental_id")
@@ -224,7 +224,7 @@ def run_monitoring_job(spark: SparkSession, dataset: str, out: str, customer_id:
     Stores the table inventory and the scan hotspots, runs the key lookup and both
     top-10 rankings, lays out rentals and payments by customer_id, repeats the lookup
     and rankings on the laid-out copies and checks that nothing changed, then returns
-    the closing report."""
+    the closing report. Outputs already stored under ``out`` are kept, never replaced."""
     out = out.rstrip("/")
     rentals, payments = _t(spark, dataset, "rentals"), _t(spark, dataset, "payments")
     patrons, staff = _t(spark, dataset, "patrons"), _t(spark, dataset, "staff")
@@ -240,8 +240,10 @@ def run_monitoring_job(spark: SparkSession, dataset: str, out: str, customer_id:
                 ops.top_by_sum(patrons, p, "customer_id", "amount", NAMES).collect()]
 
     before = rankings(rentals, payments)
-    layout.cluster_by_key(rentals, "customer_id", f"{out}/rentals_by_customer", buckets, tie_break="rental_id")
-    layout.cluster_by_key(payments, "customer_id", f"{out}/payments_by_customer", buckets, tie_break="payment_id")
+    layout.cluster_by_key(rentals, "customer_id", f"{out}/rentals_by_customer", buckets, tie_break="rental_id",
+                          if_exists="ignore")
+    layout.cluster_by_key(payments, "customer_id", f"{out}/payments_by_customer", buckets, tie_break="payment_id",
+                          if_exists="ignore")
     r2 = layout.read_clustered(spark, f"{out}/rentals_by_customer", rentals.schema)
     p2 = layout.read_clustered(spark, f"{out}/payments_by_customer", payments.schema)
     fast = layout.clustered_lookup(spark, f"{out}/rentals_by_customer", "customer_id", customer_id,

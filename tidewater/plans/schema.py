@@ -12,7 +12,7 @@ from tidewater.operators import catalog, ids
 from tidewater.operators.reports import metric_report, metric_rows
 from tidewater.session import fresh_dir
 from tidewater.sources.inline import inline_frame
-from tidewater.sources.store import append_once, data_files, path_exists, read_log
+from tidewater.sources.store import append_once, data_files, materialize, path_exists, read_log
 from tidewater.sources.tables import TABLES, read_table, table_path
 
 RUN_CLOCK = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -168,7 +168,7 @@ def run_schema_job(spark: SparkSession, dataset: str, out: str, run_id: str, at:
     else:
         previous = current
     census = catalog.object_census(stored_objects(spark, dataset))
-    census.write.mode("overwrite").parquet(f"{out}/object_census")
+    materialize(census, f"{out}/object_census")
     log_root, snap_root = f"{out}/schema_log", f"{out}/schema_snapshot"
     start = ids.max_id(read_log(spark, log_root)) if path_exists(spark, log_root) else 0
     changes = change_log([(previous, at), (current, at)], actor, start)

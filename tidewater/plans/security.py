@@ -49,7 +49,7 @@ def sensitive_columns(spark: SparkSession, dataset: str) -> DataFrame:
     """Columns named like protected data in the twelve tables and the encrypted patrons copy."""
     key = crypto.new_key()
     target = fresh_dir(spark, PROTECTED)
-    materialize(encrypted_patrons(_t(spark, dataset, "patrons"), key), target, "overwrite")
+    materialize(encrypted_patrons(_t(spark, dataset, "patrons"), key), target)
     paths = {n: table_path(dataset, n) for n in TABLES}
     paths[PROTECTED] = target
     return catalog.find_columns(catalog.column_catalog(spark, paths))
@@ -158,7 +158,7 @@ def audited_update(spark: SparkSession, dataset: str, clock: str = RUN_CLOCK, ac
     updated, log = audit.audited_update(patrons, F.col("activebool") == F.lit(False), {"active": F.lit(0)},
                                         "patrons", actor, clock, "customer_id")
     out = fresh_dir(spark, "audited_update")
-    materialize(updated, f"{out}/patrons", "overwrite")
+    materialize(updated, f"{out}/patrons")
     append_once(_with_ids(log, "customer_id"), f"{out}/audit_log", "update")
     return read_log(spark, f"{out}/audit_log").select(
         "id", "table_name", "operation", "actor", "customer_id", "old_value", "new_value", "changed_at")
@@ -170,7 +170,7 @@ def audited_delete(spark: SparkSession, dataset: str, clock: str = RUN_CLOCK, ac
     kept, log = audit.audited_delete(patrons, F.col("activebool") == F.lit(False), "patrons", actor, clock,
                                      "customer_id")
     out = fresh_dir(spark, "audited_delete")
-    materialize(kept, f"{out}/patrons", "overwrite")
+    materialize(kept, f"{out}/patrons")
     append_once(_with_ids(log, "customer_id"), f"{out}/audit_log", "delete")
     return read_log(spark, f"{out}/audit_log").select(
         "id", "table_name", "operation", "actor", "customer_id", "old_value", "new_value", "changed_at")
@@ -266,24 +266,25 @@ def run_security_job(spark: SparkSession, dataset: str, out: str, key: bytes, ru
     stores effective grants and the grant report, writes patrons with an encrypted
     e-mail, checks that every stored ciphertext decrypts to its e-mail, stores per-event
     access decisions, and appends the audit log from the change feed once per ``run_id``.
-    The key is only ever an argument: it is redacted from plans and never stored."""
+    The key is only ever an argument: it is redacted from plans and never stored.
+    Outputs already stored under ``out`` are kept, never replaced, so a rerun must use
+    the same key (the round-trip check fails loudly otherwise)."""
     out = out.rstrip("/")
     staff, patrons = _t(spark, dataset, "staff"), _t(spark, dataset, "patrons")
     paths = {n: table_path(dataset, n) for n in TABLES}
-    materialize(catalog.find_columns(catalog.column_catalog(spark, paths)), f"{out}/sensitive_columns", "overwrite")
-    materialize(access.principals(staff), f"{out}/principals", "overwrite")
+    materialize(catalog.find_columns(catalog.column_catalog(spark, paths)), f"{out}/sensitive_columns")
+    materialize(access.principals(staff), f"{out}/principals")
     effective = store_and_reload(_effective(spark, staff), f"{out}/effective_grants")
-    materialize(access.grant_report(effective, THREE_ROLES), f"{out}/grant_report", "overwrite")
+    materialize(access.grant_report(effective, THREE_ROLES), f"{out}/grant_report")
     protected = store_and_reload(encrypted_patrons(patrons, key), f"{out}/{PROTECTED}")
     checked = crypto.decrypt_column(protected, "email_encrypted", key, "_plain")
     bad = checked.filter(~F.col("_plain").eqNullSafe(F.col("email"))).count()
     if bad:
         raise AssertionError(f"{bad} stored ciphertexts do not decrypt to their e-mail")
-    materialize(access.check_access(_t(spark, dataset, "access_log"), effective), f"{out}/access_decisions",
-                "overwrite")
+    materialize(access.check_access(_t(spark, dataset, "access_log"), effective), f"{out}/access_decisions")
     append_once(_feed_log(spark, dataset), f"{out}/audit_log", run_id)
     log = read_log(spark, f"{out}/audit_log")
-    materialize(audit.audit_trail(log), f"{out}/audit_trail", "overwrite")
+    materialize(audit.audit_trail(log), f"{out}/audit_trail")
     return security_report_of(staff, protected, log)
 
 

@@ -6,11 +6,13 @@ when order matters.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WRITE_MODES = {"ignore": "ignore", "error": "errorifexists", "errorifexists": "errorifexists",
-               "overwrite": "overwrite", "append": "append"}
+WRITE_MODES = ("ignore", "error", "overwrite", "append")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -21,23 +23,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def materialize(df: DataFrame, target: str, if_exists: str = "ignore",
-                partition_by: list[str] | None = None) -> None:
-    """Store ``df`` as Parquet at ``target``.
+def _staging_for(target: str) -> str:
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    # A leading underscore keeps Spark's file listing away from unfinished output.
+    return f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
 
-    ``if_exists``: 'ignore' leaves an existing target untouched, 'error' fails on one,
-    'overwrite' replaces it and 'append' adds rows.
-    """
-    if if_exists not in WRITE_MODES:
-        raise ValueError(f"unknown mode {if_exists!r}; use one of {sorted(WRITE_MODES)}")
-    writer = df.write.mode(WRITE_MODES[if_exists])
+
+def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] | None,
+           options: Mapping[str, str] | None) -> None:
+    writer = df.write.mode(mode)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(path)
 
 
-def store_and_reload(df: DataFrame, target: str, if_exists: str = "overwrite") -> DataFrame:
-    """Write ``df`` and return the stored copy, so later steps read files, not lineage."""
+def materialize(df: DataFrame, target: str, if_exists: str = "ignore",
+                partition_by: Sequence[str] | None = None, options: Mapping[str, str] | None = None) -> bool:
+    """Store ``df`` as Parquet at ``target``; returns True when something was written.
+
+    'ignore' (the default) keeps an existing target, 'error' fails on one, 'append'
+    adds rows, and 'overwrite' replaces the target at the caller's explicit request.
+    For 'ignore' and 'error' the rows are written to a staging folder beside the target
+    and renamed into place when complete, so an interrupted write never leaves a partial
+    table under the target's name and nothing stored is ever removed.
+    """
+    if_exists = "error" if if_exists == "errorifexists" else if_exists
+    if if_exists not in WRITE_MODES:
+        raise ValueError(f"unknown mode {if_exists!r}; use one of {WRITE_MODES}")
+    spark = df.sparkSession
+    if if_exists in ("overwrite", "append"):
+        _write(df, target, if_exists, partition_by, options)
+        return True
+    if path_exists(spark, target):
+        if if_exists == "error":
+            raise FileExistsError(f"{target} already exists")
+        return False
+    staging = _staging_for(target)
+    _write(df, staging, "errorifexists", partition_by, options)
+    if path_exists(spark, target):  # another writer finished first; keep its table
+        return False
+    _rename(spark, staging, target)
+    return True
+
+
+def store_and_reload(df: DataFrame, target: str, if_exists: str = "ignore") -> DataFrame:
+    """Store ``df`` (see :func:`materialize`) and return the stored copy, so later steps
+    read files, not lineage. With 'ignore', an existing target is what comes back."""
     materialize(df, target, if_exists)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
@@ -48,14 +81,7 @@ def append_once(df: DataFrame, log_root: str, batch_id: str) -> bool:
     Each batch is its own sub-folder, written to a staging name and renamed when complete,
     so a retried or repeated run never appends a second copy. Returns True when written.
     """
-    spark = df.sparkSession
-    final = f"{log_root.rstrip('/')}/batch={batch_id}"
-    if path_exists(spark, final):
-        return False
-    staging = f"{log_root.rstrip('/')}/_staging_batch={batch_id}"
-    df.write.mode("overwrite").parquet(staging)
-    _rename(spark, staging, final)
-    return True
+    return materialize(df, f"{log_root.rstrip('/')}/batch={batch_id}", "ignore")
 
 
 def read_log(spark: SparkSession, log_root: str, schema=None) -> DataFrame:
@@ -67,6 +93,7 @@ def read_log(spark: SparkSession, log_root: str, schema=None) -> DataFrame:
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a finished staging folder to its final name (a metadata operation)."""
     jvm = spark.sparkContext._jvm
     src_path, dst_path = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
     fs = src_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

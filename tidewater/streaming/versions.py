@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.sources.store import _rename, path_exists
+from tidewater.sources.store import materialize
 
 
 def _list_versions(spark: SparkSession, root: str) -> list[int]:
@@ -41,11 +41,4 @@ def read_latest(spark: SparkSession, root: str, schema=None, before: int | None
 
 def commit_version(df: DataFrame, root: str, version: int) -> bool:
     """Write ``df`` as version ``version`` unless it is already committed."""
-    spark = df.sparkSession
-    final = f"{root.rstrip('/')}/v={version}"
-    if path_exists(spark, final):
-        return False
-    staging = f"{root.rstrip('/')}/_staging_v={version}"
-    df.write.mode("overwrite").parquet(staging)
-    _rename(spark, staging, final)
-    return True
+    return materialize(df, f"{root.rstrip('/')}/v={version}", "ignore")
