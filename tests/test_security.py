@@ -19,6 +19,7 @@ def _patrons(spark, rows):
 
 
 def test_encrypt_round_trip_is_randomised(spark):
+    # Made-up addresses for the test.
     emails = ["a@example.test", "a@example.test", "çiğdem.öz@örnek.test ", "UPPER@EXAMPLE.TEST", None]
     df = _patrons(spark, [dict(customer_id=i, email=e) for i, e in enumerate(emails)])
     key = crypto.new_key()
@@ -39,6 +40,7 @@ def test_altered_ciphertext_never_decrypts(spark):
     df = _patrons(spark, [dict(customer_id=1, email="x@example.test")])
     key = crypto.new_key()
     enc = crypto.encrypt_column(df, "email", key, "c")
+    # Deliberately corrupted ciphertext, made up for the test: one byte replaced.
     flipped = enc.withColumn("c", F.concat(F.substring("c", 1, 20), F.unhex(F.lit("00")), F.expr("substring(c, 22)")))
     assert crypto.decrypt_column(flipped, "c", key, "p", strict=False).first().p is None
 
