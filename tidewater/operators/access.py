@@ -83,7 +83,7 @@ def grant_report(effective: DataFrame, grantees: Sequence[str], tables: Sequence
     """Grants of the chosen grantees on the chosen tables, by grantee, table, privilege."""
     return effective.filter(F.col("principal").isin(*grantees) & F.col("table_name").isin(*tables)).select(
         F.col("principal").alias("grantee"), "table_name", "privilege"
-    ).orderBy("grantee", "table_name", "privilege")
+    ).coalesce(1).orderBy("grantee", "table_name", "privilege")  # a few rows per chosen grantee
 
 
 def check_access(access_log: DataFrame, effective: DataFrame) -> DataFrame:

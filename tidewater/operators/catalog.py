@@ -26,7 +26,7 @@ def column_catalog(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     rows = []
     for name, path in tables.items():
         rows.extend(catalog_rows(name, spark.read.parquet(path).schema))
-    return inline_frame(spark, rows, CATALOG_SCHEMA).orderBy("table_name", "ordinal")
+    return inline_frame(spark, rows, CATALOG_SCHEMA).coalesce(1).orderBy("table_name", "ordinal")
 
 
 def catalog_of_frames(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -225,7 +225,7 @@ def category_revenue(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("products"),
         F.sum("units_sold").cast("bigint").alias("units_sold"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-    ).orderBy(F.col("revenue").desc_nulls_first(), F.col("category_name").asc())
+    ).coalesce(1).orderBy(F.col("revenue").desc_nulls_first(), F.col("category_name").asc())  # one row per category
 
 
 def segment_by_country(segments: DataFrame, standardized: DataFrame) -> DataFrame:

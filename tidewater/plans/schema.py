@@ -87,8 +87,8 @@ def schema_changes(spark: SparkSession, dataset: str, actor: str = RUN_ACTOR) ->
     """Schema changes of the alteration steps appended to a new change log, newest first."""
     out = fresh_dir(spark, "schema_log")
     append_once(change_log(alteration_steps(spark, dataset), actor), out, "alterations")
-    return read_log(spark, out).select("id", "command", "object_type", "object_name", "actor", "changed_at").orderBy(
-        F.col("changed_at").desc(), F.col("id").desc())
+    return read_log(spark, out).select("id", "command", "object_type", "object_name", "actor", "changed_at").coalesce(
+        1).orderBy(F.col("changed_at").desc(), F.col("id").desc())
 
 
 SCHEMA_CHANGES_SQL = """
@@ -110,7 +110,7 @@ def schema_snapshot(spark: SparkSession, dataset: str, at: dt.datetime = RUN_CLO
     """Column count per table appended to a new snapshot log, listed by table."""
     out = fresh_dir(spark, "schema_snapshot")
     append_once(snapshot_rows(catalog.column_catalog(spark, _paths(dataset)), at), out, "snapshot")
-    return read_log(spark, out).orderBy("table_name")
+    return read_log(spark, out).coalesce(1).orderBy("table_name")  # one row per table
 
 
 SCHEMA_SNAPSHOT_SQL = f"""
