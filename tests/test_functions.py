@@ -2,6 +2,9 @@ import datetime as dt
 import decimal
 import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from tidewater.functions import cents, line_gross, line_net, pretty_size, row_image, second_field
@@ -43,3 +46,24 @@ def test_row_image_keeps_nulls_dates_and_microseconds(spark):
 def test_second_field(spark):
     df = spark.createDataFrame([("Spark 4.1.2 build",), ("Spark",), ("",)], "v string")
     assert [r.f for r in df.select(second_field("v").alias("f")).collect()] == ["4.1.2", "", ""]
+
+
+def _size_text(n: int) -> str:
+    """The size-text rule written out plainly, for comparison."""
+    if abs(n) < 10240:
+        return f"{n} bytes"
+    h = n // 512
+    for unit in ("kB", "MB", "GB", "TB"):
+        if abs(h) < 20479:
+            return f"{(h + 1) // 2} {unit}"
+        h //= 1024
+    return f"{(h + 1) // 2} PB"
+
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.integers(0, 1 << 62), st.integers(0, 1 << 24)), min_size=1, max_size=30))
+def test_size_text_matches_the_rule(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "b long")
+    got = [r.s for r in df.select(pretty_size("b").alias("s")).collect()]
+    assert got == [_size_text(v) for v in values]

@@ -6,6 +6,8 @@ import io
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidewater.operators import access, audit, crypto
@@ -230,3 +232,15 @@ def test_principals_by_name(spark):
                                    dict(staff_id=2, username="b", db_role=None, can_login=False)])
     got = {r.name: r.can_login for r in access.principals(staff, names=["b", "staff_role"]).collect()}
     assert got == {"b": False, "staff_role": False}
+
+
+_KEY = crypto.new_key()
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(min_size=0, max_size=40)), min_size=1, max_size=12))
+def test_decrypt_undoes_encrypt_for_any_text(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "customer_id long, email string")
+    enc = crypto.encrypt_column(df, "email", _KEY, "c")
+    back = {r.customer_id: r.p for r in crypto.decrypt_column(enc, "c", _KEY, "p").collect()}
+    assert back == dict(enumerate(texts))
