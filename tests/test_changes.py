@@ -47,7 +47,7 @@ def test_delete_add_drop(patrons):
 
 
 def test_reset_table_keeps_earlier_versions(spark, scratch, patrons):
-    from tidewater.streaming.versions import commit_version
+    from tidewater.sources.versions import commit_version
 
     commit_version(patrons, f"{scratch}/t", 0)
     empty = changes.reset_table(spark, f"{scratch}/t", SCHEMAS["patrons"], 1)

@@ -11,7 +11,7 @@ from tidewater.plans import backup as backup_plan
 from tidewater.plans import security, streams
 from tidewater.sources.tables import read_table
 from tidewater.streaming import jobs
-from tidewater.streaming.versions import read_latest
+from tidewater.sources.versions import read_latest
 from tests.compare import assert_same_rows
 
 PIECES = 6

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.versions import commit_version, read_latest
+
 
 def insert_rows(df: DataFrame, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
     """Append ``rows`` matched by column name. Columns ``rows`` lacks take their default
@@ -58,8 +60,6 @@ def drop_column(df: DataFrame, name: str) -> DataFrame:
 def reset_table(spark: SparkSession, root: str, schema: T.StructType | str, version: int) -> DataFrame:
     """Start the versioned table at ``root`` afresh: commit an empty table of ``schema`` as
     ``version``. Earlier versions stay stored; readers of the latest version see no rows."""
-    from tidewater.streaming.versions import commit_version, read_latest
-
     st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
     commit_version(empty, root, version)

@@ -9,7 +9,7 @@ from tidewater.plans.security import CHECK_ACCESS_SQL, _effective
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table, table_path
 from tidewater.streaming import jobs
-from tidewater.streaming.versions import read_latest
+from tidewater.sources.versions import read_latest
 
 
 def _run_dirs(spark: SparkSession, label: str) -> tuple[str, str]:

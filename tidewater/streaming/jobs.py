@@ -25,7 +25,7 @@ from tidewater.operators.audit import PATRON_IMAGE
 from tidewater.sources.store import append_once
 from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming.source import run_available, stream_table
-from tidewater.streaming.versions import commit_version, read_latest
+from tidewater.sources.versions import commit_version, read_latest
 
 # Events may arrive up to three days after they happened; a day more of slack.
 ACCESS_LATENESS = "4 days"
