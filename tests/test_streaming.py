@@ -2,6 +2,7 @@
 restart: the source table is split into files in arrival order, half of them are
 streamed, the job stops, the rest arrive and the job resumes from its checkpoint."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -127,3 +128,27 @@ def test_hourly_stream_emits_each_closed_hour_once(spark, ds, scratch):
     assert closed.count() > 0 and closed.join(final, ["table_name", "hour", "events"], "left_anti").count() == 0
     latest = final.agg(F.max("hour")).first()[0]
     assert closed.agg(F.max("hour")).first()[0] <= latest - jobs.LATENESS
+
+
+def test_burst_alerts_match_a_brute_force(spark, ds, scratch):
+    """Alerts equal the hours that a plain count flags, among the hours already final."""
+    import collections
+
+    from pyspark.sql import functions as F
+
+    src = f"{scratch}/access"
+    rest = _split(f"{ds}/access_log.parquet", src, "received_at", 3)
+    usual = jobs.usual_hourly_volume(read_table(spark, ds, "access_log"))
+    _run_twice(lambda: jobs.access_burst_stream(spark, src, usual, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1,
+                                                factor=2.0, floor=2), rest)
+    got = {(r.username, r.hour): r.events for r in spark.read.parquet(f"{scratch}/out").collect()}
+    rows = read_table(spark, ds, "access_log").select(
+        "event_id", "username", F.date_trunc("hour", "logged_at").alias("hour")).distinct().collect()
+    counts = collections.Counter((r.username, r.hour) for r in rows)
+    base = {r.username: r.usual for r in usual.collect()}
+    latest = max(r.hour for r in rows)
+    watermark = latest - jobs.LATENESS
+    want = {k: v for k, v in counts.items()
+            if v > max(2, 2.0 * (base.get(k[0]) or 0)) and k[1] + dt.timedelta(hours=1) <= watermark}
+    assert {k: v for k, v in got.items() if k[1] + dt.timedelta(hours=1) <= watermark} == want
+    assert len(got) == len(set(got))

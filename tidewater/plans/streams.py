@@ -133,3 +133,12 @@ def run_patron_merge(spark: SparkSession, dataset: str, out: str) -> DataFrame:
     jobs.patron_merge_stream(spark, table_path(dataset, "patron_changes"), read_table(spark, dataset, "patrons"),
                              result, ck)
     return jobs.current_patrons(spark, result)
+
+
+def access_burst_alerts_stream(spark: SparkSession, dataset: str) -> DataFrame:
+    """Hours in which a user ran far more statements than usual, alerted once each hour
+    is final; the usual volume comes from the access log history."""
+    sink, ck = _run_dirs(spark, "access_burst_stream")
+    usual = jobs.usual_hourly_volume(read_table(spark, dataset, "access_log"))
+    jobs.access_burst_stream(spark, table_path(dataset, "access_log"), usual, sink, ck)
+    return spark.read.parquet(sink)

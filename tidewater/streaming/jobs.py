@@ -273,3 +273,36 @@ def audit_stream(spark: SparkSession, changes_path: str, snapshot: DataFrame, si
     writer = (log.writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(writer, trigger)
+
+
+# --- burst alerts -----------------------------------------------------------------------------
+
+BURST_FACTOR = 3.0
+BURST_FLOOR = 5
+
+
+def usual_hourly_volume(access_log: DataFrame) -> DataFrame:
+    """Per username: the median number of statements in the hours it was active
+    (approximate median over per-hour counts; one row per user)."""
+    events = access_log.select("event_id", "username", "logged_at").dropDuplicates()
+    hourly = events.groupBy("username", F.date_trunc("hour", "logged_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return hourly.groupBy("username").agg(F.percentile_approx("n", 0.5, 1000).alias("usual"))
+
+
+def access_burst_stream(spark: SparkSession, access_path: str, usual: DataFrame, sink: str, checkpoint: str,
+                        factor: float = BURST_FACTOR, floor: int = BURST_FLOOR,
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Append an alert for each (user, hour) whose statements exceed ``factor`` times the
+    user's usual hourly volume (and at least ``floor``), once the hour can no longer
+    change: hourly windows are emitted in append mode when the watermark passes them.
+    Users without a usual volume are compared with ``floor`` alone."""
+    events = distinct_access_events(stream_table(spark, access_path, SCHEMAS["access_log"], max_files_per_trigger))
+    hourly = events.groupBy("username", F.window("logged_at", "1 hour")).agg(F.count(F.lit(1)).alias("events"))
+    joined = hourly.join(usual, "username", "left")
+    limit = F.greatest(F.lit(float(floor)), F.coalesce(F.col("usual"), F.lit(0)) * F.lit(float(factor)))
+    alerts = joined.filter(F.col("events") > limit).select(
+        "username", F.col("window.start").alias("hour"), "events", F.col("usual").cast("bigint").alias("usual"))
+    writer = (alerts.writeStream.format("parquet").option("path", sink)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _start(writer, trigger)
