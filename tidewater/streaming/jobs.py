@@ -278,7 +278,7 @@ def audit_stream(spark: SparkSession, changes_path: str, snapshot: DataFrame, si
 # --- burst alerts -----------------------------------------------------------------------------
 
 BURST_FACTOR = 3.0
-BURST_FLOOR = 5
+BURST_FLOOR = 3
 
 
 def usual_hourly_volume(access_log: DataFrame) -> DataFrame:
