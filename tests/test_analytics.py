@@ -124,3 +124,33 @@ def test_assign_ids_gapless_whatever_partitioning(spark, parts):
     got = ids.assign_ids(df, ["started_at", "run_id"], 1000, "log_id").collect()
     want = {rid: 1000 + pos for pos, (_, rid) in enumerate(sorted((t, r) for r, t in rows), start=1)}
     assert {r.run_id: r.log_id for r in got} == want
+
+
+def test_user_sessions_match_a_brute_force(spark, data_root):
+    import os
+
+    from tidewater.operators import inventory
+
+    log = spark.read.parquet(os.path.join(data_root, "sf0.01", "access_log.parquet"))
+    got = {(r.username, r.session_start): (r.statements, r.tables, r.full_scans)
+           for r in inventory.user_sessions(log).collect()}
+    events = {}
+    for r in log.select("event_id", "username", "table_name", "full_scan", "logged_at").distinct().collect():
+        events.setdefault(r.username, []).append(r)
+    want = {}
+    gap = dt.timedelta(minutes=30)
+    for user, rows in events.items():
+        rows.sort(key=lambda r: r.logged_at)
+        start, last, members = None, None, []
+        for r in rows + [None]:
+            if r is None or (last is not None and r.logged_at - last >= gap):
+                want[(user, start)] = (len(members), len({m.table_name.lower() for m in members}),
+                                       sum(1 for m in members if m.full_scan))
+                if r is None:
+                    break
+                start, members = None, []
+            if start is None:
+                start = r.logged_at
+            members.append(r)
+            last = r.logged_at
+    assert got == want

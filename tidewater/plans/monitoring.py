@@ -264,3 +264,22 @@ def tuning_monitor_job(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 TUNING_MONITOR_JOB_SQL = MONITORING_REPORT_SQL
+
+
+def user_session_report(spark: SparkSession, dataset: str) -> DataFrame:
+    """Access sessions per user (a 30-minute pause ends one) with statements, tables and
+    full scans."""
+    return inventory.user_sessions(_t(spark, dataset, "access_log"))
+
+
+USER_SESSION_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT event_id, username, lower(table_name) AS t, full_scan, logged_at FROM access_log),
+g AS (SELECT *, CASE WHEN lag(logged_at) OVER w IS NULL
+                      OR logged_at - lag(logged_at) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+      FROM e WINDOW w AS (PARTITION BY username ORDER BY logged_at)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY username ORDER BY logged_at
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT username, min(logged_at) AS session_start, max(logged_at) + INTERVAL 30 MINUTE AS session_end,
+       COUNT(*) AS statements, COUNT(DISTINCT t) AS tables, COUNT(*) FILTER (WHERE full_scan) AS full_scans
+FROM s GROUP BY username, sid
+"""
