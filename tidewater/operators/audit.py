@@ -89,14 +89,15 @@ def audited_delete(df: DataFrame, condition: Column, table: str, actor: str, clo
 
 
 def previous_in_order(df: DataFrame, key: str, order: str, value: Column, output: str = "prev",
-                      span: int = 1 << 16) -> DataFrame:
-    """Adds ``output``: ``value`` of the previous row of the same ``key`` in ``order``
-    (NULL for the first), where ``order`` is a distinct integer per key.
+                      span: int = 1 << 16, initial: DataFrame | None = None) -> DataFrame:
+    """Adds ``output``: ``value`` of the previous row of the same ``key`` in ``order``,
+    where ``order`` is a distinct integer per key. The first row of a key gets the
+    key's value in ``initial`` (columns ``key`` and ``output``), or NULL.
 
     A key's rows are split into runs of ``span`` consecutive order values, each run its
     own window partition, so a key holding a large share of all rows is spread over many
-    tasks. The first row of a run takes the last value of the nearest earlier run from a
-    small per-run summary."""
+    tasks. The first row of a run takes the last value of the nearest earlier run (or
+    the initial value) from a small per-run summary, joined on the same partitioning."""
     run = F.expr(f"`{order}` div {int(span)}")  # integer division: monotone in the order value
     tagged = df.withColumn("_run", run).withColumn("_v", value)
     w = Window.partitionBy(key, "_run").orderBy(order)
@@ -104,6 +105,10 @@ def previous_in_order(df: DataFrame, key: str, order: str, value: Column, output
     last = tagged.groupBy(key, "_run").agg(F.max_by("_v", F.col(order)).alias("_last"))
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_run"))).select(
         key, "_run", "_carry")
+    if initial is not None:
+        # Only the first run of a key has no earlier run; it starts from the initial value.
+        carry = carry.join(initial.select(key, F.col(output).alias("_init")), key, "left").select(
+            key, "_run", F.coalesce(F.col("_carry"), F.col("_init")).alias("_carry"))
     out = inner.join(carry, [key, "_run"], "left")
     return out.withColumn(output, F.coalesce(F.col("_p"), F.col("_carry"))).drop("_run", "_v", "_p", "_carry")
 
@@ -122,12 +127,9 @@ def audit_feed(snapshot: DataFrame, feed: DataFrame, table: str = "patrons", key
     versions = feed.select(
         "change_id", key, seq, deleted, "actor", "changed_at", row_image(image).alias("_img")).dropDuplicates()
     prev_value = F.struct(F.col(deleted).alias("deleted"), F.col("_img").alias("img"))
-    with_prev = previous_in_order(versions, key, seq, prev_value, "_prev")
-    # The first version of a key compares with the snapshot row; only those rows join it.
-    firsts = with_prev.filter(F.col("_prev").isNull()).drop("_prev")
+    # The first version of a key compares with the snapshot row, a live image.
     snap = snapshot.select(key, F.struct(F.lit(False).alias("deleted"), row_image(image).alias("img")).alias("_prev"))
-    firsts = firsts.join(snap, key, "left")
-    history = with_prev.filter(F.col("_prev").isNotNull()).unionByName(firsts)
+    history = previous_in_order(versions, key, seq, prev_value, "_prev", initial=snap)
     live = F.col("_prev").isNotNull() & ~F.col("_prev.deleted")
     op = (F.when(~F.col(deleted) & live, "UPDATE")
           .when(~F.col(deleted), "INSERT")
