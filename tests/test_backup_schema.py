@@ -152,3 +152,20 @@ def test_guarded_writes_never_replace_a_stored_table(spark, scratch):
     import os
 
     assert not [n for n in os.listdir(scratch) if n.startswith("_staging")]
+
+
+def test_table_growth_between_recorded_days(spark, data_root, scratch):
+    from tidewater.plans import monitoring
+
+    log_root = f"{scratch}/inventory_log"
+    monitoring.record_inventory(spark, f"{data_root}/sf0.001", log_root, dt.date(2026, 1, 1))
+    monitoring.record_inventory(spark, f"{data_root}/sf0.001", log_root, dt.date(2026, 1, 1))  # once per day
+    log = monitoring.record_inventory(spark, f"{data_root}/sf0.01", log_root, dt.date(2026, 1, 2))
+    from tidewater.operators import inventory
+
+    got = {(r.table_name, r.day): (r.rows, r.rows_added) for r in inventory.table_growth(log).collect()}
+    small = spark.read.parquet(f"{data_root}/sf0.001/rentals.parquet").count()
+    large = spark.read.parquet(f"{data_root}/sf0.01/rentals.parquet").count()
+    assert got[("rentals", dt.date(2026, 1, 1))] == (small, None)
+    assert got[("rentals", dt.date(2026, 1, 2))] == (large, large - small)
+    assert len(got) == 24

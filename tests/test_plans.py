@@ -16,7 +16,8 @@ BATCH_QUERIES = [
     monitoring.rental_lookup, monitoring.bound_patron_lookup, monitoring.top_renters_by_count,
     monitoring.top_payers_by_sum, monitoring.monthly_rentals, monitoring.unreturned_rentals,
     monitoring.store_revenue, monitoring.employee_sales, monitoring.table_inventory, monitoring.scan_hotspots,
-    monitoring.monitoring_report, monitoring.user_session_report, integrity.key_uniqueness_check, security.list_principals, security.grant_report,
+    monitoring.monitoring_report, monitoring.user_session_report, monitoring.table_growth_trend,
+    integrity.key_uniqueness_check, security.list_principals, security.grant_report,
     security.denied_access_by_user, security.audit_trail, security.audit_activity_by_actor,
     security.security_report, security.grant_drift, backup.backup_history, backup.backup_alerts,
     backup.backup_size_trend, backup.backup_report, approx.approx_distinct_buyers, approx.approx_spend_quantiles,

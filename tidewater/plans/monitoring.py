@@ -283,3 +283,22 @@ SELECT username, min(logged_at) AS session_start, max(logged_at) + INTERVAL 30 M
        COUNT(*) AS statements, COUNT(DISTINCT t) AS tables, COUNT(*) FILTER (WHERE full_scan) AS full_scans
 FROM s GROUP BY username, sid
 """
+
+
+def record_inventory(spark: SparkSession, dataset: str, log_root: str, day) -> DataFrame:
+    """Append the data set's table inventory for ``day`` to the log at ``log_root``, once
+    per day, and return the whole log."""
+    from tidewater.sources.store import append_once, read_log
+
+    stamp = F.lit(day).cast("date")
+    append_once(_inventory(spark, dataset).withColumn("day", stamp), log_root, str(day))
+    return read_log(spark, log_root)
+
+
+def table_growth_trend(spark: SparkSession, dataset: str) -> DataFrame:
+    """Rows and stored bytes per table per recorded day, with growth since the previous
+    recorded day, from an inventory log (here a new log holding today's inventory)."""
+    import datetime as dt
+
+    log = record_inventory(spark, dataset, fresh_dir(spark, "inventory_log"), dt.date.today())
+    return inventory.table_growth(log)
