@@ -20,7 +20,7 @@ BATCH_QUERIES = [
     integrity.key_uniqueness_check, security.list_principals, security.grant_report,
     security.denied_access_by_user, security.audit_trail, security.audit_activity_by_actor,
     security.security_report, security.grant_drift, backup.backup_history, backup.backup_alerts,
-    backup.backup_size_trend, backup.backup_report, approx.approx_distinct_buyers, approx.approx_spend_quantiles,
+    backup.backup_size_trend, backup.backup_report, backup.backup_gap_report, approx.approx_distinct_buyers, approx.approx_spend_quantiles,
     approx.approx_top_products, approx.approx_table_readers, schema.column_catalog, schema.object_census,
 ]
 

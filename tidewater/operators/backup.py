@@ -122,3 +122,33 @@ def backup_size_trend(runs: DataFrame) -> DataFrame:
     return ok.groupBy(
         "database_name", F.upper(F.trim("kind")).alias("kind"), F.to_date("started_at").alias("day")
     ).agg(F.count(F.lit(1)).alias("runs"), F.sum("size_bytes").cast("bigint").alias("bytes"))
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def backup_gaps(runs: DataFrame) -> DataFrame:
+    """Per database and normalised kind: successful runs and the longest stretch between
+    the end of one successful run and the end of the next (hours), with its bounds.
+
+    The previous success of each run comes from a keyed window split into one-day runs
+    (``audit.previous_in_order``), so a database with most of the runs is still spread
+    over many tasks; the longest gap per group is then an ordinary aggregation."""
+    from tidewater.operators.audit import previous_in_order
+
+    ok = runs.filter((F.col("status") == SUCCESS) & F.col("kind").isNotNull() & F.col("finished_at").isNotNull())
+    keyed = ok.select(F.concat_ws("\u0001", "database_name", F.upper(F.trim("kind"))).alias("_group"),
+                      "database_name", F.upper(F.trim("kind")).alias("kind"), "finished_at",
+                      F.unix_micros("finished_at").alias("_t"), "run_id")
+    # Order by end time, then run id, as one integer: ties at the same microsecond stay distinct.
+    ordered = keyed.withColumn("_o", F.col("_t") * F.lit(1024) + F.pmod(F.col("run_id"), F.lit(1024)))
+    with_prev = previous_in_order(ordered, "_group", "_o", F.col("finished_at"), "_prev", span=DAY_MICROS * 1024)
+    gaps = with_prev.withColumn(
+        "_gap_s", F.unix_micros("finished_at").cast("double") / 1e6 - F.unix_micros("_prev").cast("double") / 1e6)
+    return gaps.groupBy("database_name", "kind").agg(
+        F.count(F.lit(1)).alias("successful_runs"),
+        F.max_by(F.struct("_gap_s", "_prev", "finished_at"), F.col("_gap_s")).alias("_g"),
+    ).select(
+        "database_name", "kind", "successful_runs",
+        F.round(F.col("_g._gap_s") / 3600, 3).alias("longest_gap_hours"),
+        F.col("_g._prev").alias("gap_start"), F.col("_g.finished_at").alias("gap_end"))

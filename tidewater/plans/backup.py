@@ -290,3 +290,23 @@ def restore_point_in_time(spark: SparkSession, dataset: str, as_of: str = POINT_
 
 
 RESTORE_POINT_IN_TIME_SQL = _merge_sql(POINT_IN_TIME)
+
+
+def backup_gap_report(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per database and kind: successful runs and the longest stretch without one."""
+    return ops.backup_gaps(_t(spark, dataset, "backup_runs"))
+
+
+BACKUP_GAP_REPORT_SQL = """
+WITH s AS (SELECT database_name, upper(trim(kind)) AS kind, finished_at, run_id FROM backup_runs
+           WHERE status = 'SUCCESS' AND kind IS NOT NULL AND finished_at IS NOT NULL),
+g AS (SELECT *, lag(finished_at) OVER (PARTITION BY database_name, kind ORDER BY finished_at, run_id % 1024) AS prev
+      FROM s),
+m AS (SELECT *, epoch(finished_at) - epoch(prev) AS gap_s,
+             row_number() OVER (PARTITION BY database_name, kind
+                                ORDER BY epoch(finished_at) - epoch(prev) DESC NULLS LAST, finished_at DESC) AS rk FROM g)
+SELECT m.database_name, m.kind, c.n AS successful_runs, round(m.gap_s / 3600, 3) AS longest_gap_hours,
+       m.prev AS gap_start, CASE WHEN m.prev IS NULL THEN NULL ELSE m.finished_at END AS gap_end
+FROM m JOIN (SELECT database_name, kind, COUNT(*) AS n FROM s GROUP BY 1, 2) c USING (database_name, kind)
+WHERE m.rk = 1
+"""
