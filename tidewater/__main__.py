@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -26,9 +27,8 @@ from tidewater.session import SESSION_CONF, local_session
 
 def _session() -> SparkSession:
     """The cluster session when launched through spark-submit, else a local one."""
-    from pyspark import SparkConf
-
-    if "spark.master" not in dict(SparkConf().getAll()):
+    # spark-submit starts the JVM first and hands the Python process its gateway port.
+    if "PYSPARK_GATEWAY_PORT" not in os.environ and SparkSession.getActiveSession() is None:
         return local_session()
     builder = SparkSession.builder
     for key, value in SESSION_CONF.items():
