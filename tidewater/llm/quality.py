@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 18
 #: Ratings that the model is fitted on at most, chosen by a hash of the id. Everything is scored.
 FIT_ROWS = 16_000
-#: Features in fewer rated texts than this say nothing about others.
-LEAST_TEXTS = 3
-#: Letters of a word's beginning that count as a feature, for word families.
-STEM_BYTES = 5
+#: Features count if their frequency on both sides of a threshold differs by so many standard errors.
+LEAST_DEVIATION = 8.0
+#: Bytes of a word's beginning that count as a feature, for word families.
+STEM_BYTES = 4
 #: Bytes by kind: small letters (and all of other scripts), capitals, digits; marks stay.
 KINDS = bytes(
     ord("A") if 65 <= b <= 90 else ord("0") if 48 <= b <= 57 else ord("a") if 97 <= b <= 122 or b > 127 else b for b in range(256))
@@ -59,40 +59,57 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, grade_count: int, steps: int = 300, rate: float = 0.05,
-                decay: float = 2e-4) -> OrdinalModel:
+def telling_features(rows: list[np.ndarray], grades: np.ndarray, grade_count: int) -> np.ndarray:
+    """Features whose frequency changes between lower and higher grades by more than chance."""
+    counts = np.stack([np.bincount(np.concatenate([r for r, g in zip(rows, grades) if g == grade] or [np.empty(0, np.int64)]), minlength=FEATURES)
+                       for grade in range(grade_count)])
+    texts = np.bincount(grades, minlength=grade_count)
+    telling = np.zeros(FEATURES, bool)
+    for cut in range(1, grade_count):
+        below, above = texts[:cut].sum(), texts[cut:].sum()
+        if below and above:
+            pooled = (counts.sum(axis=0) + 1) / (below + above + 2)
+            apart = counts[cut:].sum(axis=0) / above - counts[:cut].sum(axis=0) / below
+            telling |= np.abs(apart) > LEAST_DEVIATION * np.sqrt(pooled * (1 - pooled) * (1 / above + 1 / below))
+    return np.flatnonzero(telling)
+
+
+def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, grade_count: int, rounds: int = 80, batch: int = 256, rate: float = 0.02,
+                decay: float = 1e-5) -> OrdinalModel:
     """Fits the cumulative-link model to feature lists and grades from 0 on, by adaptive
-    gradient steps over all rows. Rare grades weigh as much in sum as frequent ones."""
-    flat = np.concatenate(rows) if rows else np.empty(0, np.int64)
-    known = np.flatnonzero(np.bincount(flat, minlength=FEATURES) >= LEAST_TEXTS)
+    gradient steps over small batches. Frequent grades weigh less by the root of their share."""
+    known = telling_features(rows, grades, grade_count)
     place = np.full(FEATURES, -1)
     place[known] = np.arange(len(known))
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    column = place[flat]
-    owner, column = owner[column >= 0], column[column >= 0]
+    columns = [p[p >= 0] for p in (place[row] for row in rows)]
     share = np.bincount(grades, minlength=grade_count)
-    importance = (1 / np.maximum(share, 1) ** 0.5)[grades]
-    importance = importance / importance.sum() if len(rows) else importance
+    importance = np.sqrt(len(rows) / grade_count / np.maximum(share, 1))
     weights = np.zeros(len(known))
-    # The first threshold and the logarithms of the gaps to the next ones.
-    cuts = np.r_[-1.0, np.zeros(grade_count - 2)]
-    state = [np.zeros((2, len(known))), np.zeros((2, len(cuts)))]
-    for step in range(1, steps + 1 if len(rows) else 0):
-        thresholds = np.cumsum(np.r_[cuts[0], np.exp(cuts[1:])])
-        sums = np.bincount(owner, weights[column], len(rows))
-        upto = np.c_[np.zeros(len(rows)), _sigmoid(thresholds - sums[:, None]), np.ones(len(rows))]
-        low, high = upto[np.arange(len(rows)), grades], upto[np.arange(len(rows)), grades + 1]
-        chance = np.maximum(high - low, 1e-9)
-        by_sum = importance * (1 - low - high)
-        by_threshold = np.zeros(grade_count + 1)
-        np.add.at(by_threshold, grades + 1, -importance * high * (1 - high) / chance)
-        np.add.at(by_threshold, grades, importance * low * (1 - low) / chance)
-        tails = np.cumsum(by_threshold[1:-1][::-1])[::-1]
-        gradients = np.bincount(column, by_sum[owner], len(known)) + decay * weights, tails * np.r_[1, np.exp(cuts[1:])]
-        for value, gradient, moments in zip((weights, cuts), gradients, state):
-            moments[0] += 0.1 * (gradient - moments[0])
-            moments[1] += 0.01 * (gradient ** 2 - moments[1])
-            value -= rate * (moments[0] / (1 - 0.9 ** step)) / (np.sqrt(moments[1] / (1 - 0.99 ** step)) + 1e-8)
+    cuts = np.r_[-1.0, np.zeros(grade_count - 2)]  # the first threshold, then logarithms of the gaps to the next ones
+    moments = [np.zeros((2, len(known))), np.zeros((2, len(cuts)))]
+    random, step = np.random.default_rng(11), 0
+    for _ in range(rounds):
+        shuffled = random.permutation(len(rows))
+        for start in range(0, len(rows), batch):
+            step += 1
+            chosen = shuffled[start:start + batch]
+            grade, size = grades[chosen], np.arange(len(chosen))
+            owner, column = np.repeat(size, [len(columns[i]) for i in chosen]), np.concatenate([columns[i] for i in chosen])
+            thresholds = np.cumsum(np.r_[cuts[0], np.exp(cuts[1:])])
+            sums = np.bincount(owner, weights[column], len(chosen))
+            upto = np.c_[np.zeros(len(chosen)), _sigmoid(thresholds - sums[:, None]), np.ones(len(chosen))]
+            low, high = upto[size, grade], upto[size, grade + 1]
+            weight, chance = importance[grade] / len(chosen), np.maximum(high - low, 1e-9)
+            by_threshold = np.zeros(grade_count + 1)
+            np.add.at(by_threshold, grade + 1, -weight * high * (1 - high) / chance)
+            np.add.at(by_threshold, grade, weight * low * (1 - low) / chance)
+            tails = np.cumsum(by_threshold[1:-1][::-1])[::-1]  # a gap moves all thresholds after it
+            gradients = (np.bincount(column, (weight * (1 - low - high))[owner], len(known)) + decay * weights,
+                         tails * np.r_[1, np.exp(cuts[1:])])
+            for value, gradient, (mean, square) in zip((weights, cuts), gradients, moments):
+                mean += 0.1 * (gradient - mean)
+                square += 0.01 * (gradient ** 2 - square)
+                value -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
     full = np.zeros(FEATURES, np.float32)
     full[known] = weights
     return OrdinalModel(full, np.cumsum(np.r_[cuts[0], np.exp(cuts[1:])]))

@@ -67,7 +67,7 @@ def splitters(keys: DataFrame, count: int, tolerance: float) -> list[int]:
 
 
 def shard(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", tolerance: float = 0.001,
-          part_bytes: int = 1 << 29) -> DataFrame:
+          part_bytes: int = 1 << 27) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (its place there, from 0 without gaps).
 
     Shards take almost equal bytes: of the UTF-8 text, and 16 for each row. Equal texts stand
