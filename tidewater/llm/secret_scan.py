@@ -8,6 +8,7 @@ explains it far better. Everything runs as Spark SQL expressions.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ LEAST_RATIO = 10.0
 #: Documents that the character models are trained on at most, chosen by a hash of the id.
 SAMPLE_DOCS = 20_000
 ASCII = 128
+#: Pairs that the frequency of a character alone counts as, after each first character.
+PRIOR_PAIRS = 20
 
 
 def spans(text: Column, pattern: str, keep) -> Column:
@@ -63,13 +66,17 @@ def random_strings_ratio(samples: DataFrame) -> list[float]:
     a, b = F.ascii("pair"), F.ascii(F.substring("pair", 2, 1))
     counted = pairs.where(F.col("pair").rlike(r"^[\x21-\x7E]{2}$")).groupBy("secret", a.alias("a"), b.alias("b")).count().collect()
     counts = {(r.secret, r.a, r.b): r["count"] for r in counted}
-    firsts: dict[tuple[bool, int], int] = {}
-    for (secret, a, _), n in counts.items():
-        firsts[secret, a] = firsts.get((secret, a), 0) + n
-    symbols = 66  # those of CANDIDATE; each pair is taken to have been seen half a time more
+    firsts: Counter[tuple[bool, int]] = Counter()
+    seconds: Counter[tuple[bool, int]] = Counter()
+    for (secret, a, b), n in counts.items():
+        firsts[secret, a] += n
+        seconds[secret, b] += n
+    totals = {secret: sum(n for (kind, _), n in seconds.items() if kind == secret) for secret in (True, False)}
 
     def log_chance(secret: bool, a: int, b: int) -> float:
-        return math.log((counts.get((secret, a, b), 0) + 0.5) / (firsts.get((secret, a), 0) + 0.5 * symbols))
+        # Pairs seen seldom lean on how frequent the second character is at all.
+        alone = (seconds[secret, b] + 0.5) / (totals[secret] + 0.5 * ASCII)
+        return math.log((counts.get((secret, a, b), 0) + PRIOR_PAIRS * alone) / (firsts[secret, a] + PRIOR_PAIRS))
 
     return [round(log_chance(True, a, b) - log_chance(False, a, b), 4) for a in range(ASCII) for b in range(ASCII)]
 
