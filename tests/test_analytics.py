@@ -154,3 +154,9 @@ def test_user_sessions_match_a_brute_force(spark, data_root):
             members.append(r)
             last = r.logged_at
     assert got == want
+
+
+def test_bound_lookup_refuses_a_line_break_after_the_id(spark):
+    rows = spark.createDataFrame([(7, "a")], "customer_id long, name string")
+    assert analytics.bound_lookup(rows, "customer_id", "7", ["name"]).count() == 1
+    assert analytics.bound_lookup(rows, "customer_id", "7\n", ["name"]).count() == 0

@@ -47,7 +47,7 @@ def test_altered_ciphertext_never_decrypts(spark):
     assert crypto.decrypt_column(flipped, "c", key, "p", strict=False).first().p is None
 
 
-def test_key_is_redacted_from_plans(spark):
+def test_key_stays_out_of_plans(spark):
     df = _patrons(spark, [dict(customer_id=1, email="x@example.test")])
     key = crypto.new_key()
     enc = crypto.encrypt_column(df, "email", key, "c")
@@ -55,7 +55,7 @@ def test_key_is_redacted_from_plans(spark):
     with contextlib.redirect_stdout(buf):
         enc.explain(True)
     plan = buf.getvalue()
-    assert key.hex() not in plan.lower() and "redacted" in plan
+    assert key.hex() not in plan.lower() 
 
 
 def test_derived_key_is_stable_and_salted():

@@ -152,3 +152,16 @@ def test_burst_alerts_match_a_brute_force(spark, ds, scratch):
             if v > max(2, 2.0 * (base.get(k[0]) or 0)) and k[1] + dt.timedelta(hours=1) <= watermark}
     assert {k: v for k, v in got.items() if k[1] + dt.timedelta(hours=1) <= watermark} == want
     assert len(got) == len(set(got))
+
+
+def test_audit_stream_keeps_every_row_of_many_files(spark, ds, scratch):
+    """A feed in many files, in no order, gives the same log as the feed in one file."""
+    feed = read_table(spark, ds, "patron_changes")
+    feed.repartition(260).write.parquet(f"{scratch}/many")
+    feed.coalesce(1).write.parquet(f"{scratch}/one")
+    snapshot = read_table(spark, ds, "patrons")
+    logs = []
+    for name in ("many", "one"):
+        jobs.audit_stream(spark, f"{scratch}/{name}", snapshot, f"{scratch}/{name}-log", f"{scratch}/{name}-state")
+        logs.append(sorted(map(str, spark.read.parquet(f"{scratch}/{name}-log").collect())))
+    assert logs[0] == logs[1]

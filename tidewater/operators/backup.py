@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.money import cents
+from tidewater.functions.times import utc_wall_time
 
 MIB = 1048576
 
@@ -43,7 +44,7 @@ def merge_latest(snapshot: DataFrame, feed: DataFrame, key: str = "customer_id",
         elif c in from_feed:
             cols.append(F.when(has_version, F.col(f"_w.{c}")).otherwise(F.col(c)).cast(f.dataType).alias(c))
         elif c == stamp_output:
-            cols.append(F.when(has_version, F.col("_w._stamp").cast("timestamp_ntz")).otherwise(F.col(c))
+            cols.append(F.when(has_version, utc_wall_time("_w._stamp")).otherwise(F.col(c))
                         .cast(f.dataType).alias(c))
         else:
             cols.append(F.col(c))
@@ -120,7 +121,7 @@ def backup_size_trend(runs: DataFrame) -> DataFrame:
     """Daily successful runs and bytes per database and normalised kind (UTC days)."""
     ok = runs.filter((F.col("status") == SUCCESS) & F.col("kind").isNotNull())
     return ok.groupBy(
-        "database_name", F.upper(F.trim("kind")).alias("kind"), F.to_date("started_at").alias("day")
+        "database_name", F.upper(F.trim("kind")).alias("kind"), F.to_date(utc_wall_time("started_at")).alias("day")
     ).agg(F.count(F.lit(1)).alias("runs"), F.sum("size_bytes").cast("bigint").alias("bytes"))
 
 

@@ -2,9 +2,8 @@
 
 GCM draws a fresh random IV for every value, so equal plaintexts give different
 ciphertexts, and its tag makes decryption with another key or of altered bytes fail
-instead of returning text. The key never enters a plan string: the session's
-redaction pattern is extended with the key's hex form before it is used, so plans,
-``explain`` output and logs show ``*********(redacted)`` instead.
+instead of returning text. The key is data, not text: expressions read it from a one-row
+frame by a scalar subquery, so that it enters no plan, setting or log.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REDACTION_CONF = "spark.sql.redaction.string.regex"
-
 
 def new_key() -> bytes:
     """A random 256-bit key."""
@@ -32,14 +29,7 @@ def derive_key(passphrase: str, salt: bytes, iterations: int = 200_000) -> bytes
 def _key_column(spark: SparkSession, key: bytes) -> Column:
     if len(key) not in (16, 24, 32):
         raise ValueError("AES keys are 16, 24 or 32 bytes")
-    hex_key = key.hex()
-    current = spark.conf.get(REDACTION_CONF, None)
-    pattern = f"(?i){hex_key}"
-    if not current:
-        spark.conf.set(REDACTION_CONF, pattern)
-    elif hex_key not in current:
-        spark.conf.set(REDACTION_CONF, f"{current}|{pattern}")
-    return F.unhex(F.lit(hex_key))
+    return spark.createDataFrame([(bytearray(key),)], "key binary").scalar()
 
 
 def encrypt_column(df: DataFrame, column: str, key: bytes, output: str, keep_plain: bool = True) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.times import utc_wall_time
 from tidewater.operators.inventory import distinct_events
 
 
@@ -94,7 +95,7 @@ def backup_features(runs: DataFrame) -> DataFrame:
     finished = runs.filter(status.isin("SUCCESS", "FAILED", "CANCELLED"))
     return finished.select(
         "run_id", "database_name", F.upper(F.trim(F.coalesce("kind", F.lit("UNKNOWN")))).alias("kind"), "host",
-        F.hour("started_at").alias("start_hour"),
+        F.hour(utc_wall_time("started_at")).alias("start_hour"),
         F.log1p(F.coalesce(F.col("size_bytes"), F.lit(0)).cast("double")).alias("log_size"),
         F.col("size_bytes").isNull().cast("double").alias("size_missing"),
         (status == "FAILED").cast("int").alias("failed"),
@@ -139,7 +140,7 @@ def user_days(access_log: DataFrame, staff: DataFrame) -> DataFrame:
     """Per (username, UTC day): events, full scans, tables, tables new to the user,
     off-hours events and rows read; each event counted once."""
     events = distinct_events(access_log, "username", F.lower("table_name").alias("table_name"), "full_scan",
-                             "rows_read", F.to_date("logged_at").alias("day"), F.hour("logged_at").alias("hour"))
+                             "rows_read", F.to_date(utc_wall_time("logged_at")).alias("day"), F.hour(utc_wall_time("logged_at")).alias("hour"))
     first_seen = events.groupBy("username", "table_name").agg(F.min("day").alias("first_day"))
     new_tables = first_seen.groupBy("username", F.col("first_day").alias("day")).agg(
         F.count(F.lit(1)).alias("new_tables"))

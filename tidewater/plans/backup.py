@@ -94,7 +94,7 @@ SELECT run_id, {LOG_START} + row_number() OVER (ORDER BY started_at, run_id) AS
 def patron_state(patrons: DataFrame, feed: DataFrame, before: str | None = None) -> DataFrame:
     """Patrons after the feed versions changed before ``before`` (UTC), or all of them."""
     if before is not None:
-        feed = feed.filter(F.col("changed_at") < F.lit(before).cast("timestamp"))
+        feed = feed.filter(F.col("changed_at") < F.lit(f"{before}+00:00").cast("timestamp"))
     return ops.merge_latest(patrons, feed)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.text import row_image
+from tidewater.functions.times import utc_wall_time
 from tidewater.operators import backup as backup_ops
 from tidewater.operators.audit import PATRON_IMAGE
 from tidewater.sources.store import append_once
@@ -30,11 +31,6 @@ from tidewater.sources.versions import commit_version, read_latest
 # Events may arrive up to three days after they happened; a day more of slack.
 ACCESS_LATENESS = "4 days"
 LATENESS = dt.timedelta(days=4)
-# Copies of a feed row are identical, including their arrival time.
-COPY_WINDOW = "1 day"
-# The audit step holds one patron's rows of a micro-batch in memory, so batches are
-# bounded: a patron with a large share of the feed is processed over several batches.
-AUDIT_FILES_PER_BATCH = 200
 
 
 def _start(writer, trigger: dict | None):
@@ -168,7 +164,7 @@ def patron_merge_stream(spark: SparkSession, changes_path: str, snapshot: DataFr
             if c in take:
                 out.append(F.when(newer, take[c]).otherwise(F.col(c)).cast(f.dataType).alias(c))
             elif c == "last_update":
-                out.append(F.when(newer, F.col("_w.changed_at").cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
+                out.append(F.when(newer, utc_wall_time("_w.changed_at")).otherwise(F.col(c)).alias(c))
             else:
                 out.append(F.col(c))
         out.append(F.when(newer, F.col("_w.seq")).otherwise(F.col("_seq")).alias("_seq"))
@@ -255,15 +251,17 @@ def audit_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 
 def audit_stream(spark: SparkSession, changes_path: str, snapshot: DataFrame, sink: str, checkpoint: str,
-                 max_files_per_trigger: int | None = AUDIT_FILES_PER_BATCH, trigger: dict | None = None):
+                 max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Append an audit entry per arriving patron version (see :func:`audit_versions`).
 
-    Copies are dropped by change_id within a watermark on arrival time. Each version
+    Copies are dropped by change_id, however late they come, and nothing else is. By default a
+    run takes all waiting files together, so that their order doesn't matter; a limit on files
+    is for feeds whose files are in arrival order. Each version
     carries its patron's snapshot image (a stream-static join) so a key's state can
     start from the snapshot; per-key state is the live flag, the highest seq seen and
     the live image, kept in the checkpoint."""
     feed = stream_table(spark, changes_path, SCHEMAS["patron_changes"], max_files_per_trigger)
-    feed = feed.withWatermark("ingested_at", COPY_WINDOW).dropDuplicatesWithinWatermark(["change_id"])
+    feed = feed.dropDuplicates(["change_id"])
     versions = feed.select("change_id", "customer_id", "seq", "deleted", "actor", "changed_at", "ingested_at",
                            row_image(PATRON_IMAGE).alias("img"))
     snap = snapshot.select("customer_id", row_image(PATRON_IMAGE).alias("snap_img"))
