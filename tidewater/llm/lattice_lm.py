@@ -3,7 +3,9 @@
 Every way to cut a word into pieces of a public vocabulary counts: a forward recursion in log
 space adds up the chances of all of them. Words that the training texts hold are also pieces of
 their own, with chances from their counts, so that the model knows the corpus and still gives
-every string a chance. The chance of a text is that of its words and its end.
+every string a chance. The pieces' chances lean on how often the training words are made of them.
+The chance of a text is that of its words and its end, where a word that a text has used before is
+likelier to come again in it.
 
 Word counts meet the texts without a row for each word of each text: a task numbers the words
 of a chunk of documents, each chunk asks once for each of its words, and gets one table back.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import count
 
@@ -27,6 +30,8 @@ from tidewater.llm.common import stored
 CHUNK_WORDS = 4_000_000
 #: Taken off each seen word's count and given to the piecewise chances of all words.
 DISCOUNT = 0.75
+#: How many words of a text weigh as much as the corpus in the chance of its next word.
+TEXT_WORDS = 3000
 WORD_START = "▁"
 
 
@@ -77,6 +82,58 @@ class Lattice:
         return forward[-1]
 
 
+    def longest_cut(self, word: bytes) -> Iterator[str]:
+        """The word from left to right in the longest pieces, without characters that no piece has."""
+        text, start = WORD_START + word.decode("utf-8", "replace"), 0
+        while start < len(text):
+            ends = range(min(len(text), start + self.longest), start, -1)
+            end = next((e for e in ends if text[start:e] in self.pieces), None)
+            if end:
+                yield text[start:end]
+            start = end or start + 1
+
+
+def learn_pieces(words: DataFrame, pieces: dict[str, float]) -> dict[str, float]:
+    """Log-chances of ``pieces`` after seeing the distinct ``words`` (word binary).
+
+    Each word counts once, as new words resemble the many seldom ones. A piece's own chance counts
+    as one more occurrence for an average piece. What is collected is one count for each piece.
+    """
+    lattice = words.sparkSession.sparkContext.broadcast(Lattice(pieces))
+
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+        for batch in batches:
+            for word in batch.column(0).to_pylist():
+                found.update(lattice.value.longest_cut(word))
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(found.keys(), pa.string()), "times": pa.array(found.values(), pa.int64())})
+
+    counted = words.mapInArrow(count_pieces, "piece string, times long").groupBy("piece").agg(F.sum("times").alias("times"))
+    times = {r.piece: r.times for r in counted.collect()}
+    whole = sum(times.values()) + len(pieces)
+    return {p: math.log((times.get(p, 0) + len(pieces) * math.exp(s)) / whole) for p, s in pieces.items()}
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """The log of the gamma function for positive numbers, by Stirling's series from 8 on."""
+    y = x + 8
+    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return series - np.log(np.prod([x + i for i in range(8)], axis=0))
+
+
+def text_chance(chance: np.ndarray, times: np.ndarray) -> float:
+    """The log-chance of a text whose distinct words have log-chances ``chance`` and occur ``times``.
+
+    Each word comes from the corpus or repeats one of the text so far, which counts for more the
+    longer the text is; the product over all words does not depend on their order.
+    """
+    total = chance.sum() + len(chance) * math.log(TEXT_WORDS)
+    again = times > 1
+    weight = TEXT_WORDS * np.exp(chance[again])
+    total += (log_gamma(weight + times[again]) - log_gamma(weight + 1)).sum()
+    return float(total + math.lgamma(TEXT_WORDS) - math.lgamma(TEXT_WORDS + int(times.sum())))
+
+
 CHUNKS = "chunk long, id {}, held_out boolean, words binary, counts binary, word binary, number int, seen long"
 
 
@@ -145,7 +202,8 @@ def score_texts(docs: DataFrame, pieces: dict[str, float], held_out, id_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     parts = stored(number_words(rows), "lm-chunks")
-    lattice = docs.sparkSession.sparkContext.broadcast(Lattice(pieces))
+    seen_words = parts.where("seen > 0 and word != X''").select("word").distinct()
+    lattice = docs.sparkSession.sparkContext.broadcast(Lattice(learn_pieces(seen_words, pieces)))
     by_word = Window.partitionBy("word")
     words = parts.where("word is not null").select("chunk", "number", "word", F.sum("seen").over(by_word).alias("seen"))
 
@@ -173,13 +231,13 @@ def score_texts(docs: DataFrame, pieces: dict[str, float], held_out, id_col: str
             # log(a + b) from logs, as a piecewise chance can be too small for a float
             apart = spelled + math.log(DISCOUNT * distinct)
             with np.errstate(divide="ignore"):
-                chance = (np.logaddexp(np.log(np.maximum(seen - DISCOUNT, 0)), apart) - math.log(total)) / math.log(10)
+                chance = np.logaddexp(np.log(np.maximum(seen - DISCOUNT, 0)), apart) - math.log(total)
         else:
-            chance = spelled / math.log(10)
+            chance = spelled
         result = []
         for numbers, counts in zip(texts["words"].to_pylist(), texts["counts"].to_pylist()):
             at, times = np.frombuffer(numbers, np.int32), np.frombuffer(counts, np.int32)
-            result.append((int(times.sum()), int(times[seen[at] > 0].sum()), float(times @ base[at]), float(times @ chance[at])))
+            result.append((int(times.sum()), int(times[seen[at] > 0].sum()), float(times @ base[at]), text_chance(chance[at], times) / math.log(10)))
         n, known, base_scores, scores = zip(*result) if result else ((), (), (), ())
         return pa.table({"id": texts["id"], "held_out": texts["held_out"], "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known, pa.int64()),
                          "train_tokens": pa.array([total] * len(n), pa.int64()), "base_score": pa.array(base_scores, pa.float64()), "score": pa.array(scores, pa.float64())})
