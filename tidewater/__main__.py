@@ -52,29 +52,28 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("dataset", help="folder holding one <table>.parquet per table")
     parser.add_argument("out", help="folder for the job's outputs, logs and checkpoints")
     parser.add_argument("--key-file", help="encryption key for the security job")
-    parser.add_argument("--run-id", default=None, help="run id for once-only log appends")
+    parser.add_argument("--run-id", default=None, help="id of the run: a new one starts afresh, a stopped run's id continues it")
     args = parser.parse_args(argv)
     spark = _session()
     out = args.out.rstrip("/")
     if args.job == "cleaning":
         from tidewater.plans.etl import run_cleaning_job
-        result = run_cleaning_job(spark, args.dataset, out)
+        result = run_cleaning_job(spark, args.dataset, out, run_id=args.run_id)
     elif args.job == "monitoring":
         from tidewater.plans.monitoring import run_monitoring_job
-        result = run_monitoring_job(spark, args.dataset, out)
+        result = run_monitoring_job(spark, args.dataset, out, run_id=args.run_id)
     elif args.job == "security":
         if not args.key_file:
             parser.error("the security job needs --key-file")
         from tidewater.plans.security import run_security_job
-        result = run_security_job(spark, args.dataset, out, _read_key(args.key_file),
-                                  args.run_id or "security-audit")
+        result = run_security_job(spark, args.dataset, out, _read_key(args.key_file), args.run_id)
     elif args.job == "schema":
         from tidewater.plans.schema import run_schema_job
         run_id = args.run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         result = run_schema_job(spark, args.dataset, out, run_id, at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     elif args.job == "backup":
         from tidewater.plans.backup import run_backup_job
-        result = run_backup_job(spark, args.dataset, out)
+        result = run_backup_job(spark, args.dataset, out, args.run_id)
     elif args.job == "audit-stream":
         from tidewater.plans.streams import run_audit_stream
         result = run_audit_stream(spark, args.dataset, f"{out}/audit_log", f"{out}/checkpoint")

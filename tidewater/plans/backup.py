@@ -10,7 +10,7 @@ from tidewater.operators import ids, inventory
 from tidewater.operators.integrity import same_rows
 from tidewater.operators.reports import metric_report, metric_rows
 from tidewater.session import fresh_dir
-from tidewater.sources.store import data_files, materialize, store_and_reload
+from tidewater.sources.store import data_files, materialize, run_folder, store_and_reload
 from tidewater.sources.tables import TABLES, read_table, table_path
 
 # Ends (exclusive, UTC) of the feed windows that make the two later patron states.
@@ -219,15 +219,15 @@ def backup_report(spark: SparkSession, dataset: str) -> DataFrame:
     return backup_report_of(_t(spark, dataset, "backup_runs"), inventory.storage_total(_inventory(spark, dataset)))
 
 
-def run_backup_job(spark: SparkSession, dataset: str, out: str) -> DataFrame:
+def run_backup_job(spark: SparkSession, dataset: str, out: str, run_id: str | None = None) -> DataFrame:
     """The whole backup run on ``dataset``, writing under ``out``; returns its report.
 
     Sizes the data set, writes the full, incremental and differential patrons copies,
     checks that restoring the full copy plus the incrementals (and the full copy plus
     the differential) gives the last state, logs the copy runs with their real sizes,
     and stores the run log, status per kind and failure alerts of ``backup_runs``.
-    Outputs already stored under ``out`` are kept, never replaced."""
-    out = out.rstrip("/")
+    Each run writes to its own folder; a stopped run continues under its ``run_id``."""
+    out = run_folder(out, run_id)
     inv = store_and_reload(_inventory(spark, dataset), f"{out}/table_inventory")
     storage = store_and_reload(inventory.storage_total(inv), f"{out}/storage_total")
     patrons, feed = _t(spark, dataset, "patrons"), _t(spark, dataset, "patron_changes")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import etl as ops
 from tidewater.session import fresh_dir
-from tidewater.sources.store import materialize, store_and_reload
+from tidewater.sources.store import materialize, run_folder, store_and_reload
 from tidewater.sources.tables import read_table
 
 
@@ -161,18 +161,20 @@ def etl_report(spark: SparkSession, dataset: str) -> DataFrame:
                           _segments(spark, dataset), _sales(spark, dataset))
 
 
-def run_cleaning_job(spark: SparkSession, dataset: str, out: str, summary_mode: str = "ignore") -> DataFrame:
+def run_cleaning_job(spark: SparkSession, dataset: str, out: str, summary_mode: str = "ignore",
+                     run_id: str | None = None) -> DataFrame:
     """The whole order-side run on ``dataset``, writing under ``out``.
 
     Order of steps: profile the raw tables (stored first, so profiling strictly precedes
     filling), clean customers and orders, flag products, segment customers, build the
     external and standardised customer tables, store the product summary unless it is
     already there, count the stored summary, and return the six-count report on the
-    stored, cleaned outputs. Outputs already stored under ``out`` are kept, never
-    replaced, so a rerun on the same inputs leaves the same tables and returns the same
-    report; a run on changed inputs takes a new ``out``.
+    stored, cleaned outputs. Each run writes to its own folder (see
+    :func:`~tidewater.sources.store.run_folder`); only the product summary is shared by
+    all runs into ``out``.
     """
-    out = out.rstrip("/")
+    summary = f"{out.rstrip('/')}/product_sales"
+    out = run_folder(out, run_id)
     raw = {n: _t(spark, dataset, n) for n in
            ("trade_customers", "trade_orders", "order_details", "products", "categories", "staff")}
     materialize(ops.quality_checks(raw["trade_orders"], raw["trade_customers"], raw["products"], raw["staff"]),
@@ -187,9 +189,9 @@ def run_cleaning_job(spark: SparkSession, dataset: str, out: str, summary_mode:
     standardized = store_and_reload(ops.standardize_countries(customers, external), f"{out}/standardized_customers")
     materialize(ops.country_reconciliation(standardized), f"{out}/country_reconciliation")
     sales = ops.product_sales(products, raw["categories"], raw["order_details"])
-    loaded = load_summary(sales, f"{out}/product_sales", summary_mode)
+    loaded = load_summary(sales, summary, summary_mode)
     materialize(loaded, f"{out}/load_count")
-    stored_sales = spark.read.parquet(f"{out}/product_sales")
+    stored_sales = spark.read.parquet(summary)
     return ops.etl_report(customers, orders, products, segments, stored_sales)
 
 

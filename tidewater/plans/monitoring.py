@@ -10,7 +10,7 @@ from tidewater.operators import hierarchy, inventory, layout
 from tidewater.operators.integrity import same_rows
 from tidewater.operators.reports import constant_rows, metric_report, metric_rows
 from tidewater.session import fresh_dir
-from tidewater.sources.store import store_and_reload
+from tidewater.sources.store import run_folder, store_and_reload
 from tidewater.sources.tables import TABLES, read_table, table_path
 
 LOOKUP_CUSTOMER = 1
@@ -218,14 +218,15 @@ CLUSTER_RENTALS_BY_CUSTOMER_SQL = "SELECT * FROM rentals"
 
 
 def run_monitoring_job(spark: SparkSession, dataset: str, out: str, customer_id: int = LOOKUP_CUSTOMER,
-                       buckets: int = 16) -> DataFrame:
+                       buckets: int = 16, run_id: str | None = None) -> DataFrame:
     """The whole monitoring run on ``dataset``, writing under ``out``.
 
     Stores the table inventory and the scan hotspots, runs the key lookup and both
     top-10 rankings, lays out rentals and payments by customer_id, repeats the lookup
     and rankings on the laid-out copies and checks that nothing changed, then returns
-    the closing report. Outputs already stored under ``out`` are kept, never replaced."""
-    out = out.rstrip("/")
+    the closing report. Each run writes to its own folder; a stopped run continues under
+    its ``run_id``."""
+    out = run_folder(out, run_id)
     rentals, payments = _t(spark, dataset, "rentals"), _t(spark, dataset, "payments")
     patrons, staff = _t(spark, dataset, "patrons"), _t(spark, dataset, "staff")
     store_and_reload(_inventory(spark, dataset), f"{out}/table_inventory")

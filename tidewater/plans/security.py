@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import access, audit, catalog, crypto, ids
 from tidewater.operators.reports import metric_report, metric_rows
 from tidewater.session import fresh_dir
-from tidewater.sources.store import append_once, materialize, read_log, store_and_reload
+from tidewater.sources.store import append_once, materialize, read_log, run_folder, store_and_reload
 from tidewater.sources.tables import TABLES, read_table, table_path
 
 RUN_CLOCK = "2026-01-01 00:00:00"
@@ -259,17 +259,17 @@ UNION ALL SELECT 'Audited table operations', CAST(COUNT(DISTINCT (table_name, op
 """
 
 
-def run_security_job(spark: SparkSession, dataset: str, out: str, key: bytes, run_id: str = "security-audit") -> DataFrame:
+def run_security_job(spark: SparkSession, dataset: str, out: str, key: bytes, run_id: str | None = None) -> DataFrame:
     """The whole security run on ``dataset``, writing under ``out``; returns its report.
 
     Searches column names for encrypt/hash/secret before encrypting, lists principals,
     stores effective grants and the grant report, writes patrons with an encrypted
     e-mail, checks that every stored ciphertext decrypts to its e-mail, stores per-event
-    access decisions, and appends the audit log from the change feed once per ``run_id``.
+    access decisions, and stores the audit log from the change feed.
     The key is only ever an argument: it is redacted from plans and never stored.
-    Outputs already stored under ``out`` are kept, never replaced, so a rerun must use
-    the same key (the round-trip check fails loudly otherwise)."""
-    out = out.rstrip("/")
+    Each run writes to its own folder; a stopped run continues under its ``run_id`` and
+    with the same key (the round-trip check fails loudly otherwise)."""
+    out = run_folder(out, run_id)
     staff, patrons = _t(spark, dataset, "staff"), _t(spark, dataset, "patrons")
     paths = {n: table_path(dataset, n) for n in TABLES}
     materialize(catalog.find_columns(catalog.column_catalog(spark, paths)), f"{out}/sensitive_columns")
@@ -282,7 +282,7 @@ def run_security_job(spark: SparkSession, dataset: str, out: str, key: bytes, ru
     if bad:
         raise AssertionError(f"{bad} stored ciphertexts do not decrypt to their e-mail")
     materialize(access.check_access(_t(spark, dataset, "access_log"), effective), f"{out}/access_decisions")
-    append_once(_feed_log(spark, dataset), f"{out}/audit_log", run_id)
+    append_once(_feed_log(spark, dataset), f"{out}/audit_log", "feed")
     log = read_log(spark, f"{out}/audit_log")
     materialize(audit.audit_trail(log), f"{out}/audit_trail")
     return security_report_of(staff, protected, log)

@@ -6,6 +6,7 @@ when order matters.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -75,6 +76,14 @@ def store_and_reload(df: DataFrame, target: str, if_exists: str = "ignore") -> D
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
+def run_folder(out: str, run_id: str | None = None) -> str:
+    """The folder under ``out`` for one run of a job. A new run gets a new id, named for its
+    start, so it computes everything again; giving a stopped run's id continues that run."""
+    if run_id is None:
+        run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{out.rstrip('/')}/runs/{run_id}"
+
+
 def append_once(df: DataFrame, log_root: str, batch_id: str) -> bool:
     """Append ``df`` to the log at ``log_root`` under ``batch_id`` unless that batch is stored.
 
