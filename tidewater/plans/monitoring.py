@@ -81,6 +81,38 @@ FROM rentals GROUP BY 1
 """
 
 
+def rental_payment_reconciliation(spark: SparkSession, dataset: str) -> DataFrame:
+    """Payments beside the rentals they name: unpaid rentals, other payers, unknown rentals."""
+    return ops.rental_payments(_t(spark, dataset, "rentals"), _t(spark, dataset, "payments"))
+
+
+RENTAL_PAYMENT_RECONCILIATION_SQL = """
+WITH r AS (SELECT rental_id, MIN(customer_id) AS customer_id FROM rentals GROUP BY 1),
+named AS (SELECT rental_id FROM rentals UNION SELECT rental_id FROM payments)
+SELECT n.rental_id, ANY_VALUE(r.customer_id) AS customer_id, COUNT(p.payment_id) AS payments,
+       CAST(COALESCE(SUM(p.amount), 0) AS DECIMAL(38,2)) AS paid,
+       COUNT(*) FILTER (WHERE p.customer_id <> r.customer_id) AS other_payer
+FROM named n LEFT JOIN r ON r.rental_id = n.rental_id
+LEFT JOIN payments p ON p.rental_id IS NOT DISTINCT FROM n.rental_id
+GROUP BY n.rental_id
+"""
+
+
+def patron_retention(spark: SparkSession, dataset: str) -> DataFrame:
+    """How many patrons still rent in each month after the month of their first rental."""
+    return ops.patron_retention(_t(spark, dataset, "rentals"))
+
+
+PATRON_RETENTION_SQL = """
+WITH f AS (SELECT customer_id, date_trunc('month', MIN(rental_date)) AS cohort FROM rentals GROUP BY 1),
+s AS (SELECT cohort, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort_month,
+       CAST(date_diff('month', cohort, date_trunc('month', rental_date)) AS INTEGER) AS months_since,
+       COUNT(DISTINCT r.customer_id) AS patrons, ANY_VALUE(cohort_size) AS cohort_size
+FROM rentals r JOIN f ON r.customer_id IS NOT DISTINCT FROM f.customer_id JOIN s USING (cohort) GROUP BY 1, 2
+"""
+
+
 def unreturned_rentals(spark: SparkSession, dataset: str, as_of: str = AS_OF) -> DataFrame:
     """Open rentals as of a time with patron contact data and days outstanding."""
     return ops.unreturned_rentals(_t(spark, dataset, "rentals"), _t(spark, dataset, "patrons"), as_of)

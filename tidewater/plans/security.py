@@ -149,6 +149,31 @@ def _with_ids(log: DataFrame, key: str, start: int = 0) -> DataFrame:
     return ids.assign_ids(log, [key], start)
 
 
+def new_patrons(patrons: DataFrame, feed: DataFrame) -> DataFrame:
+    """The first version in ``feed`` of each patron that ``patrons`` lacks, unless it is deleted."""
+    given = ("store_id", "first_name", "last_name", "email", "active")
+    first = feed.groupBy("customer_id").agg(F.min_by(F.struct("deleted", *given), "seq").alias("v"))
+    return first.where(~F.col("v.deleted")).join(patrons, "customer_id", "left_anti").select(
+        "customer_id", *(f"v.{c}" for c in given))
+
+
+def audited_insert(spark: SparkSession, dataset: str, clock: str = RUN_CLOCK, actor: str = "auditor") -> DataFrame:
+    """Insert the patrons that only the change feed knows, logging every inserted row.
+
+    Columns that the feed lacks take their defaults: activebool true, create_date and
+    last_update from ``clock`` (UTC). The table is written as a new copy."""
+    patrons = _t(spark, dataset, "patrons")
+    wall = F.lit(clock).cast("timestamp_ntz")
+    defaults = {"activebool": F.lit(True), "create_date": wall.cast("date"), "last_update": wall}
+    combined, log = audit.audited_insert(patrons, new_patrons(patrons, _t(spark, dataset, "patron_changes")), "patrons",
+                                         actor, F.lit(f"{clock}+00:00"), "customer_id", defaults)
+    out = fresh_dir(spark, "audited_insert")
+    materialize(combined, f"{out}/patrons")
+    append_once(_with_ids(log, "customer_id"), f"{out}/audit_log", "insert")
+    return read_log(spark, f"{out}/audit_log").select(
+        "id", "table_name", "operation", "actor", "customer_id", "old_value", "new_value", "changed_at")
+
+
 def audited_update(spark: SparkSession, dataset: str, clock: str = RUN_CLOCK, actor: str = RUN_ACTOR) -> DataFrame:
     """Set active = 0 for patrons whose activebool is false, logging every matched row.
 
