@@ -58,15 +58,31 @@ def test_top_products_cover_the_heavy_hitters(spark, data_root):
     assert all(p in got for p, c in exact.items() if c > twentieth + 0.001 * total)
 
 
-def test_backup_failure_model_beats_chance_on_held_out_runs(spark, data_root):
-    ds = os.path.join(data_root, "sf0.1")
-    feats = models.backup_features(spark.read.parquet(f"{ds}/backup_runs.parquet"))
-    scored, auc = models.fit_risk_model(feats, "run_id", "failed", ["database_name", "kind", "host"],
-                                        ["start_hour", "log_size", "size_missing"])
-    assert auc > 0.6
+def test_failure_model_finds_the_failing_host_before_the_run_ends(spark):
+    # Made up for the test: runs of one host fail nine times in ten, those of others never.
+    runs = spark.range(3000).selectExpr(
+        "id AS run_id", "'crm' AS database_name", "'FULL' AS kind", "concat('host-', id % 5) AS host",
+        "IF(id % 5 = 0 AND id % 50 > 0, 'FAILED', 'SUCCESS') AS status", "timestamp_seconds(1.7e9 + id * 3600) AS started_at")
+    ends = [runs.withColumn("size_bytes", F.when(F.col("status") == "SUCCESS", 1000).otherwise(failed).cast("long")) for failed in (0, 10 ** 9)]
+    feats = [models.backup_features(df) for df in ends]
+    assert feats[0].exceptAll(feats[1]).isEmpty()  # a failed run's own size can't be known before it ends
+    scored, auc = models.fit_risk_model(feats[0], "run_id", "failed", ["database_name", "kind", "host"],
+                                        ["start_hour", "log_last_size", "no_last_size"])
+    assert auc > 0.95
     assert scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 
+def test_churn_model_finds_patrons_who_stopped(spark):
+    # Made up for the test: patrons who left have not rented for a year.
+    patrons = spark.range(2000).selectExpr("id AS customer_id", "1 AS store_id", "DATE '2023-01-01' AS create_date", "int(id % 3 > 0) AS active")
+    rentals = patrons.selectExpr("customer_id", "1 AS staff_id", "timestamp_ntz '2025-06-01 00:00:00' AS return_date",
+                                 "IF(active = 1, timestamp_ntz '2025-12-01 00:00:00', timestamp_ntz '2024-12-01 00:00:00') AS rental_date")
+    payments = patrons.selectExpr("customer_id", "2.5BD AS amount")
+    feats = models.patron_features(patrons, rentals, payments)
+    _, auc = models.fit_risk_model(feats, "customer_id", "churned", ["store"], ["rentals", "payments", "paid", "days_since_rental", "tenure_days"])
+    assert auc > 0.95
+
+
 def test_churn_model_scores_every_patron(spark, data_root):
     ds = os.path.join(data_root, "sf0.01")
     out = model_plans.patron_churn_model(spark, ds)

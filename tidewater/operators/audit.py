@@ -153,3 +153,34 @@ def activity_by_actor(log: DataFrame, key: str = "customer_id") -> DataFrame:
     """Log rows and distinct keys touched per (actor, operation)."""
     return log.groupBy("actor", "operation").agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct(key).alias("patrons"))
+
+
+# --- erasure ----------------------------------------------------------------------------------
+
+PERSONAL = ("first_name", "last_name", "email")
+IMAGE_TYPES = "customer_id long, store_id int, first_name string, last_name string, email string, active int"
+
+
+def deleted_keys(feed: DataFrame, key: str = "customer_id", seq: str = "seq", deleted: str = "deleted") -> DataFrame:
+    """Keys whose newest version in the feed is a tombstone."""
+    return feed.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(deleted, seq).alias("_gone")).where("_gone").select(key)
+
+
+def erase_values(df: DataFrame, keys: DataFrame, key: str = "customer_id", columns: Sequence[str] = PERSONAL) -> DataFrame:
+    """``df`` with ``columns`` NULL in the rows of ``keys``; all rows and other values stay."""
+    marked = df.join(keys.select(key, F.lit(True).alias("_gone")), key, "left")
+    return marked.select(*[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
+def erase_images(log: DataFrame, keys: DataFrame, key: str = "customer_id", columns: Sequence[str] = PERSONAL,
+                 image: str = IMAGE_TYPES) -> DataFrame:
+    """An audit log (with its ``key``) whose images of ``keys`` have JSON null for ``columns``."""
+    marked = log.join(keys.select(key, F.lit(True).alias("_gone")), key, "left")
+
+    def blanked(c: str) -> Column:
+        names = [f.split()[0] for f in image.split(", ")]
+        fields = F.from_json(c, image)
+        kept = [F.when(F.lit(n not in columns), fields[n]).alias(n) for n in names]
+        return F.when(F.col("_gone") & F.col(c).isNotNull(), row_image(kept)).otherwise(F.col(c)).alias(c)
+
+    return marked.select(*[blanked(c) if c in ("old_value", "new_value") else F.col(c) for c in log.columns])

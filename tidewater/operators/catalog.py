@@ -22,10 +22,11 @@ def column_catalog(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     """One row per column of each stored table: (table_name, column_name, ordinal, data_type).
 
     ``tables`` maps a table name to its stored location. Each schema is what Spark reads
-    from the files' footers; the catalog itself is metadata, a few rows per table."""
+    from the footers of all the table's files, so a column that only some files have is listed
+    too; Spark merges them in its tasks. The catalog itself is metadata, a few rows per table."""
     rows = []
     for name, path in tables.items():
-        rows.extend(catalog_rows(name, spark.read.parquet(path).schema))
+        rows.extend(catalog_rows(name, spark.read.option("mergeSchema", True).parquet(path).schema))
     return inline_frame(spark, rows, CATALOG_SCHEMA).coalesce(1).orderBy("table_name", "ordinal")
 
 

@@ -57,6 +57,21 @@ def drop_column(df: DataFrame, name: str) -> DataFrame:
     return df.drop(name) if name in df.columns else df
 
 
+def upgrade_columns(df: DataFrame, commands: Sequence[tuple[str, ...]]) -> tuple[DataFrame, list[tuple[str, ...]]]:
+    """``df`` after ``commands`` in turn, and those of them that changed it.
+
+    A command is ('add', name, type) or ('drop', name). Adding a column that exists, or
+    dropping one that doesn't, changes nothing; an added column is NULL in every row."""
+    changed = []
+    for command in commands:
+        action, name, *dtype = command
+        after = {"add": add_column, "drop": drop_column}[action](df, name, *dtype)
+        if after.columns != df.columns:
+            changed.append(command)
+        df = after
+    return df, changed
+
+
 def reset_table(spark: SparkSession, root: str, schema: T.StructType | str, version: int) -> DataFrame:
     """Start the versioned table at ``root`` afresh: commit an empty table of ``schema`` as
     ``version``. Earlier versions stay stored; readers of the latest version see no rows."""

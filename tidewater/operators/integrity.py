@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.sources.inline import inline_frame
@@ -14,23 +15,20 @@ def key_profile(df: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
     """One row: rows, rows with a NULL key column, distinct non-NULL keys, keys held by
     more than one row, and repeated rows (rows minus distinct rows).
 
-    Identical rows are first collapsed with a count (a map-side combined aggregation over
-    all columns), then keys are counted over that smaller result."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    per_key = per_row.groupBy(*keys).agg(
-        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
-    ).withColumn("_null", any_null)
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_keys"),
+    Keys are counted first, which shuffles key columns only; whole rows are compared just for
+    keys that are repeated or NULL."""
+    any_null = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_null", any_null)
+    counts = per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_rows"))), F.lit(0)).alias("null_keys"),
         F.count_if(~F.col("_null")).alias("distinct_keys"),
-        F.count_if(~F.col("_null") & (F.col("_rows") > 1)).alias("repeated_keys"),
-        (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_distinct_rows"), F.lit(0)))
-        .cast("bigint").alias("repeated_rows"),
-    ).select(F.lit(name).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"), "*")
+        F.count_if(~F.col("_null") & (F.col("_rows") > 1)).alias("repeated_keys"))
+    shared = per_key.where("_rows > 1").select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same_key = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    per_row = df.join(shared, same_key, "left_semi").groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_more"))
+    more = per_row.agg(F.coalesce(F.sum("_more"), F.lit(0))).scalar()
+    return counts.select(F.lit(name).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"), "*", more.alias("repeated_rows"))
 
 
 def key_uniqueness(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:

@@ -89,17 +89,36 @@ def fit_risk_model(df: DataFrame, key: str, label: str, categorical: Sequence[st
     return out.drop(*drop), auc
 
 
+MONTH_SECONDS = 30 * 86_400
+
+
+def last_known(df: DataFrame, keys: Sequence[str], at: str, value: Column, output: str, span: int = MONTH_SECONDS) -> DataFrame:
+    """Adds ``output``: the last non-NULL ``value`` of earlier rows of the same ``keys``, by ``at``
+    (a whole number). Histories are cut into stretches of ``span``, so a long one is shared by many tasks."""
+    cut = df.withColumns({"_cut": F.floor(F.col(at) / span), "_value": value})
+    earlier = Window.partitionBy(*keys, "_cut").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    last = cut.groupBy(*keys, "_cut").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(at))).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_cut").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*keys, "_cut", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    within = cut.withColumn("_within", F.last("_value", ignorenulls=True).over(earlier))
+    return within.join(carried, [*keys, "_cut"], "left").withColumn(output, F.coalesce("_within", "_carried")).drop(
+        "_cut", "_value", "_within", "_carried")
+
+
 def backup_features(runs: DataFrame) -> DataFrame:
-    """Finished runs with a failure label: kind normalised, start hour, log size."""
+    """Finished runs with a failure label and what is known when they start: normalised kind, start
+    hour, and the size of the last successful run of the same database and kind."""
     status = F.upper(F.trim("status"))
-    finished = runs.filter(status.isin("SUCCESS", "FAILED", "CANCELLED"))
-    return finished.select(
-        "run_id", "database_name", F.upper(F.trim(F.coalesce("kind", F.lit("UNKNOWN")))).alias("kind"), "host",
-        F.hour(utc_wall_time("started_at")).alias("start_hour"),
-        F.log1p(F.coalesce(F.col("size_bytes"), F.lit(0)).cast("double")).alias("log_size"),
-        F.col("size_bytes").isNull().cast("double").alias("size_missing"),
-        (status == "FAILED").cast("int").alias("failed"),
-    )
+    known = runs.select(
+        "run_id", F.coalesce("database_name", F.lit("UNKNOWN")).alias("database_name"),
+        F.upper(F.trim(F.coalesce("kind", F.lit("UNKNOWN")))).alias("kind"), "host", status.alias("status"), "size_bytes",
+        F.hour(utc_wall_time("started_at")).alias("start_hour"), F.unix_seconds("started_at").alias("_at"))
+    sized = last_known(known, ["database_name", "kind"], "_at", F.when(F.col("status") == "SUCCESS", F.col("size_bytes")), "last_size")
+    return sized.where(F.col("status").isin("SUCCESS", "FAILED", "CANCELLED")).select(
+        "run_id", "database_name", "kind", "host", "start_hour",
+        F.log1p(F.coalesce("last_size", F.lit(0)).cast("double")).alias("log_last_size"),
+        F.col("last_size").isNull().cast("double").alias("no_last_size"),
+        (F.col("status") == "FAILED").cast("int").alias("failed"))
 
 
 def patron_features(patrons: DataFrame, rentals: DataFrame, payments: DataFrame) -> DataFrame:

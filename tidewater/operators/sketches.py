@@ -1,9 +1,7 @@
 """Approximate distinct counts, quantiles and heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ aggregate, which merges fixed-size register
-arrays map-side, so a group with a huge number of rows costs no more memory than a
-small one. Groups whose estimate is small are recounted exactly over just their rows,
-so small counts come out exact while the large ones keep the sketch's bounded error.
+Distinct counts use Spark's HyperLogLog sketches, which merge map-side, so a group with a
+huge number of rows costs no more memory than a small one.
 """
 
 from __future__ import annotations
@@ -13,20 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_RSD = 0.02  # 4096 registers: about 2 % standard error, a few kB per group
-EXACT_BELOW = 200
+SKETCH_BITS = 12  # 4096 registers: below 2 % standard error, a few kB per group
 
 
-def approx_distinct(df: DataFrame, group: Sequence[str | Column], value: str, output: str,
-                    rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group: an estimate of the distinct non-NULL ``value`` count, exact when small."""
-    keyed = df.select(*[F.col(g) if isinstance(g, str) else g for g in group], value)
-    keys = [c for c in keyed.columns if c != value]
-    est = keyed.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*keys)
-    exact = keyed.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(output))
+def approx_distinct(df: DataFrame, group: Sequence[str | Column], value: str, output: str, bits: int = SKETCH_BITS) -> DataFrame:
+    """Per group: an estimate of the distinct non-NULL ``value`` count, in one pass over ``df``.
+
+    The sketch keeps the hashes themselves until there are some hundreds, so small counts are exact."""
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, bits)).alias(output))
 
 
 def approx_quantiles(values: DataFrame, column: str, probabilities: Sequence[float], accuracy: int = 10000,

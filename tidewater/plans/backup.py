@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import backup as ops
 from tidewater.operators import ids, inventory
+from tidewater.operators.changes import insert_rows, reset_table
 from tidewater.operators.integrity import same_rows
 from tidewater.operators.reports import metric_report, metric_rows
 from tidewater.session import fresh_dir
 from tidewater.sources.store import data_files, materialize, run_folder, store_and_reload
 from tidewater.sources.tables import TABLES, read_table, table_path
+from tidewater.sources.versions import commit_version, latest_version, read_latest
 
 # Ends (exclusive, UTC) of the feed windows that make the two later patron states.
 CUTOFFS = ("2024-07-01 00:00:00", "2025-01-01 00:00:00")
@@ -34,6 +36,41 @@ FROM backup_runs
 """
 
 
+LOG_SCHEMA = ("id long, kind string, status string, size_mb decimal(18,2), started_at timestamp, finished_at timestamp, "
+              "description string")
+# Runs of unknown start are taken to have lasted so long.
+ASSUMED_MINUTES = 5
+
+
+def refill_backup_log(spark: SparkSession, runs: DataFrame, root: str, assumed_minutes: int = ASSUMED_MINUTES) -> DataFrame:
+    """Empty the backup log stored at ``root`` and fill it from runs that report only their end.
+
+    Rows are numbered from 1 in order of their end, running ones last. Whatever the log held,
+    the result is the same."""
+    last = latest_version(spark, root)
+    version = 0 if last is None else last + 1
+    empty = reset_table(spark, root, LOG_SCHEMA, version)
+    ends = runs.withColumns({"started_at": F.lit(None).cast("timestamp"), "_running": F.col("finished_at").isNull()})
+    numbered = ids.assign_ids(ends, ["_running", "finished_at", "run_id", "kind", "status", "size_bytes"])
+    rows = ops.backup_log(numbered.withColumn("run_id", F.col("id")), assumed_minutes)
+    commit_version(insert_rows(empty, rows), root, version + 1)
+    return read_latest(spark, root, LOG_SCHEMA)
+
+
+def rebuild_backup_log(spark: SparkSession, dataset: str) -> DataFrame:
+    """The backup log, reset and filled again from the ends of all runs."""
+    return refill_backup_log(spark, _t(spark, dataset, "backup_runs"), fresh_dir(spark, "backup_log"))
+
+
+REBUILD_BACKUP_LOG_SQL = """
+SELECT row_number() OVER (ORDER BY finished_at ASC NULLS LAST, run_id NULLS FIRST, kind NULLS FIRST, status NULLS FIRST,
+                                   size_bytes NULLS FIRST) AS id, kind, status,
+       CAST(ROUND(CAST(size_bytes AS DECIMAL(38,6)) / 1048576, 2) AS DECIMAL(18,2)) AS size_mb,
+       finished_at - INTERVAL 5 MINUTE AS started_at, finished_at, kind || ' backup ' || status AS description
+FROM backup_runs
+"""
+
+
 def backup_history(spark: SparkSession, dataset: str) -> DataFrame:
     """Backup log listing, newest first."""
     return ops.backup_history(ops.backup_log(_t(spark, dataset, "backup_runs")))
@@ -199,6 +236,10 @@ def restore(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 BACKUP_RESTORE_SQL = _merge_sql(CUTOFFS[1])
 
 
+def _storage(spark: SparkSession, dataset: str) -> DataFrame:
+    return inventory.storage_total(spark, [table_path(dataset, n) for n in TABLES])
+
+
 def _inventory(spark: SparkSession, dataset: str) -> DataFrame:
     return inventory.table_inventory(spark, {n: (_t(spark, dataset, n), table_path(dataset, n)) for n in TABLES})
 
@@ -216,7 +257,7 @@ def backup_report_of(runs: DataFrame, storage: DataFrame) -> DataFrame:
 
 def backup_report(spark: SparkSession, dataset: str) -> DataFrame:
     """Total, successful and failed runs and the stored size of the data set."""
-    return backup_report_of(_t(spark, dataset, "backup_runs"), inventory.storage_total(_inventory(spark, dataset)))
+    return backup_report_of(_t(spark, dataset, "backup_runs"), _storage(spark, dataset))
 
 
 def run_backup_job(spark: SparkSession, dataset: str, out: str, run_id: str | None = None) -> DataFrame:
@@ -228,8 +269,8 @@ def run_backup_job(spark: SparkSession, dataset: str, out: str, run_id: str | No
     and stores the run log, status per kind and failure alerts of ``backup_runs``.
     Each run writes to its own folder; a stopped run continues under its ``run_id``."""
     out = run_folder(out, run_id)
-    inv = store_and_reload(_inventory(spark, dataset), f"{out}/table_inventory")
-    storage = store_and_reload(inventory.storage_total(inv), f"{out}/storage_total")
+    store_and_reload(_inventory(spark, dataset), f"{out}/table_inventory")
+    storage = store_and_reload(_storage(spark, dataset), f"{out}/storage_total")
     patrons, feed = _t(spark, dataset, "patrons"), _t(spark, dataset, "patron_changes")
     paths = write_copies(spark, patrons, feed, f"{out}/copies")
     last_state = spark.read.parquet(f"{out}/copies/states/s2")

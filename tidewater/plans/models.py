@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.money import line_gross
 from tidewater.operators import models
+from tidewater.session import fresh_dir
+from tidewater.sources.store import store_and_reload
 from tidewater.sources.tables import read_table
 
 
@@ -14,6 +16,11 @@ def _t(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     return read_table(spark, dataset, name)
 
 
+def _stored(features: DataFrame) -> DataFrame:
+    """Features written once, as every fitting step reads them again."""
+    return store_and_reload(features, fresh_dir(features.sparkSession, "features"))
+
+
 def customer_spend(spark: SparkSession, dataset: str) -> DataFrame:
     """Per customer: company, orders and unrounded gross spend (NULL without lines)."""
     per_order = _t(spark, dataset, "order_details").groupBy("order_id").agg(F.sum(line_gross()).alias("gross"))
@@ -28,7 +35,7 @@ def customer_spend(spark: SparkSession, dataset: str) -> DataFrame:
 def customer_clusters(spark: SparkSession, dataset: str, k: int = 3) -> DataFrame:
     """Customers grouped into ``k`` spend clusters learned from order count and spend
     (cluster 0 spends least; -1 holds customers without orders)."""
-    spend = customer_spend(spark, dataset)
+    spend = _stored(customer_spend(spark, dataset))
     clusters = models.spend_clusters(spend, k)
     return spend.select("customer_id", "company_name").join(clusters, "customer_id", "inner").select(
         "customer_id", "company_name", F.col("order_count").cast("bigint").alias("order_count"),
@@ -37,10 +44,10 @@ def customer_clusters(spark: SparkSession, dataset: str, k: int = 3) -> DataFram
 
 def backup_failure_model(spark: SparkSession, dataset: str) -> DataFrame:
     """Chance of failure per finished backup run from database, kind, host, start hour and
-    size, learned on runs outside a hash hold-out (``holdout`` marks the others)."""
-    feats = models.backup_features(_t(spark, dataset, "backup_runs"))
+    the size of the last successful run, learned on runs outside a hash hold-out (``holdout`` marks the others)."""
+    feats = _stored(models.backup_features(_t(spark, dataset, "backup_runs")))
     scored, _ = models.fit_risk_model(feats, "run_id", "failed", ["database_name", "kind", "host"],
-                                      ["start_hour", "log_size", "size_missing"])
+                                      ["start_hour", "log_last_size", "no_last_size"])
     return scored.select("run_id", "database_name", "kind", "host", "start_hour", "failed",
                          F.round("probability", 6).alias("p_fail"), "holdout")
 
@@ -48,8 +55,8 @@ def backup_failure_model(spark: SparkSession, dataset: str) -> DataFrame:
 def patron_churn_model(spark: SparkSession, dataset: str) -> DataFrame:
     """Chance that each patron has stopped renting (active = 0) from rental and payment
     history, learned on patrons outside a hash hold-out."""
-    feats = models.patron_features(_t(spark, dataset, "patrons"), _t(spark, dataset, "rentals"),
-                                   _t(spark, dataset, "payments"))
+    feats = _stored(models.patron_features(
+        _t(spark, dataset, "patrons"), _t(spark, dataset, "rentals"), _t(spark, dataset, "payments")))
     scored, _ = models.fit_risk_model(
         feats, "customer_id", "churned", ["store"],
         ["rentals", "payments", "paid", "unreturned", "zero_or_refund", "days_since_rental", "tenure_days"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +12,8 @@ from tidewater.operators import analytics as ops
 from tidewater.operators import hierarchy, inventory, layout
 from tidewater.operators.integrity import same_rows
 from tidewater.operators.reports import constant_rows, metric_report, metric_rows
-from tidewater.session import fresh_dir
-from tidewater.sources.store import run_folder, store_and_reload
+from tidewater.session import checkpoint_root, fresh_dir
+from tidewater.sources.store import append_once, read_log, run_folder, store_and_reload
 from tidewater.sources.tables import TABLES, read_table, table_path
 
 LOOKUP_CUSTOMER = 1
@@ -176,6 +179,35 @@ SELECT n.staff_id, t.cur AS top_id, t.depth FROM nodes n LEFT JOIN tops t ON t.s
 """
 
 
+def staff_workload(spark: SparkSession, dataset: str) -> DataFrame:
+    """Rentals handled and payments taken per staff member and month."""
+    staff = _t(spark, dataset, "staff")
+    return ops.staff_workload(staff, hierarchy.reporting_chain(staff), _t(spark, dataset, "rentals"), _t(spark, dataset, "payments"))
+
+
+STAFF_WORKLOAD_SQL = f"""
+WITH chain AS (SELECT DISTINCT * FROM ({REPORTING_CHAIN_SQL}) c),
+r AS (SELECT staff_id, CAST(date_trunc('month', rental_date) AS DATE) AS month, COUNT(*) AS rentals
+      FROM rentals WHERE rental_date IS NOT NULL GROUP BY ALL),
+p AS (SELECT staff_id, CAST(date_trunc('month', payment_date) AS DATE) AS month, COUNT(*) AS payments, SUM(amount) AS total
+      FROM payments WHERE payment_date IS NOT NULL GROUP BY ALL),
+m AS (SELECT staff_id, month, COALESCE(rentals, 0) AS rentals, COALESCE(payments, 0) AS payments, COALESCE(total, 0) AS total
+      FROM r FULL JOIN p USING (staff_id, month))
+SELECT s.staff_id, m.month, s.first_name, s.last_name, s.reports_to, c.top_id, c.depth, m.rentals, m.payments, m.total
+FROM staff s LEFT JOIN chain c ON c.staff_id = s.staff_id JOIN m ON m.staff_id = s.staff_id
+"""
+
+TURNOVER_MONTHS = ("2024-01-01", "2025-12-01")
+
+
+def inventory_turnover(spark: SparkSession, dataset: str, first_month: str = TURNOVER_MONTHS[0],
+                       last_month: str = TURNOVER_MONTHS[1]) -> DataFrame:
+    """Rentals and days out on rent per inventory item and month, idle months included."""
+    inventory_schema = "inventory_id long, film_id long, store_id int, last_update timestamp_ntz"
+    items = spark.read.schema(inventory_schema).parquet(table_path(dataset, "inventory"))
+    return ops.inventory_turnover(items, _t(spark, dataset, "rentals"), first_month, last_month)
+
+
 # --- inventory and hotspots ---------------------------------------------------------
 
 def _inventory(spark: SparkSession, dataset: str) -> DataFrame:
@@ -190,7 +222,7 @@ def table_inventory(spark: SparkSession, dataset: str) -> DataFrame:
 
 def storage_total(spark: SparkSession, dataset: str) -> DataFrame:
     """Total stored bytes of the data set and the size text."""
-    return inventory.storage_total(_inventory(spark, dataset))
+    return inventory.storage_total(spark, [table_path(dataset, n) for n in TABLES])
 
 
 def scan_hotspots(spark: SparkSession, dataset: str) -> DataFrame:
@@ -321,17 +353,14 @@ FROM s GROUP BY username, sid
 def record_inventory(spark: SparkSession, dataset: str, log_root: str, day) -> DataFrame:
     """Append the data set's table inventory for ``day`` to the log at ``log_root``, once
     per day, and return the whole log."""
-    from tidewater.sources.store import append_once, read_log
-
     stamp = F.lit(day).cast("date")
     append_once(_inventory(spark, dataset).withColumn("day", stamp), log_root, str(day))
     return read_log(spark, log_root)
 
 
-def table_growth_trend(spark: SparkSession, dataset: str) -> DataFrame:
+def table_growth_trend(spark: SparkSession, dataset: str, log_root: str | None = None) -> DataFrame:
     """Rows and stored bytes per table per recorded day, with growth since the previous
-    recorded day, from an inventory log (here a new log holding today's inventory)."""
-    import datetime as dt
-
-    log = record_inventory(spark, dataset, fresh_dir(spark, "inventory_log"), dt.date.today())
-    return inventory.table_growth(log)
+    recorded day. Each day's first call adds that day to the data set's inventory log, which
+    stays in the session's shared folder unless ``log_root`` names another place."""
+    kept = log_root or f"{checkpoint_root(spark).rstrip('/')}/inventory-log-{crc32(dataset.rstrip('/').encode()):08x}"
+    return inventory.table_growth(record_inventory(spark, dataset, kept, dt.date.today()))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import second_field
 from tidewater.operators import catalog, ids
+from tidewater.operators.changes import upgrade_columns
 from tidewater.operators.reports import metric_report, metric_rows
 from tidewater.session import fresh_dir
 from tidewater.sources.inline import inline_frame
 from tidewater.sources.store import append_once, data_files, materialize, path_exists, read_log
 from tidewater.sources.tables import TABLES, read_table, table_path
+from tidewater.sources.versions import commit_version, latest_version, read_latest
 
 RUN_CLOCK = dt.datetime(2026, 1, 1, 0, 0, 0)
 RUN_ACTOR = "tidewater"
@@ -162,9 +164,10 @@ def run_schema_job(spark: SparkSession, dataset: str, out: str, run_id: str, at:
     current = catalog.column_catalog(spark, _paths(dataset))
     catalogs = f"{out}/catalogs"
     previous = read_log(spark, catalogs) if path_exists(spark, catalogs) else None
+    number = 0
     if previous is not None:
-        latest = previous.agg(F.max("run")).collect()[0][0]
-        previous = previous.filter(F.col("run") == latest).drop("run")
+        number = previous.agg(F.max("run")).first()[0]
+        previous = previous.filter(F.col("run") == number).drop("run")
     else:
         previous = current
     census = catalog.object_census(stored_objects(spark, dataset))
@@ -175,7 +178,7 @@ def run_schema_job(spark: SparkSession, dataset: str, out: str, run_id: str, at:
     append_once(changes, log_root, run_id)
     snap_start = ids.max_id(read_log(spark, snap_root)) if path_exists(spark, snap_root) else 0
     append_once(snapshot_rows(current, at, snap_start), snap_root, run_id)
-    append_once(current.withColumn("run", F.lit(at.isoformat())), catalogs, run_id)
+    append_once(current.withColumn("run", F.lit(number + 1)), catalogs, run_id)
     this_run = spark.read.parquet(f"{log_root}/batch={run_id}")
     this_snap = spark.read.parquet(f"{snap_root}/batch={run_id}")
     return schema_report_of(spark, this_run, this_snap, version or engine_version(spark))
@@ -192,3 +195,43 @@ UNION ALL SELECT 'Snapshot rows', CAST(COUNT(DISTINCT table_name) AS VARCHAR) FR
 WHERE table_name IN ({TWELVE})
 UNION ALL SELECT 'Engine version', '4.1.2'
 """
+
+
+# The upgrade of patrons: a note column, an e-mail column started afresh, and a flag that goes.
+PATRON_UPGRADE = (("add", "test_note", "string"), ("add", "test_note", "string"), ("drop", "email"), ("add", "email", "string"),
+                  ("drop", "activebool"), ("drop", "activebool"))
+
+
+def run_schema_upgrade(spark: SparkSession, table: DataFrame, name: str, out: str, commands=PATRON_UPGRADE,
+                       actor: str = RUN_ACTOR, at: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Add and drop columns of the table stored under ``out``; returns the upgraded table.
+
+    ``table`` is stored there first if nothing is. Each upgrade records the column count before
+    it, logs every command that changed the table and commits a new version; one that changes
+    nothing leaves no trace. ``versions.restore_version`` on ``out``/versions goes back."""
+    root, log_root = f"{out.rstrip('/')}/versions", f"{out.rstrip('/')}/schema_log"
+    if latest_version(spark, root) is None:
+        commit_version(table, root, 0)
+    stored, version = read_latest(spark, root), latest_version(spark, root) + 1
+    upgraded, changed = upgrade_columns(stored, commands)
+    if not changed:
+        return stored
+    columns = inline_frame(spark, [(name, len(stored.columns))], "table_name string, column_count int")
+    append_once(columns.withColumn("recorded_at", F.lit(at).cast("timestamp")), f"{out.rstrip('/')}/column_counts", str(version))
+    start = ids.max_id(read_log(spark, log_root)) if path_exists(spark, log_root) else 0
+    rows = [(start + i, "ALTER TABLE", "table", name, actor) for i in range(1, len(changed) + 1)]
+    log = inline_frame(spark, rows, "id long, command string, object_type string, object_name string, actor string")
+    append_once(log.withColumn("changed_at", F.lit(at).cast("timestamp")), log_root, str(version))
+    commit_version(upgraded, root, version)
+    return read_latest(spark, root)
+
+
+def schema_upgrade_job(spark: SparkSession, dataset: str) -> DataFrame:
+    """A new stored copy of patrons after its columns were upgraded."""
+    return run_schema_upgrade(spark, read_table(spark, dataset, "patrons"), "patrons", fresh_dir(spark, "patrons_upgrade"))
+
+
+SCHEMA_UPGRADE_JOB_SQL = """
+SELECT customer_id, store_id, first_name, last_name, address_id, create_date, active, last_update,
+       CAST(NULL AS VARCHAR) AS test_note, CAST(NULL AS VARCHAR) AS email FROM patrons
+"""

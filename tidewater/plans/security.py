@@ -378,3 +378,28 @@ SELECT CASE WHEN r.username IS NULL THEN 'unknown user' ELSE r.db_role END AS db
        COUNT(*) AS denied_events, COUNT(DISTINCT d.username) AS users
 FROM d LEFT JOIN r ON r.username = d.username WHERE NOT d.allowed GROUP BY 1, 2, 3
 """
+
+
+def run_erasure_job(spark: SparkSession, dataset: str, out: str, run_id: str | None = None) -> tuple[DataFrame, str]:
+    """Erase names and e-mails of deleted patrons; returns the audit log and the run's folder.
+
+    That folder is a data set of its own with the erased patrons and patron_changes tables; every
+    row stays, so counts and history do too. The run fails if a written row of an erased patron
+    still holds a name or an e-mail."""
+    folder = run_folder(out, run_id)
+    erased = store_and_reload(audit.deleted_keys(_t(spark, dataset, "patron_changes")), f"{folder}/erased_patrons")
+    for name in ("patrons", "patron_changes"):
+        written = store_and_reload(audit.erase_values(_t(spark, dataset, name), erased), table_path(folder, name))
+        left = written.where(F.coalesce(*audit.PERSONAL).isNotNull()).join(erased, "customer_id", "left_semi")
+        if not left.isEmpty():
+            raise AssertionError(f"{name} still holds values of erased patrons")
+    log = store_and_reload(audit.erase_images(_feed_log(spark, dataset), erased), f"{folder}/audit_log")
+    values = [F.get_json_object(image, f"$.{c}") for image in ("old_value", "new_value") for c in audit.PERSONAL]
+    if not log.where(F.coalesce(*values).isNotNull()).join(erased, "customer_id", "left_semi").isEmpty():
+        raise AssertionError("the audit log still holds values of erased patrons")
+    return log.select(*audit.LOG_COLUMNS), folder
+
+
+def patron_erasure_job(spark: SparkSession, dataset: str) -> DataFrame:
+    """The audit log without names and e-mails of deleted patrons, erased in a new folder."""
+    return run_erasure_job(spark, dataset, fresh_dir(spark, "erasure"))[0]

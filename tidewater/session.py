@@ -38,7 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting points at shared storage and is used as is. Only when it
     is unset (a local run or a test) a fresh private folder is made and registered, so
-    ``DataFrame.checkpoint`` and job outputs have somewhere to go.
+    ``DataFrame.checkpoint`` and job outputs have somewhere to go; a cluster can't do without.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(local)
     return local

@@ -110,8 +110,8 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise IOError(f"could not commit {src} as {dst}")
 
 
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file under ``path``: (path, length).
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row per data file under ``paths``: (path, length).
 
     The listing runs through Spark's file index and the content column is pruned away, so
     no file is read; on a large folder the listing itself is spread over the executors.
@@ -120,6 +120,6 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .load(path)
+        .load(list(paths))
         .select("path", F.col("length").cast("long").alias("length"))
     )

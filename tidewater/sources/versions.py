@@ -42,3 +42,15 @@ def read_latest(spark: SparkSession, root: str, schema=None, before: int | None
 def commit_version(df: DataFrame, root: str, version: int) -> bool:
     """Write ``df`` as version ``version`` unless it is already committed."""
     return materialize(df, f"{root.rstrip('/')}/v={version}", "ignore")
+
+
+def read_versions(spark: SparkSession, root: str) -> DataFrame:
+    """All committed versions together, each row with its version in ``v``."""
+    return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/v=*")
+
+
+def restore_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """Go back to an earlier version: commit its rows and columns as the newest one."""
+    earlier = spark.read.parquet(f"{root.rstrip('/')}/v={version}")
+    commit_version(earlier, root, latest_version(spark, root) + 1)
+    return read_latest(spark, root)
