@@ -31,14 +31,21 @@ thead tr ul
 """.split())
 #: Elements without readable text.
 UNREAD = frozenset("button canvas datalist head iframe noscript object script select style svg template textarea title".split())
-#: Elements, and words in a class, id or role, that mark what surrounds an article.
+#: Elements, and whole names in a class, id or role, that mark what surrounds an article.
 FRAME_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
-FRAME_WORDS = frozenset("""
-ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies copyright disqus footer menu
-modal nav navbar navigation newsletter notice pagination popup promo related reply share sidebar social sponsor
-sponsored subscribe widget
+FRAME_NAMES = frozenset("""
+ad ads advert advertisement banner breadcrumb breadcrumbs contentinfo cookie cookie-banner cookie-consent cookie-notice
+cookies copyright footer main-menu main-nav menu modal nav navbar navigation newsletter notice page-footer pagination
+popup promo share share-buttons sidebar site-footer site-header site-nav social social-share sponsor sponsored subscribe
+widget
+""".split())
+#: Names of blocks whose own <article> elements are readers' comments or other articles' teasers.
+REPLY_NAMES = frozenset("""
+comment comment-list comments comments-area disqus disqus_thread related related-articles related-posts reply
 """.split())
 MAIN_ELEMENTS = frozenset(("article", "main"))
+#: Their ids are targets of links and say what the text is about.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 LONG_WORDS = 12
@@ -47,7 +54,11 @@ LINK_SHARE = 0.5
 
 
 class _Blocks(HTMLParser):
-    """Collects [text, characters in links, container] for each block; container: (number, kind)."""
+    """Collects [text, characters in links, container] for each block; container: (number, kind).
+
+    Kinds are "page", "main", "frame", and "marked" for a frame by its name alone: layouts name the
+    blocks around an article too, so an article or main element in there is main all the same.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -84,12 +95,18 @@ class _Blocks(HTMLParser):
             return
         self.open.append((tag, self.inside))
         kind = self.inside[1]
-        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z0-9]+", v.lower())}
-        if kind != "frame":
-            if tag in FRAME_ELEMENTS or tag == "header" and kind != "main" or tag not in ("html", "body", *MAIN_ELEMENTS) and marks & FRAME_WORDS:
-                self.count, self.inside = self.count + 1, (self.count + 1, "frame")
-            elif tag in MAIN_ELEMENTS and kind != "main":
-                self.count, self.inside = self.count + 1, (self.count + 1, "main")
+        if kind == "frame":
+            return
+        if tag in MAIN_ELEMENTS:
+            inner = "main"
+        elif tag in FRAME_ELEMENTS or tag == "header" and kind != "main":
+            inner = "frame"
+        else:
+            judged = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            names = {n for k, v in attrs if k in judged and v for n in v.lower().split()} if tag not in ("html", "body") else set()
+            inner = "frame" if names & REPLY_NAMES else "marked" if names & FRAME_NAMES else kind
+        if inner != kind:
+            self.count, self.inside = self.count + 1, (self.count + 1, inner)
 
     def handle_endtag(self, tag: str) -> None:
         if self.unread:
@@ -115,7 +132,7 @@ class _Blocks(HTMLParser):
 
 def first_pass(text: str, linked: int, kind: str) -> bool | None:
     """True for text, False for what surrounds it, None where the block alone can't tell."""
-    if kind == "frame" or linked > LINK_SHARE * len(text):
+    if kind in ("frame", "marked") or linked > LINK_SHARE * len(text):
         return False
     words = re.findall(r"[^\W\d_]+", text.lower())
     if len(words) < LONG_WORDS:
