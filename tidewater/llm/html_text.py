@@ -1,7 +1,7 @@
 """The main text of web pages by two passes over their blocks.
 
 The first pass decides the blocks that stop words, length, links and the page's own marks make
-plain. Short blocks between them, such as headings and one-line paragraphs, say little by
+plain. Stop words only count where the language is one of those they are known for. Short blocks between them, such as headings and one-line paragraphs, say little by
 themselves; the second pass gives them the label of the nearest decided neighbours.
 """
 
@@ -48,6 +48,10 @@ MAIN_ELEMENTS = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+#: Words; in scripts without spaces between words, runs of about a word's length.
+WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{1,2}|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{1,5}|[^\W\d_]+")
+LATIN = re.compile(r"[a-z\u00aa-\u024f\u1e00-\u1eff]")
+
 LONG_WORDS = 12
 STOP_SHARE = 0.2
 LINK_SHARE = 0.5
@@ -130,16 +134,33 @@ class _Blocks(HTMLParser):
             self.linked += self.links and len(data)
 
 
-def first_pass(text: str, linked: int, kind: str) -> bool | None:
-    """True for text, False for what surrounds it, None where the block alone can't tell."""
-    if kind in ("frame", "marked") or linked > LINK_SHARE * len(text):
-        return False
-    words = re.findall(r"[^\W\d_]+", text.lower())
-    if len(words) < LONG_WORDS:
-        return None
-    if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
-        return True
-    return None if kind == "main" else False
+def first_pass(blocks: list[tuple[str, int, tuple[int, str]]]) -> list[bool | None]:
+    """For each block True for text, False for what surrounds it, None where the block alone can't tell.
+
+    Long blocks are always decided. Outside a marked article they need stop words, unless these say
+    nothing: in another script, or on a page whose long blocks together have too few of them.
+    """
+    labels: list[bool | None] = []
+    unsure, stops, total = [], 0, 0
+    for i, (text, linked, (_, kind)) in enumerate(blocks):
+        if kind in ("frame", "marked") or linked > LINK_SHARE * len(text):
+            labels.append(False)
+            continue
+        words = WORD.findall(text.lower())
+        if len(words) < LONG_WORDS:
+            labels.append(None)
+            continue
+        known = sum(w in STOP_WORDS for w in words)
+        labels.append(True)
+        if known < STOP_SHARE * len(words) and 2 * sum(LATIN.match(w) is not None for w in words) < len(words):
+            continue
+        stops, total = stops + known, total + len(words)
+        if kind != "main" and known < STOP_SHARE * len(words):
+            unsure.append(i)
+    if stops >= STOP_SHARE * total:
+        for i in unsure:
+            labels[i] = False
+    return labels
 
 
 def second_pass(labels: list[bool | None], containers: list[tuple[int, str]]) -> list[bool]:
@@ -178,8 +199,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    labels = [first_pass(text, linked, inside[1]) for text, linked, inside in page.blocks]
-    chosen = second_pass(labels, [b[2] for b in page.blocks])
+    chosen = second_pass(first_pass(page.blocks), [b[2] for b in page.blocks])
     return "\n".join(b[0] for b, keep in zip(page.blocks, chosen) if keep)
 
 
