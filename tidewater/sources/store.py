@@ -93,6 +93,24 @@ def append_once(df: DataFrame, log_root: str, batch_id: str) -> bool:
     return materialize(df, f"{log_root.rstrip('/')}/batch={batch_id}", "ignore")
 
 
+def append_files_once(df: DataFrame, target: str, kept: str, batch_id: str) -> None:
+    """Append ``df`` to the plain Parquet folder ``target``, once for each ``batch_id``.
+
+    The batch is first stored whole under ``kept``, then its files move to ``target``. A
+    repeated run finds it stored and moves only the files that a stopped run left there.
+    """
+    append_once(df, kept, batch_id)
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    folder, to = jvm.org.apache.hadoop.fs.Path(f"{kept.rstrip('/')}/batch={batch_id}"), jvm.org.apache.hadoop.fs.Path(target)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(to)
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("part-"):
+            _rename(spark, status.getPath().toString(), f"{target.rstrip('/')}/{name}")
+
+
 def read_log(spark: SparkSession, log_root: str, schema=None) -> DataFrame:
     """Read every committed batch of a log written by :func:`append_once`."""
     reader = spark.read.option("basePath", log_root)

@@ -10,20 +10,15 @@ hold, and per-batch result versions are skipped when already committed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.text import row_image
 from tidewater.functions.times import utc_wall_time
 from tidewater.operators import backup as backup_ops
 from tidewater.operators.audit import PATRON_IMAGE
-from tidewater.sources.store import append_once
+from tidewater.sources.store import append_files_once, append_once
 from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming.source import run_available, stream_table
 from tidewater.sources.versions import commit_version, read_latest
@@ -184,70 +179,61 @@ def current_patrons(spark: SparkSession, result: str) -> DataFrame:
 
 # --- stateful audit log ---------------------------------------------------------------------
 
-AUDIT_OUTPUT = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("table_name", T.StringType()),
-    T.StructField("operation", T.StringType()), T.StructField("actor", T.StringType()),
-    T.StructField("old_value", T.StringType()), T.StructField("new_value", T.StringType()),
-    T.StructField("changed_at", T.TimestampType()),
-])
-AUDIT_STATE = T.StructType([
-    T.StructField("live", T.BooleanType()), T.StructField("max_seq", T.LongType()),
-    T.StructField("image", T.StringType()),
-])
-
-
-def audit_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Audit rows for one patron's versions in a batch, given its state so far.
+def audit_versions(versions: DataFrame, snapshot: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(log, state): the audit rows of a batch of patron versions, and the patrons' state after it.
 
     Versions are taken in arrival order. A version whose seq is below the highest seq
     already seen is STALE: logged with its image, not applied. The others are applied in
     turn: a tombstone on a live state is a DELETE, a tombstone on no live state logs
-    nothing, and a version on a live state is an UPDATE, otherwise an INSERT. The step
-    is vectorised over the key's rows with numpy: a running maximum finds the stale
-    rows, and a shift over the applied rows gives each one its predecessor."""
-    chunks = list(batches)
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    order = np.lexsort((rows["change_id"].to_numpy(), rows["ingested_at"].to_numpy()))
-    seq = rows["seq"].to_numpy(dtype=np.int64)[order]
-    deleted = rows["deleted"].to_numpy(dtype=bool)[order]
-    img = rows["img"].to_numpy(dtype=object)[order]
-    change_id = rows["change_id"].to_numpy(dtype=np.int64)[order]
-    actor = rows["actor"].to_numpy(dtype=object)[order]
-    changed_at = rows["changed_at"].to_numpy()[order]
-    if state.exists:
-        live0, max0, image0 = state.get
-        live0 = bool(live0)
-    else:
-        image0 = rows["snap_img"].iloc[0]
-        image0 = None if image0 is None or (isinstance(image0, float) and np.isnan(image0)) else image0
-        live0, max0 = image0 is not None, None
-    floor = np.iinfo(np.int64).min if max0 is None else int(max0)
-    running = np.maximum.accumulate(np.maximum(seq, floor))
-    prior = np.concatenate(([floor], running[:-1]))
-    stale = (seq < prior) if max0 is not None else np.concatenate(([False], seq[1:] < prior[1:]))
-    keep = ~stale
-    a_del, a_img = deleted[keep], img[keep]
-    prev_live = np.concatenate(([live0], ~a_del[:-1])) if len(a_del) else np.zeros(0, dtype=bool)
-    prev_img = np.concatenate((np.array([image0], dtype=object), a_img[:-1])) if len(a_img) else a_img
-    op = np.where(a_del, np.where(prev_live, "DELETE", ""), np.where(prev_live, "UPDATE", "INSERT"))
-    logged = op != ""
-    old = np.where(prev_live & logged, prev_img, None)
-    new = np.where(a_del, None, a_img)
-    out = pd.DataFrame({
-        "id": np.concatenate((change_id[keep][logged], change_id[stale])),
-        "table_name": "patrons",
-        "operation": np.concatenate((op[logged], np.full(int(stale.sum()), "STALE", dtype=object))),
-        "actor": np.concatenate((actor[keep][logged], actor[stale])),
-        "old_value": np.concatenate((old[logged], np.full(int(stale.sum()), None, dtype=object))),
-        "new_value": np.concatenate((new[logged], img[stale])),
-        "changed_at": np.concatenate((changed_at[keep][logged], changed_at[stale])),
-    })
-    if len(a_del):
-        live, image = (not bool(a_del[-1])), (None if a_del[-1] else a_img[-1])
-    else:
-        live, image = live0, image0
-    state.update((live, int(running[-1]), image))
-    yield out
+    nothing, and a version on a live state is an UPDATE, otherwise an INSERT. ``state`` has
+    the highest seq and the live image of each patron seen before; others start from
+    their ``snapshot`` row.
+
+    The version applied last is the one with the highest seq so far, the latest to arrive if
+    several have it, so a running maximum finds it. A patron's versions are cut by the hour
+    of arrival, so that many of them are spread over many tasks; each hour starts from the
+    maximum of the hours before."""
+    # Keys are structs, in which nulls are equal: versions without a patron or an arrival time join too.
+    rows = versions.select(
+        F.struct("customer_id", F.expr("unix_seconds(ingested_at) div 3600").alias("hour")).alias("part"), "actor", "changed_at",
+        F.struct("seq", "ingested_at", "change_id", F.coalesce("deleted", F.lit(False)).alias("deleted"),
+                 row_image(PATRON_IMAGE).alias("image")).alias("version"))
+    start = snapshot.select(F.struct("customer_id").alias("patron"), F.struct(
+        F.lit(None).cast("long").alias("max_seq"), row_image(PATRON_IMAGE).alias("image")).alias("start"))
+    if state is not None:
+        seen = state.select(F.struct("customer_id").alias("patron"), F.struct("max_seq", "image").alias("start"))
+        start = start.join(seen, "patron", "left_anti").unionByName(seen)
+
+    def applied(last: str) -> tuple[Column, Column]:
+        """Highest seq and live image (null if there is none) after the batch's version ``last``."""
+        newer = F.col(last).isNotNull() & (F.col("start.max_seq").isNull() | (F.col(f"{last}.seq") >= F.col("start.max_seq")))
+        return (F.when(newer, F.col(f"{last}.seq")).otherwise(F.col("start.max_seq")),
+                F.when(newer, F.when(~F.col(f"{last}.deleted"), F.col(f"{last}.image"))).otherwise(F.col("start.image")))
+
+    earlier = (Window.unboundedPreceding, -1)
+    parts = rows.groupBy("part").agg(F.max("version").alias("top"))
+    by_hour = Window.partitionBy("part.customer_id").orderBy("part.hour").rowsBetween(*earlier)
+    carried = parts.select("part", F.struct("part.customer_id").alias("patron"), F.max("top").over(by_hour).alias("carried")).join(
+        start, "patron", "left").drop("patron")
+    arrival = Window.partitionBy("part").orderBy("version.ingested_at", "version.change_id").rowsBetween(*earlier)
+    history = rows.withColumn("before", F.max("version").over(arrival)).join(carried, "part").withColumn(
+        "last", F.greatest("before", "carried"))
+    max_seq, image = applied("last")
+    history = history.select("version.*", "actor", "changed_at", max_seq.alias("max_seq"), image.alias("old"))
+    stale, live = F.coalesce(F.col("seq") < F.col("max_seq"), F.lit(False)), F.col("old").isNotNull()
+    operation = (F.when(stale, "STALE").when(~F.col("deleted") & live, "UPDATE").when(~F.col("deleted"), "INSERT")
+                 .when(live, "DELETE"))
+    log = history.select(
+        F.col("change_id").alias("id"), F.lit("patrons").alias("table_name"), operation.alias("operation"), "actor",
+        F.when(~stale, F.col("old")).alias("old_value"), F.when(stale | ~F.col("deleted"), F.col("image")).alias("new_value"),
+        "changed_at").where("operation is not null")
+
+    tops = parts.groupBy(F.struct("part.customer_id").alias("patron")).agg(F.max("top").alias("top"))
+    max_seq, image = applied("top")
+    after = tops.join(start, "patron", "left").select("patron.customer_id", max_seq.alias("max_seq"), image.alias("image"))
+    if state is not None:
+        after = after.unionByName(seen.join(tops, "patron", "left_anti").select("patron.customer_id", "start.*"))
+    return log, after
 
 
 def audit_stream(spark: SparkSession, changes_path: str, snapshot: DataFrame, sink: str, checkpoint: str,
@@ -256,20 +242,19 @@ def audit_stream(spark: SparkSession, changes_path: str, snapshot: DataFrame, si
 
     Copies are dropped by change_id, however late they come, and nothing else is. By default a
     run takes all waiting files together, so that their order doesn't matter; a limit on files
-    is for feeds whose files are in arrival order. Each version
-    carries its patron's snapshot image (a stream-static join) so a key's state can
-    start from the snapshot; per-key state is the live flag, the highest seq seen and
-    the live image, kept in the checkpoint."""
+    is for feeds whose files are in arrival order. The patrons' state after each batch is a
+    version of a table kept in the checkpoint folder, with one row for each patron seen."""
     feed = stream_table(spark, changes_path, SCHEMAS["patron_changes"], max_files_per_trigger)
-    feed = feed.dropDuplicates(["change_id"])
-    versions = feed.select("change_id", "customer_id", "seq", "deleted", "actor", "changed_at", "ingested_at",
-                           row_image(PATRON_IMAGE).alias("img"))
-    snap = snapshot.select("customer_id", row_image(PATRON_IMAGE).alias("snap_img"))
-    joined = versions.join(snap, "customer_id", "left")
-    log = joined.groupBy("customer_id").applyInPandasWithState(
-        audit_versions, AUDIT_OUTPUT, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (log.writeStream.format("parquet").option("path", sink)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    kept = f"{checkpoint.rstrip('/')}/audit"
+
+    def audit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read for the log and for the state, but copies are looked up once
+        log, state = audit_versions(batch, snapshot, read_latest(spark, f"{kept}/state", before=batch_id))
+        append_files_once(log, sink, f"{kept}/log", str(batch_id))
+        commit_version(state, f"{kept}/state", batch_id)
+        batch.unpersist()
+
+    writer = feed.dropDuplicates(["change_id"]).writeStream.option("checkpointLocation", checkpoint).foreachBatch(audit)
     return _start(writer, trigger)
 
 
