@@ -71,6 +71,14 @@ def test_one_of_each_group_stays(spark, rows):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_unlike_texts_with_the_same_id_stay(spark):
+    rng = random.Random(8)
+    first, second, third = (words(rng, 60) for _ in range(3))
+    rows = [(5, first, "a"), (5, second, "a"), (5, second, "b"), (4, second, "a"), (5, third, "a"), (5, third, "a"), (None, third, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(tuple, simhash.keep_one(docs).collect())) == sorted([(5, first, "a"), (4, second, "a"), (5, third, "a")])
+
+
 def test_shards_are_equal_and_gapless(spark):
     rng = random.Random(3)
     texts = ["hot text " * 20] * 700 + [words(rng, rng.randint(0, 60)) for _ in range(1300)] + [None, ""]

@@ -197,10 +197,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that of the smallest id.
 
-    Rows without an id are told apart by their text. Repeated rows leave one.
+    Rows with the same id, and rows without one, are told apart by a hash of their columns, so unlike
+    texts all stay and the choice is the same in each run. Repeated rows leave one.
     """
-    named = docs.withColumn("__id", F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("text "), F.xxhash64(text_col))))
-    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("__id").alias("name"))
-    groups = near_duplicates(named.select(order.alias("id"), F.col(text_col).alias("text")), "id", "text", shingle_words, max_bits)
-    chosen = groups.where("id = component_id").select(F.col("id.name").alias("__id")).distinct()
-    return named.join(chosen, "__id", "left_semi").dropDuplicates(["__id"]).select(*docs.columns)
+    hashed = [f.name for f in docs.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(*hashed).alias("hash"))
+    named = docs.withColumn("__row", row)
+    groups = near_duplicates(named, "__row", text_col, shingle_words, max_bits)
+    chosen = groups.where("__row = component_id").select("__row").distinct()
+    return named.join(chosen, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
