@@ -167,9 +167,8 @@ def test_audit_stream_keeps_every_row_of_many_files(spark, ds, scratch):
     assert logs[0] == logs[1]
 
 
-def test_one_busy_patron_is_audited_without_gathering_its_versions(spark):
-    """Batches of made-up versions, most of them of one patron, against a plain loop; no step takes a patron's
-    versions into Python, and they are spread by hour of arrival."""
+def test_batches_of_one_busy_patron_match_a_plain_loop(spark, scratch):
+    """Made-up versions in three batches, most of them of one patron, with a restart after each batch."""
     import random
 
     from tidewater.sources.tables import SCHEMAS
@@ -178,27 +177,41 @@ def test_one_busy_patron_is_audited_without_gathering_its_versions(spark):
     start = dt.datetime(2024, 3, 1)
     snapshot = spark.createDataFrame([(1, "old"), (2, "old")], "customer_id long, first_name string").selectExpr(
         "customer_id", "1 AS store_id", "first_name", "'x' AS last_name", "'e' AS email", "1 AS active")
-    known, top, state = {1: "old", 2: "old"}, {}, None
+    known, top, want = {1: "old", 2: "old"}, {}, set()
     for batch in range(3):
         rows = []
         for i in range(300):
             patron = rng.choice([1] * 8 + [2, 3, None])
             arrived = start + dt.timedelta(minutes=rng.randrange(600))
             rows.append((1000 * batch + i, patron, 250 * batch + rng.randrange(300), rng.random() < 0.3, 1, f"n{batch}-{i}", "x", "e", 1,
-                         start, arrived, "a"))
-        want = set()
+                         start if i % 7 else None, arrived, "a"))
         for r in sorted(rows, key=lambda r: (r[10], r[0])):
             name, old = r[5], known.get(r[1])
             if r[2] < top.get(r[1], -1):
-                want.add((r[0], "STALE", None, name))
+                want.add((r[0], "STALE", None, name, r[9]))
                 continue
             top[r[1]], known[r[1]] = r[2], None if r[3] else name
             if old or not r[3]:
-                want.add((r[0], "DELETE" if r[3] else "UPDATE" if old else "INSERT", old, known[r[1]]))
-        log, after = jobs.audit_versions(spark.createDataFrame(rows, SCHEMAS["patron_changes"]), snapshot, state)
-        assert "Pandas" not in log._jdf.queryExecution().toString()
-        got = log.selectExpr("id", "operation", "get_json_object(old_value, '$.first_name')",
-                             "get_json_object(new_value, '$.first_name')").collect()
+                want.add((r[0], "DELETE" if r[3] else "UPDATE" if old else "INSERT", old, known[r[1]], r[9]))
+        again = rows[:5]  # delivered twice
+        spark.createDataFrame(rows + again, SCHEMAS["patron_changes"]).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        jobs.audit_stream(spark, f"{scratch}/feed", snapshot, f"{scratch}/log", f"{scratch}/checkpoint")
+        got = spark.read.parquet(f"{scratch}/log").selectExpr(
+            "id", "operation", "get_json_object(old_value, '$.first_name')", "get_json_object(new_value, '$.first_name')",
+            "changed_at").collect()
         assert len(got) == len(want) and {tuple(r) for r in got} == want
-        state = spark.createDataFrame(after.collect(), after.schema)
-        assert {r.customer_id: r.max_seq for r in state.collect()} == top
+
+
+def test_a_batch_writes_only_the_states_of_its_own_patrons(spark, ds, scratch):
+    """After the first batch has loaded all patrons, one more version updates one state."""
+    from tests.frames import frame
+
+    feed = read_table(spark, ds, "patron_changes")
+    feed.coalesce(1).write.parquet(f"{scratch}/feed")
+    run = lambda: jobs.audit_stream(spark, f"{scratch}/feed", read_table(spark, ds, "patrons"), f"{scratch}/log", f"{scratch}/checkpoint")
+    run()
+    late = dict(change_id=-5, customer_id=-5, seq=1, deleted=False, changed_at=dt.datetime(2026, 1, 1), ingested_at=dt.datetime(2026, 1, 1))
+    frame(spark, "patron_changes", [late]).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    query = run()
+    states = [op for op in query.lastProgress.stateOperators if op.operatorName.startswith("transformWithState")]
+    assert states[0].numRowsUpdated <= 1 and states[0].numRowsTotal > 100

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tidewater.functions.text import row_image
 from tidewater.functions.times import utc_wall_time
@@ -20,7 +21,7 @@ from tidewater.operators import backup as backup_ops
 from tidewater.operators.audit import PATRON_IMAGE
 from tidewater.sources.store import append_files_once, append_once
 from tidewater.sources.tables import SCHEMAS
-from tidewater.streaming.source import run_available, stream_table
+from tidewater.streaming.source import disk_state, run_available, stream_table
 from tidewater.sources.versions import commit_version, read_latest
 
 # Events may arrive up to three days after they happened; a day more of slack.
@@ -179,61 +180,69 @@ def current_patrons(spark: SparkSession, result: str) -> DataFrame:
 
 # --- stateful audit log ---------------------------------------------------------------------
 
-def audit_versions(versions: DataFrame, snapshot: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(log, state): the audit rows of a batch of patron versions, and the patrons' state after it.
+#: A patron's versions as they go through the keyed state, and the state that is kept of a patron.
+VERSION_ROWS = ("patron string, change_id long, seq long, deleted boolean, image string, actor string, changed long, "
+                "arrived long, start_seq long, start_image string")
+PATRON_STATE = "max_seq long, image string"
+
+
+class PatronStates(StatefulProcessor):
+    """Gives each version the state of its patron before the batch, and keeps the state after it.
+
+    The state is the highest seq seen and the live image, null if there is none. A batch only touches
+    the states of its own patrons. A patron's versions pass through one by one and in any order: the
+    one that counts afterwards has the highest seq, the latest to arrive if several have it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.kept = handle.getValueState("patron", PATRON_STATE)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.kept.update((None, initialState.image))
+
+    def handleInputRows(self, key, rows, timerValues):
+        max_seq, image = self.kept.get() or (None, None)
+        last = None
+        for row in rows:
+            order = (row.seq, row.arrived, row.change_id)
+            if last is None or order > last[0]:
+                last = order, None if row.deleted else row.image
+            yield Row(**row.asDict(), start_seq=max_seq, start_image=image)
+        if last and (max_seq is None or last[0][0] >= max_seq):
+            self.kept.update((last[0][0], last[1]))
+
+
+def audit_versions(versions: DataFrame) -> DataFrame:
+    """The audit rows of a batch of patron versions, each with its patron's state before the batch.
 
     Versions are taken in arrival order. A version whose seq is below the highest seq
     already seen is STALE: logged with its image, not applied. The others are applied in
     turn: a tombstone on a live state is a DELETE, a tombstone on no live state logs
-    nothing, and a version on a live state is an UPDATE, otherwise an INSERT. ``state`` has
-    the highest seq and the live image of each patron seen before; others start from
-    their ``snapshot`` row.
+    nothing, and a version on a live state is an UPDATE, otherwise an INSERT.
 
     The version applied last is the one with the highest seq so far, the latest to arrive if
     several have it, so a running maximum finds it. A patron's versions are cut by the hour
     of arrival, so that many of them are spread over many tasks; each hour starts from the
     maximum of the hours before."""
-    # Keys are structs, in which nulls are equal: versions without a patron or an arrival time join too.
     rows = versions.select(
-        F.struct("customer_id", F.expr("unix_seconds(ingested_at) div 3600").alias("hour")).alias("part"), "actor", "changed_at",
-        F.struct("seq", "ingested_at", "change_id", F.coalesce("deleted", F.lit(False)).alias("deleted"),
-                 row_image(PATRON_IMAGE).alias("image")).alias("version"))
-    start = snapshot.select(F.struct("customer_id").alias("patron"), F.struct(
-        F.lit(None).cast("long").alias("max_seq"), row_image(PATRON_IMAGE).alias("image")).alias("start"))
-    if state is not None:
-        seen = state.select(F.struct("customer_id").alias("patron"), F.struct("max_seq", "image").alias("start"))
-        start = start.join(seen, "patron", "left_anti").unionByName(seen)
-
-    def applied(last: str) -> tuple[Column, Column]:
-        """Highest seq and live image (null if there is none) after the batch's version ``last``."""
-        newer = F.col(last).isNotNull() & (F.col("start.max_seq").isNull() | (F.col(f"{last}.seq") >= F.col("start.max_seq")))
-        return (F.when(newer, F.col(f"{last}.seq")).otherwise(F.col("start.max_seq")),
-                F.when(newer, F.when(~F.col(f"{last}.deleted"), F.col(f"{last}.image"))).otherwise(F.col("start.image")))
-
+        F.struct("patron", F.expr("arrived div 3600000000").alias("hour")).alias("part"), "actor", "changed", "start_seq",
+        "start_image", F.struct("seq", "arrived", "change_id", "deleted", "image").alias("version"))
     earlier = (Window.unboundedPreceding, -1)
-    parts = rows.groupBy("part").agg(F.max("version").alias("top"))
-    by_hour = Window.partitionBy("part.customer_id").orderBy("part.hour").rowsBetween(*earlier)
-    carried = parts.select("part", F.struct("part.customer_id").alias("patron"), F.max("top").over(by_hour).alias("carried")).join(
-        start, "patron", "left").drop("patron")
-    arrival = Window.partitionBy("part").orderBy("version.ingested_at", "version.change_id").rowsBetween(*earlier)
+    by_hour = Window.partitionBy("part.patron").orderBy("part.hour").rowsBetween(*earlier)
+    carried = rows.groupBy("part").agg(F.max("version").alias("top")).select("part", F.max("top").over(by_hour).alias("carried"))
+    arrival = Window.partitionBy("part").orderBy("version.arrived", "version.change_id").rowsBetween(*earlier)
     history = rows.withColumn("before", F.max("version").over(arrival)).join(carried, "part").withColumn(
         "last", F.greatest("before", "carried"))
-    max_seq, image = applied("last")
-    history = history.select("version.*", "actor", "changed_at", max_seq.alias("max_seq"), image.alias("old"))
+    newer = F.col("last").isNotNull() & (F.col("start_seq").isNull() | (F.col("last.seq") >= F.col("start_seq")))
+    history = history.select(
+        "version.*", "actor", "changed", F.when(newer, F.col("last.seq")).otherwise(F.col("start_seq")).alias("max_seq"),
+        F.when(newer, F.when(~F.col("last.deleted"), F.col("last.image"))).otherwise(F.col("start_image")).alias("old"))
     stale, live = F.coalesce(F.col("seq") < F.col("max_seq"), F.lit(False)), F.col("old").isNotNull()
     operation = (F.when(stale, "STALE").when(~F.col("deleted") & live, "UPDATE").when(~F.col("deleted"), "INSERT")
                  .when(live, "DELETE"))
-    log = history.select(
+    return history.select(
         F.col("change_id").alias("id"), F.lit("patrons").alias("table_name"), operation.alias("operation"), "actor",
         F.when(~stale, F.col("old")).alias("old_value"), F.when(stale | ~F.col("deleted"), F.col("image")).alias("new_value"),
-        "changed_at").where("operation is not null")
-
-    tops = parts.groupBy(F.struct("part.customer_id").alias("patron")).agg(F.max("top").alias("top"))
-    max_seq, image = applied("top")
-    after = tops.join(start, "patron", "left").select("patron.customer_id", max_seq.alias("max_seq"), image.alias("image"))
-    if state is not None:
-        after = after.unionByName(seen.join(tops, "patron", "left_anti").select("patron.customer_id", "start.*"))
-    return log, after
+        F.timestamp_micros("changed").alias("changed_at")).where("operation is not null")
 
 
 def audit_stream(spark: SparkSession, changes_path: str, snapshot: DataFrame, sink: str, checkpoint: str,
@@ -242,20 +251,24 @@ def audit_stream(spark: SparkSession, changes_path: str, snapshot: DataFrame, si
 
     Copies are dropped by change_id, however late they come, and nothing else is. By default a
     run takes all waiting files together, so that their order doesn't matter; a limit on files
-    is for feeds whose files are in arrival order. The patrons' state after each batch is a
-    version of a table kept in the checkpoint folder, with one row for each patron seen."""
+    is for feeds whose files are in arrival order. The patrons' states start from ``snapshot`` and
+    are kept in the checkpoint's state store, so a batch costs what its own patrons cost."""
     feed = stream_table(spark, changes_path, SCHEMAS["patron_changes"], max_files_per_trigger)
-    kept = f"{checkpoint.rstrip('/')}/audit"
+    patron = F.coalesce(F.col("customer_id").cast("string"), F.lit("")).alias("patron")  # a state's key can't be null
+    versions = feed.dropDuplicates(["change_id"]).select(
+        patron, "change_id", "seq", F.coalesce("deleted", F.lit(False)).alias("deleted"),
+        row_image(PATRON_IMAGE).alias("image"), "actor", F.unix_micros("changed_at").alias("changed"),
+        F.coalesce(F.unix_micros("ingested_at"), F.lit(0)).alias("arrived"))
+    start = snapshot.select(patron, row_image(PATRON_IMAGE).alias("image")).groupBy("patron")
+    known = versions.groupBy("patron").transformWithState(PatronStates(), VERSION_ROWS, "Append", "None", start)
 
     def audit(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # read for the log and for the state, but copies are looked up once
-        log, state = audit_versions(batch, snapshot, read_latest(spark, f"{kept}/state", before=batch_id))
-        append_files_once(log, sink, f"{kept}/log", str(batch_id))
-        commit_version(state, f"{kept}/state", batch_id)
+        batch.persist()  # read twice, but the states are looked up once
+        append_files_once(audit_versions(batch), sink, f"{checkpoint.rstrip('/')}/audit/log", str(batch_id))
         batch.unpersist()
 
-    writer = feed.dropDuplicates(["change_id"]).writeStream.option("checkpointLocation", checkpoint).foreachBatch(audit)
-    return _start(writer, trigger)
+    with disk_state(spark):
+        return _start(known.writeStream.option("checkpointLocation", checkpoint).foreachBatch(audit), trigger)
 
 
 # --- burst alerts -----------------------------------------------------------------------------
