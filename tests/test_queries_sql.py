@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-MODULES = ["etl", "monitoring", "integrity", "security", "schema", "backup", "streams", "sales"]
+MODULES = ["etl", "monitoring", "integrity", "security", "schema", "backup", "streams", "sales", "lookups", "history"]
 ORDERED = {"product_sales", "category_revenue", "top_renters_by_count", "top_payers_by_sum", "scan_hotspots",
            "backup_history", "audit_trail", "grant_report", "schema_changes", "column_catalog", "schema_snapshot"}
 

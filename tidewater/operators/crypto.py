@@ -9,6 +9,7 @@ frame by a scalar subquery, so that it enters no plan, setting or log.
 from __future__ import annotations
 
 import hashlib
+import hmac
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,3 +45,15 @@ def decrypt_column(df: DataFrame, column: str, key: bytes, output: str, strict:
     fn = F.aes_decrypt if strict else F.try_aes_decrypt
     plain = fn(F.col(column), _key_column(df.sparkSession, key), F.lit("GCM"))
     return df.withColumn(output, plain.cast("string"))
+
+
+def search_token(spark: SparkSession, text: Column, key: bytes) -> Column:
+    """A keyed hash (HMAC-SHA256) of ``text``, to find equal texts without decrypting them.
+
+    Equal texts have equal tokens under one key, and none under another; without the key nobody can
+    make the token of a guess. The hash has its own key, derived from ``key``."""
+    own = hmac.new(key, b"search token", hashlib.sha256).digest().ljust(64, b"\0")
+    inner, outer = (bytearray(b ^ pad for b in own) for pad in (0x36, 0x5C))
+    keys = spark.createDataFrame([(inner, outer)], "inner binary, outer binary")
+    hashed = F.unhex(F.sha2(F.concat(keys.select("inner").scalar(), text.cast("binary")), 256))
+    return F.unhex(F.sha2(F.concat(keys.select("outer").scalar(), hashed), 256))

@@ -10,8 +10,11 @@ files instead of landing in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.sources.store import materialize
 
@@ -50,3 +53,54 @@ def clustered_lookup(spark: SparkSession, target: str, key: str, value, columns,
     df = spark.read.parquet(target)
     v = F.lit(value).cast(df.schema[key].dataType)
     return df.filter((F.col(BUCKET_COLUMN) == bucket_of(v, buckets)) & (F.col(key) == v)).select(*columns)
+
+
+# --- one copy for lookups by several keys -------------------------------------------------
+
+def curve_position(df: DataFrame, keys: Sequence[str], bits: int) -> Column:
+    """Where a row stands on a space-filling curve over ``keys``: each key's cell, one of
+    2^``bits`` with about equally many rows, with the bits of all cells interleaved."""
+    probes = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = df.agg(*(F.percentile_approx(k, probes, 10_000).alias(k) for k in keys)).first()
+    position = F.lit(0).cast("long")
+    for at, k in enumerate(keys):
+        limits = F.array(*map(F.lit, sorted(set(cuts[k] or ()))))
+        cell = F.size(F.filter(limits, lambda limit: limit <= F.col(k))).cast("long")
+        for bit in range(bits):
+            place = bit * len(keys) + len(keys) - 1 - at
+            position = position.bitwiseOR(F.shiftleft(F.shiftright(cell, bit).bitwiseAND(F.lit(1)), place))
+    return position
+
+
+def cluster_by_keys(df: DataFrame, keys: Sequence[str], target: str, files: int = 64) -> None:
+    """Write ``df`` once so that lookups by any one of ``keys`` read few of its ``files`` files.
+
+    Rows are sorted along a space-filling curve, so each file covers a small range of every key.
+    These ranges are stored beside the rows, in ``target``/ranges. A value that very many rows
+    hold is spread over several files by the other keys. A stopped call can be repeated."""
+    bits = max(1, min(8, -(-(files - 1).bit_length() // len(keys)) + 1))
+    order = [curve_position(df, keys, bits), *(F.col(k) for k in keys)]
+    materialize(df.repartitionByRange(files, *order).sortWithinPartitions(*order), f"{target}/rows")
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{target}/rows")
+    bounds = [f(k).alias(f"{name}_{k}") for k in keys for name, f in (("min", F.min), ("max", F.max))]
+    materialize(stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(*bounds), f"{target}/ranges")
+
+
+def files_with(spark: SparkSession, target: str, key: str, values: Sequence) -> list[str]:
+    """The files of a copy by :func:`cluster_by_keys` that can hold one of ``values`` in ``key``."""
+    ranges = spark.read.parquet(f"{target}/ranges")
+    wanted = F.array(*map(F.lit, values))
+    held = F.exists(wanted, lambda v: (v >= F.col(f"min_{key}")) & (v <= F.col(f"max_{key}")))
+    return [r.file for r in ranges.where(held).select("file").collect()]
+
+
+def lookup_by_keys(spark: SparkSession, target: str, requests: Sequence[tuple[str, int]], schema: StructType) -> DataFrame:
+    """(key_column, key_value) and the row, for each different request and each row that answers it."""
+    found = None
+    for key in sorted({k for k, _ in requests}):
+        values = sorted({v for k, v in requests if k == key})
+        files = files_with(spark, target, key, values)
+        rows = spark.read.schema(schema).parquet(*files or [f"{target}/rows"]).where(F.col(key).isin(values) & F.lit(bool(files)))
+        part = rows.select(F.lit(key).alias("key_column"), F.col(key).cast("long").alias("key_value"), "*")
+        found = part if found is None else found.unionByName(part)
+    return found
