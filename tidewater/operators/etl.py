@@ -208,10 +208,15 @@ def product_sales(products_flagged: DataFrame, categories: DataFrame, lines: Dat
     Lines are summed per product before the join (a best seller on a tenth of all lines
     is combined map-side), so the join sees one row per product.
     """
+    return priced_totals(products_flagged, categories, product_line_totals(lines))
+
+
+def priced_totals(products_flagged: DataFrame, categories: DataFrame, totals: DataFrame) -> DataFrame:
+    """:func:`product_sales` from the totals of :func:`product_line_totals`."""
     known = products_flagged.select("product_id", "product_name", "status", "category_id", "unit_price").join(
         categories.select("category_id", "category_name"), "category_id", "inner"
     )
-    out = known.join(product_line_totals(lines), "product_id", "left").select(
+    out = known.join(totals, "product_id", "left").select(
         "product_id", "product_name", "status", "category_name", "unit_price",
         F.col("units_sold").cast("bigint").alias("units_sold"),
         cents("gross").alias("revenue"),

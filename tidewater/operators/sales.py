@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.money import cents, line_gross, line_net
+from tidewater.functions.money import TOTAL, cents, line_gross, line_net
+from tidewater.operators import etl
 
 UNKNOWN_ORDER, UNKNOWN_PRODUCT = "unknown order", "unknown product"
 # Other spellings of a country, in lower case, and the one they stand for.
@@ -72,3 +73,21 @@ def with_kept_ids(orders: DataFrame, merged: DataFrame) -> DataFrame:
     kept = merged.groupBy("customer_id").agg(F.min("kept_id").alias("_kept"))
     return orders.join(kept, "customer_id", "left").withColumn(
         "customer_id", F.coalesce("_kept", "customer_id")).select(*orders.columns)
+
+
+def sales_facts(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every order line, repeats included, with exact amounts and the cleaned values of its order,
+    customer and product. What isn't known stays NULL, and the line stays.
+
+    The order's values and its customer's are joined first, so the lines cross one large join."""
+    segments = etl.customer_segments(customers, orders, lines).select("customer_id", "segment")
+    known = etl.standardize_countries(customers, etl.external_country_codes(customers)).select(
+        "customer_id", "company_name", F.col("country_standardized").alias("country"))
+    sold = etl.clean_orders(orders).select("order_id", "customer_id", "order_date", "ship_region", "delivery_status").join(
+        known.join(segments, "customer_id"), "customer_id", "left")
+    goods = etl.product_status(products).select("product_id", "product_name", F.col("status").alias("product_status"), "category_id").join(
+        categories.select("category_id", "category_name"), "category_id", "left")
+    return lines.join(sold, "order_id", "left").join(goods, "product_id", "left").select(
+        "order_id", "product_id", "quantity", "unit_price", "discount", line_gross().cast(TOTAL).alias("gross"),
+        line_net().cast("decimal(38,4)").alias("net"), "customer_id", "order_date", "ship_region", "delivery_status", "company_name",
+        "country", "segment", "product_name", "product_status", "category_name")
