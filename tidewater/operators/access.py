@@ -32,6 +32,8 @@ ROLE_GRANTS = (
     ("manager_role", "film_category", "INSERT"), ("manager_role", "film_category", "UPDATE"),
     ("manager_role", "film_category", "DELETE"),
 )
+# What "all privileges" on a table stands for.
+PRIVILEGES = ("SELECT", "INSERT", "UPDATE", "DELETE", "TRUNCATE", "REFERENCES", "TRIGGER", "MAINTAIN")
 SENSITIVE_TABLES = ("customer", "payment", "rental")
 # System accounts left out of principal listings: names LIKE this pattern, and the superuser.
 SYSTEM_PATTERN, SUPERUSER = "pg_%", "postgres"
@@ -60,12 +62,11 @@ def grants_frame(spark: SparkSession, grants=ROLE_GRANTS) -> DataFrame:
 
 
 def expand_grants(grants: DataFrame, tables: Sequence[str] = GRANT_TABLES) -> DataFrame:
-    """Replace '*' (every table) by one row per listed table, so an all-tables grant
-    covers exactly the tables that exist when it is expanded."""
-    star = grants.filter(F.col("table_name") == "*").select(
-        "grantee", F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name"), "privilege")
-    direct = grants.filter(F.col("table_name") != "*")
-    return star.unionByName(direct).distinct()
+    """Replace '*' by one row per listed table, or per privilege, so that a grant on all tables or of
+    all privileges covers exactly those that exist when it is expanded."""
+    each = lambda column, values: F.explode(F.when(F.col(column) == "*", F.array(*map(F.lit, values))).otherwise(F.array(column))).alias(column)
+    return grants.select("grantee", each("table_name", tables), "privilege").select(
+        "grantee", "table_name", each("privilege", PRIVILEGES)).distinct()
 
 
 def effective_grants(staff: DataFrame, role_grants: DataFrame) -> DataFrame:
@@ -106,3 +107,29 @@ def denied_by_user(decisions: DataFrame) -> DataFrame:
         F.count_if(~F.col("allowed")).alias("denied"),
         F.count_distinct(F.when(~F.col("allowed"), F.col("table_name"))).alias("denied_tables"),
     )
+
+
+def _statement_counts(access_log: DataFrame, *more) -> DataFrame:
+    """Distinct statements per username, lower-case table and upper-case action."""
+    names = ("username", F.lower("table_name").alias("table_name"), F.upper("action").alias("action"))
+    return distinct_events(access_log, *names, *more).groupBy("username", "table_name", "action")
+
+
+def changed_decisions(access_log: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Logged statements that ``after`` would decide otherwise than ``before`` (both effective grants),
+    counted per username, table and action before any grant is looked up."""
+    counts = _statement_counts(access_log).agg(F.count(F.lit(1)).alias("statements"))
+    for grants, name in ((before, "allowed_before"), (after, "allowed_after")):
+        held = grants.select(F.col("principal").alias("username"), "table_name", F.col("privilege").alias("action"), F.lit(True).alias(name))
+        counts = counts.join(held.distinct(), ["username", "table_name", "action"], "left").fillna(False, [name])
+    return counts.where("allowed_before != allowed_after").select(
+        "username", "table_name", "action", "allowed_before", "allowed_after", "statements")
+
+
+def grant_usage(access_log: DataFrame, staff: DataFrame, effective: DataFrame) -> DataFrame:
+    """Each grant of each username with the statements that used it and the time of the last one."""
+    used = _statement_counts(access_log, "logged_at").agg(F.count(F.lit(1)).alias("statements"), F.max("logged_at").alias("last_used"))
+    users = staff.where("username IS NOT NULL").select(F.col("username").alias("principal")).distinct()
+    return effective.join(users, "principal", "left_semi").join(
+        used.select(F.col("username").alias("principal"), "table_name", F.col("action").alias("privilege"), "statements", "last_used"),
+        ["principal", "table_name", "privilege"], "left").fillna(0, ["statements"])

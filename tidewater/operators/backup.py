@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.money import cents
@@ -153,3 +153,28 @@ def backup_gaps(runs: DataFrame) -> DataFrame:
         "database_name", "kind", "successful_runs",
         F.round(F.col("_g._gap_s") / 3600, 3).alias("longest_gap_hours"),
         F.col("_g._prev").alias("gap_start"), F.col("_g.finished_at").alias("gap_end"))
+
+
+def restore_plan(runs: DataFrame, until: Column) -> DataFrame:
+    """The runs to restore, in order, to get each database back to ``until`` (database_name, step, run_id, kind,
+    finished_at, size_bytes).
+
+    A plan is the last successful full run, the last differential run after it if there is one, and each
+    incremental run after these. Databases without a successful full run have none."""
+    done = runs.where((F.col("status") == SUCCESS) & (F.col("finished_at") <= until)).select(
+        "database_name", F.upper("kind").alias("kind"), F.struct("finished_at", "run_id").alias("at"), "size_bytes")
+    last = lambda kind, name: F.max(F.when(F.col("kind") == kind, F.col("at"))).alias(name)
+    bases = done.groupBy(F.col("database_name").alias("_base")).agg(last("FULL", "full"), last("DIFFERENTIAL", "differential")).where(
+        "full IS NOT NULL").withColumn("start", F.greatest("full", "differential"))
+    needed = ((F.col("kind") == "FULL") & (F.col("at") == F.col("full"))) | (
+        (F.col("kind") == "DIFFERENTIAL") & (F.col("at") == F.col("start"))) | (
+        (F.col("kind") == "INCREMENTAL") & (F.col("at") > F.col("start")))
+    # Only the runs since the last full one are numbered.
+    plan = done.join(bases, F.col("database_name").eqNullSafe(F.col("_base"))).where(needed)
+    step = F.row_number().over(Window.partitionBy("database_name").orderBy("at"))
+    return plan.select("database_name", step.alias("step"), "at.run_id", "kind", "at.finished_at", "size_bytes")
+
+
+def not_restorable(runs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Databases in ``runs`` for which ``plan`` has no run to start from."""
+    return runs.select("database_name").distinct().join(plan, "database_name", "left_anti")

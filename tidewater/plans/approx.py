@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from calendar import monthrange
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.money import line_gross
+from tidewater.functions.times import utc_wall_time
 from tidewater.operators import sketches
+from tidewater.session import fresh_dir
+from tidewater.sources.days import finish_load, read_days, store_days
+from tidewater.sources.inline import inline_frame
 from tidewater.sources.tables import read_table
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
@@ -59,3 +67,23 @@ EXACT_TABLE_READERS_SQL = """
 SELECT lower(table_name) AS table_name, COUNT(DISTINCT username) AS readers
 FROM access_log WHERE upper(action) = 'SELECT' GROUP BY 1
 """
+
+
+PERIODS = (*((dt.date(y, m, 1), dt.date(y, m, monthrange(y, m)[1])) for y in (2024, 2025) for m in range(1, 13)),
+           (dt.date(2024, 2, 10), dt.date(2025, 6, 20)), (dt.date(2024, 1, 1), dt.date(2025, 12, 31)))
+
+
+def load_daily_reads(spark: SparkSession, dataset: str, out: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Summarise the reads of ``days``, or of all days, under ``out``; a day that is loaded again replaces itself.
+    Returns the stored summaries."""
+    log = _t(spark, dataset, "access_log")
+    if days is not None:
+        log = log.where(F.to_date(utc_wall_time("logged_at")).isin(list(days)))
+    finish_load(spark, out, store_days(spark, out, {"reads": sketches.daily_reads(log)}), days)
+    return read_days(spark, out, "reads", "day")
+
+
+def period_readers(spark: SparkSession, dataset: str, periods: Sequence[tuple[dt.date, dt.date]] = PERIODS) -> DataFrame:
+    """Approximate readers and read volume per table for any ranges of dates, from daily summaries alone."""
+    daily = load_daily_reads(spark, dataset, fresh_dir(spark, "daily_reads"))
+    return sketches.reads_in_periods(daily, inline_frame(spark, periods, "first_date date, last_date date"))

@@ -351,3 +351,25 @@ SELECT m.database_name, m.kind, c.n AS successful_runs, round(m.gap_s / 3600, 3)
 FROM m JOIN (SELECT database_name, kind, COUNT(*) AS n FROM s GROUP BY 1, 2) c USING (database_name, kind)
 WHERE m.rk = 1
 """
+
+
+def restore_plan(spark: SparkSession, dataset: str, until: str = POINT_IN_TIME) -> DataFrame:
+    """The backup runs to restore, in order, to get each database back to ``until`` (UTC), stored with
+    the list of databases that can't be."""
+    runs, out = _t(spark, dataset, "backup_runs"), fresh_dir(spark, "restore_plan")
+    plan = store_and_reload(ops.restore_plan(runs, F.lit(f"{until}+00:00").cast("timestamp")), f"{out}/plan")
+    materialize(ops.not_restorable(runs, plan), f"{out}/not_restorable")
+    return plan
+
+
+RESTORE_PLAN_SQL = f"""
+WITH r AS (SELECT *, upper(kind) AS k FROM backup_runs WHERE status = 'SUCCESS' AND finished_at <= TIMESTAMPTZ '{POINT_IN_TIME}+00'),
+later AS (SELECT a.*, (SELECT COUNT(*) FROM r b WHERE b.database_name = a.database_name AND b.k = 'FULL'
+                       AND (b.finished_at, b.run_id) > (a.finished_at, a.run_id)) AS fulls,
+                 (SELECT COUNT(*) FROM r b WHERE b.database_name = a.database_name AND b.k IN ('FULL', 'DIFFERENTIAL')
+                       AND (b.finished_at, b.run_id) > (a.finished_at, a.run_id)) AS bases FROM r a),
+plan AS (SELECT * FROM later WHERE fulls = 0 AND (k = 'FULL' OR (k IN ('DIFFERENTIAL', 'INCREMENTAL') AND bases = 0)))
+SELECT database_name, CAST(row_number() OVER (PARTITION BY database_name ORDER BY finished_at, run_id) AS INTEGER) AS step,
+       run_id, k AS kind, finished_at, size_bytes
+FROM plan WHERE database_name IN (SELECT database_name FROM r WHERE k = 'FULL')
+"""

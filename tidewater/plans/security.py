@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import access, audit, catalog, crypto, ids
+from tidewater.operators.etl import recode
 from tidewater.operators.reports import metric_report, metric_rows
 from tidewater.session import fresh_dir
 from tidewater.sources.store import append_once, materialize, read_log, run_folder, store_and_reload
@@ -131,6 +134,47 @@ FROM e
 """
 
 
+# Grants to try out: (role, table or '*', privilege or '*'), and the role that each of today's roles would become.
+PROPOSED_GRANTS = (("db_monitor", "*", "SELECT"), ("db_admin", "*", "*"))
+PROPOSED_ROLES = {"readonly_role": "db_monitor", "staff_role": "db_monitor", "manager_role": "db_admin"}
+
+
+def grant_change_preview(spark: SparkSession, dataset: str, grants: Sequence[tuple[str, str, str]] = PROPOSED_GRANTS,
+                         roles: Mapping[str, str] = PROPOSED_ROLES) -> DataFrame:
+    """Logged statements that would be allowed or denied otherwise under new grants, which are stored."""
+    staff = _t(spark, dataset, "staff")
+    members = staff.withColumn("db_role", recode("db_role", roles))
+    proposed = store_and_reload(access.effective_grants(members, access.expand_grants(access.grants_frame(spark, grants))),
+                                fresh_dir(spark, "proposed_grants"))
+    return access.changed_decisions(_t(spark, dataset, "access_log"), _effective(spark, staff), proposed)
+
+
+GRANT_CHANGE_PREVIEW_SQL = f"""
+WITH c AS ({CHECK_ACCESS_SQL}),
+r AS (SELECT username, bool_or(db_role = 'manager_role') AS admin, bool_or(db_role IN ('readonly_role', 'staff_role')) AS monitor
+      FROM staff GROUP BY username),
+d AS (SELECT c.username, table_name, action, allowed AS allowed_before, COALESCE(
+             table_name IN {access.GRANT_TABLES} AND (monitor AND action = 'SELECT' OR admin AND action IN {access.PRIVILEGES}), false) AS allowed_after
+      FROM c LEFT JOIN r ON r.username = c.username)
+SELECT *, COUNT(*) AS statements FROM d WHERE allowed_before <> allowed_after GROUP BY ALL
+"""
+
+
+def grant_usage(spark: SparkSession, dataset: str) -> DataFrame:
+    """How often and when last each user's grants were used."""
+    staff = _t(spark, dataset, "staff")
+    return access.grant_usage(_t(spark, dataset, "access_log"), staff, _effective(spark, staff))
+
+
+GRANT_USAGE_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM access_log)
+SELECT g.principal, g.table_name, g.privilege, COUNT(e.event_id) AS statements, MAX(e.logged_at) AS last_used
+FROM ({EFFECTIVE_GRANTS_SQL}) g LEFT JOIN e
+  ON e.username = g.principal AND lower(e.table_name) = g.table_name AND upper(e.action) = g.privilege
+WHERE g.principal IN (SELECT username FROM staff) GROUP BY 1, 2, 3
+"""
+
+
 def denied_access_by_user(spark: SparkSession, dataset: str) -> DataFrame:
     """Events, denied events and tables touched without a grant, per user."""
     return access.denied_by_user(_decisions(spark, dataset))
