@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    decontamination, html_text, lattice_lm, mixing, quality, secret_scan, sharding, simhash, url_filter, vector_search)
+    decontamination, html_text, lattice_lm, mixing, phrases, quality, repeats, secret_scan, sharding, simhash, url_filter, vector_search)
 
 SHARDS = 40
 #: Rules of the URL filter: (host, path, allow).
@@ -103,3 +103,16 @@ def source_mix(spark: SparkSession, dataset: str) -> DataFrame:
     docs = _table(spark, dataset, "documents")
     planned = mixing.plan_mix(docs, mixing.repeating_weights(docs), share=1.5, max_repeats=2)
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def phrase_collocations(spark: SparkSession, dataset: str) -> DataFrame:
+    """The firmest phrases of up to four words in each language."""
+    return phrases.collocations(_table(spark, dataset, "documents"), min_count=30, max_words=4, covered=80, top=2000)
+
+
+def unrepeated_texts(spark: SparkSession, dataset: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that an earlier one has."""
+    left = repeats.remove_repeats(_table(spark, dataset, "documents"), min_bytes=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda s, x: s + x["end"] - x["start"])
+    return left.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
