@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ TOKEN = re.compile(rb"\n|[^ \t\n]+")
 #: Bases of the two polynomials (odd, so that they have inverses modulo 2^64).
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Bytes of text that are counted together, words whose hashes are remembered, and bits of the pair bitmap.
-CHUNK, VOCABULARY, BITMAP = 1 << 22, 1 << 20, 1 << 27
+CHUNK, VOCABULARY, BITMAP = 1 << 22, 1 << 18, 1 << 27
 #: Bits of the first fingerprint that are used.
 PRINT_BITS = 64
 GRAMS = "print long, proof long, count long, text long"
@@ -44,6 +45,14 @@ class _WordHashes(dict):
         return found
 
 
+@lru_cache(maxsize=4)
+def _powers(base: int, size: int) -> np.ndarray:
+    """The powers of ``base`` modulo 2^64, from 0 on."""
+    powers = np.full(size, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
 class _Prints:
     """Fingerprints of all runs of a given length in a row of words."""
 
@@ -53,12 +62,11 @@ class _Prints:
         self.ends = np.r_[0, np.cumsum(self.hashes == 0)]
         self.salt = salt
         self.sums, self.back = [], []
+        size = 1 << len(words).bit_length()
         for base in BASES:
-            powers, inverse = (np.full(len(words), b, np.uint64) for b in (base, pow(base, -1, 1 << 64)))
-            powers[:1] = inverse[:1] = 1
-            mixed = self.hashes ^ self.hashes >> np.uint64(29) * np.uint64(base != BASES[0])
-            self.sums.append(np.r_[np.uint64(0), np.cumsum(mixed * np.cumprod(powers))])
-            self.back.append(np.cumprod(inverse))
+            mixed = self.hashes if base == BASES[0] else self.hashes ^ self.hashes >> np.uint64(29)
+            self.sums.append(np.r_[np.uint64(0), np.cumsum(mixed * _powers(base, size)[:len(words)])])
+            self.back.append(_powers(pow(base, -1, 1 << 64), size))
 
     def of(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(starts, first fingerprints, second fingerprints) of the runs of ``length`` words within pieces."""
@@ -100,6 +108,11 @@ def _chunks(batches: Iterator[pa.RecordBatch], chunk: int) -> Iterator[tuple[lis
         yield done()
 
 
+def _languages(langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The phrase without words, which has the language's hash for its fingerprint, at each word."""
+    return np.arange(len(langs)), langs.view(np.uint64), np.zeros(len(langs), np.uint64)
+
+
 def count_runs(texts: DataFrame, lengths: Sequence[int], pairs: np.ndarray | None = None) -> DataFrame:
     """(print, proof, count, text) of all runs of words of ``lengths`` in ``texts`` (lang, text, key).
 
@@ -119,7 +132,7 @@ def count_runs(texts: DataFrame, lengths: Sequence[int], pairs: np.ndarray | Non
             for length in lengths:
                 starts, first, second = prints.of(length or 1)
                 if not length:
-                    first, second = prints.salt[starts], np.zeros(len(starts), np.uint64)
+                    first, second = (part[starts] for part in _languages(langs)[1:])
                 if held is not None:
                     frequent = held[starts + length - 1] - held[starts] == length - 1
                     starts, first, second = starts[frequent], first[frequent], second[frequent]
@@ -136,7 +149,7 @@ def count_runs(texts: DataFrame, lengths: Sequence[int], pairs: np.ndarray | Non
     return runs.groupBy("print", "proof").agg(F.sum("count").alias("count"), F.min("text").alias("text"))
 
 
-def _pair_bitmap(runs: DataFrame) -> np.ndarray:
+def _print_bitmap(runs: DataFrame) -> np.ndarray:
     """A bitmap of BITMAP bits, with those of the prints of ``runs`` set."""
     bit = F.pmod("print", F.lit(BITMAP))
     parts = runs.groupBy(F.expr(f"pmod(print, {BITMAP}) div 32768").alias("part")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits"))
@@ -154,24 +167,21 @@ def _read_phrases(texts: DataFrame, runs: DataFrame, lengths: Sequence[int]) ->
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                runs = row.column(3)[0].as_py()
-                left = {(r["print"], r["proof"]): r["count"] for r in runs}
-                lang, out = row.column(0)[0].as_py(), []
-                for words, langs, _ in _chunks(iter([row.select([0, 1, 2])]), CHUNK):
-                    prints = _Prints(words, hashes, langs.astype(np.uint64), PRINT_BITS)
-                    total = left.pop((int(prints.salt[:1].view(np.int64)[0]), 0), None)
-                    if total is not None:
-                        out.append(([], total))
-                    for length in lengths:
-                        starts, first, second = prints.of(length)
-                        known = np.isin(first.view(np.int64), np.array([p for p, _ in left], np.int64))
-                        for at, p, q in zip(starts[known].tolist(), first[known].view(np.int64).tolist(), second[known].view(np.int64).tolist()):
-                            count = left.pop((p, q), None)
-                            if count is not None:
-                                out.append(([w.decode() for w in words[at:at + length]], count))
-                columns = [pa.array([lang] * len(out)), pa.array([w for w, _ in out], pa.list_(pa.string())), pa.array([c for _, c in out], pa.int64())]
+            counts = {(r["print"], r["proof"]): r["count"] for runs in batch.column("runs").to_pylist() for r in runs}
+            wanted = np.unique(np.array([p for p, _ in counts], np.int64))
+            names = {xxhash.xxh32_intdigest(lang): lang for lang in set(batch.column("lang").to_pylist())}
+            for words, langs, _ in _chunks(iter([batch.select([0, 1, 2])]), CHUNK):
+                prints, out = _Prints(words, hashes, langs.astype(np.uint64), PRINT_BITS), []
+                for length in lengths:
+                    starts, first, second = prints.of(length) if length else _languages(langs)
+                    known = np.flatnonzero(np.isin(first.view(np.int64), wanted))
+                    # Each phrase once, where it stands first.
+                    known = known[np.unique(np.stack([first[known], second[known]]), axis=1, return_index=True)[1]]
+                    for at, *key in zip(starts[known].tolist(), first[known].view(np.int64).tolist(), second[known].view(np.int64).tolist()):
+                        count = counts.pop(tuple(key), None)
+                        if count is not None:
+                            out.append((names[int(langs[at])], [w.decode() for w in words[at:at + length]], count))
+                columns = [pa.array([r[i] for r in out], t) for i, t in enumerate((pa.string(), pa.list_(pa.string()), pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "count"])
 
     # Texts that occur several times give their phrases as often.
@@ -183,15 +193,12 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, text_col:
     language, overlaps included; the phrase without words has the number of all words."""
     lang, text = F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     texts = docs.select(lang, text).withColumn("key", F.xxhash64("lang", "text"))
-    short = stored(count_runs(texts, [0, 1]).where((F.col("count") >= min_count) | (F.col("proof") == 0)), "frequent-words")
-    found = stored(count_runs(texts, [2]).where(F.col("count") >= min_count), "frequent-pairs") if max_words > 1 else None
-    runs = short
-    if found is not None:
-        runs = runs.unionByName(found)
+    enough = (F.col("count") >= min_count) | (F.col("proof") == 0)
+    runs = stored(count_runs(texts, range(min(max_words, 2) + 1)).where(enough), "frequent-pairs")
     if max_words > 2:
-        longer = count_runs(texts, range(3, max_words + 1), _pair_bitmap(found))
-        runs = runs.unionByName(stored(longer.where(F.col("count") >= min_count), "frequent-runs"))
-    return _read_phrases(texts, runs, range(1, max_words + 1))
+        longer = count_runs(texts, range(3, max_words + 1), _print_bitmap(runs))
+        runs = runs.unionByName(stored(longer.where(enough), "frequent-runs"))
+    return _read_phrases(texts, runs, range(max_words + 1))
 
 
 def collocations(docs: DataFrame, min_count: int = 30, max_words: int = 4, covered: int = 80, top: int = 2000,
