@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Bytes of an anchor; bytes of text that are searched for anchors together, whose suffixes are sorted together, and
 #: whose suffixes go to one merge; trees that are merged side by side.
-GRAM, PIECE, RUN, MERGED, TREES = 16, 1 << 22, 1 << 24, 10_000_000, 2048
+GRAM, PIECE, RUN, MERGED, TREES = 12, 1 << 22, 1 << 24, 10_000_000, 2048
 MIX, FOLD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 PLACE = np.uint64((1 << 26) - 1)
 
@@ -71,9 +71,7 @@ def _surroundings(data: np.ndarray, anchor: np.ndarray, first: np.ndarray, last:
     view = np.lib.stride_tricks.sliding_window_view
     out[:, :min_bytes] = view(padded, min_bytes)[anchor + left]
     out[:, min_bytes:min_bytes + left] = view(padded, left)[anchor][:, ::-1]
-    at = np.arange(min_bytes)
-    out[:, :min_bytes][at >= (last + min_bytes - anchor)[:, None]] = 0
-    out[:, min_bytes:min_bytes + left][at[:left] >= (anchor - first)[:, None]] = 0
+    out[~_reached(out.shape[1], anchor - last, anchor - first, min_bytes)] = 0
     return out
 
 
@@ -83,15 +81,21 @@ def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1]).astype(np.int16)
 
 
-def _pack(rows: np.ndarray, columns: list[np.ndarray], table: list[np.ndarray]) -> bytes:
+def _reached(width: int, least: np.ndarray, most: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Which bytes of each row the anchor's passages reach; all others are zero."""
+    at = np.arange(width)
+    return np.where(at < min_bytes, at < (min_bytes - least)[:, None], at - min_bytes < most[:, None])
+
+
+def _pack(rows: np.ndarray, columns: list[np.ndarray], table: list[np.ndarray], min_bytes: int) -> bytes:
     """A sorted run, each row without the bytes that it shares with the row before."""
     known = np.r_[np.int16(0), _shared(rows[1:], rows[:-1])]
-    rest = rows.T[np.arange(rows.shape[1])[:, None] >= known]
+    rest = rows[(np.arange(rows.shape[1]) >= known[:, None]) & _reached(rows.shape[1], *columns[:2], min_bytes)]
     sizes = np.array([len(rows), rows.shape[1], len(table[0])], np.int64)
-    return zstandard.compress(b"".join(x.tobytes() for x in (sizes, known, *columns, *table, rest)), 1)
+    return zstandard.compress(b"".join(x.tobytes() for x in (sizes, known, *columns, *table, rest)), 3)
 
 
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+def _unpack(packed: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
     """(rows, bytes shared with the row before, columns) of a packed run; columns are least and most offset, place, document, row."""
     raw, at = zstandard.decompress(packed), 0
 
@@ -104,10 +108,12 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.
     n, width, docs = take(3, np.int64)
     known, least, most, place, doc = take(n, np.int16), take(n, np.int16), take(n, np.int16), take(n, np.int64), take(n, np.int32)
     ids, keys = take(docs, np.int64), take(docs, np.int64)
-    columns = np.zeros((width, n), np.uint8)
-    given = np.arange(width)[:, None] >= known
-    columns[given] = np.frombuffer(raw, np.uint8, offset=at)
-    for column, own in zip(columns, given):
+    rows = np.zeros((n, width), np.uint8)
+    reached = _reached(width, least, most, min_bytes)
+    given = (np.arange(width) >= known[:, None])
+    rows[given & reached] = np.frombuffer(raw, np.uint8, offset=at)
+    columns = np.ascontiguousarray(rows.T)
+    for column, own in zip(columns, np.ascontiguousarray((given | ~reached).T)):
         column[:] = column[np.maximum.accumulate(np.where(own, np.arange(n), 0))]
     return np.ascontiguousarray(columns.T), known, [least, most, place, ids[doc], keys[doc]]
 
@@ -266,7 +272,7 @@ class _Run:
         for low, high in zip(cuts[:-1], cuts[1:]):
             part = kept[low:high]
             docs, at = np.unique(doc[part], return_inverse=True)
-            run = _pack(rows[part], [least[part], most[part], place[part], at.astype(np.int32)], [ids[docs], keys[docs]])
+            run = _pack(rows[part], [least[part], most[part], place[part], at.astype(np.int32)], [ids[docs], keys[docs]], min_bytes)
             none = pa.nulls(1, pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array([merge[part[0]]]), pa.array([run], pa.binary()), none, none, none], OUT)
 
@@ -299,7 +305,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
 
     def merge(table: pa.Table) -> pa.Table:
         known = table.filter(table["run"].is_null()).select(OUT[2:])
-        runs = [_unpack(run) for run in table["run"].drop_null().to_pylist()]
+        runs = [_unpack(run, min_bytes) for run in table["run"].drop_null().to_pylist()]
         if not runs:
             return known
         rows, shared = (np.concatenate([r[i] for r in runs]) for i in (0, 1))
