@@ -61,7 +61,7 @@ def test_runs_merge_in_order_with_shared_prefixes():
 def test_long_texts_are_searched_in_overlapping_pieces():
     rng = random.Random(1)
     text = bytes(rng.choice(b"abcd") for _ in range(5000))
-    whole, cut = repeats._Run(), repeats._Run()
+    whole, cut = (repeats._Run(np.zeros(repeats.CLASSES, bool)) for _ in range(2))
     whole.add([(1, 1, 0, text)], 50)
     cut.add([(1, 1, at, text[at:at + 1000 + 49]) for at in range(0, 4951, 1000)], 50)
     covered = lambda run: {(p - o) for _, least, most, place, *_ in run.parts for lo, hi, p in zip(least, most, place) for o in range(lo, hi + 1)}

@@ -31,7 +31,7 @@ TOKEN = re.compile(rb"\n|[^ \t\n]+")
 #: Bases of the two polynomials (odd, so that they have inverses modulo 2^64).
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Bytes of text that are counted together, words whose hashes are remembered, and bits of the pair bitmap.
-CHUNK, VOCABULARY, BITMAP = 1 << 22, 1 << 18, 1 << 27
+CHUNK, VOCABULARY, BITMAP = 1 << 20, 1 << 18, 1 << 27
 #: Bits of the first fingerprint that are used.
 PRINT_BITS = 64
 GRAMS = "print long, proof long, count long, text long"

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 #: Bytes of an anchor; bytes of text that are searched for anchors together, whose suffixes are sorted together, and
 #: whose suffixes go to one merge; trees that are merged side by side.
-GRAM, PIECE, RUN, MERGED, TREES = 12, 1 << 22, 1 << 24, 10_000_000, 2048
+GRAM, PIECE, RUN, MERGED, TREES = 8, 1 << 22, 1 << 24, 10_000_000, 2048
 MIX, FOLD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 PLACE = np.uint64((1 << 26) - 1)
+#: Classes of grams whose frequency is counted, and how often an even share of all grams makes a class common.
+CLASSES, COMMON = 1 << 16, 4
 
 
 def _gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -48,12 +50,14 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - step)], values[width - step:])
 
 
-def _anchored(data: np.ndarray, ends: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
+def _anchored(data: np.ndarray, ends: np.ndarray, min_bytes: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """(anchor, first, last, hash) of all anchors: the passages that start from ``first`` to ``last`` have this one.
 
-    ``ends`` has the end of the document of each byte. An anchor has the least hash of its passage, the first if several do."""
+    ``ends`` has the end of the document of each byte. An anchor has the least hash of its passage, the first if several do. Grams that
+    are ``common`` in prose are taken only where there are no others, as each would bring very many suffixes to one merge."""
     hashes = _gram_hashes(data, GRAM)
-    keys = hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64)
+    rare_first = hashes >> np.uint64(1) | common[hashes & np.uint64(CLASSES - 1)].astype(np.uint64) << np.uint64(63)
+    keys = rare_first & ~PLACE | np.arange(len(hashes), dtype=np.uint64)
     anchors = (_least_in_window(keys, min_bytes - GRAM + 1) & PLACE).astype(np.int64)
     whole = np.flatnonzero(np.arange(len(anchors)) + min_bytes <= ends[:len(anchors)])
     if not len(whole):
@@ -64,13 +68,13 @@ def _anchored(data: np.ndarray, ends: np.ndarray, min_bytes: int) -> tuple[np.nd
 
 
 def _surroundings(data: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray, min_bytes: int) -> np.ndarray:
-    """One row per anchor: the bytes from it on, then those before it from right to left, as far as its passages reach."""
+    """One row per anchor: the bytes from it on, then those before it, as far as its passages reach."""
     left = min_bytes - GRAM
     padded = np.r_[np.zeros(left, np.uint8), data, np.zeros(min_bytes, np.uint8)]
     out = np.zeros((len(anchor), -(-(min_bytes + left) // 8) * 8), np.uint8)
     view = np.lib.stride_tricks.sliding_window_view
     out[:, :min_bytes] = view(padded, min_bytes)[anchor + left]
-    out[:, min_bytes:min_bytes + left] = view(padded, left)[anchor][:, ::-1]
+    out[:, min_bytes:min_bytes + left] = view(padded, left)[anchor]
     out[~_reached(out.shape[1], anchor - last, anchor - first, min_bytes)] = 0
     return out
 
@@ -83,8 +87,8 @@ def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _reached(width: int, least: np.ndarray, most: np.ndarray, min_bytes: int) -> np.ndarray:
     """Which bytes of each row the anchor's passages reach; all others are zero."""
-    at = np.arange(width)
-    return np.where(at < min_bytes, at < (min_bytes - least)[:, None], at - min_bytes < most[:, None])
+    at, end = np.arange(width), 2 * min_bytes - GRAM
+    return np.where(at < min_bytes, at < (min_bytes - least)[:, None], (at >= (end - most)[:, None]) & (at < end))
 
 
 def _pack(rows: np.ndarray, columns: list[np.ndarray], table: list[np.ndarray], min_bytes: int) -> bytes:
@@ -92,7 +96,7 @@ def _pack(rows: np.ndarray, columns: list[np.ndarray], table: list[np.ndarray],
     known = np.r_[np.int16(0), _shared(rows[1:], rows[:-1])]
     rest = rows[(np.arange(rows.shape[1]) >= known[:, None]) & _reached(rows.shape[1], *columns[:2], min_bytes)]
     sizes = np.array([len(rows), rows.shape[1], len(table[0])], np.int64)
-    return zstandard.compress(b"".join(x.tobytes() for x in (sizes, known, *columns, *table, rest)), 3)
+    return zstandard.compress(b"".join(x.tobytes() for x in (sizes, known, *columns, *table, rest)), 5)
 
 
 def _unpack(packed: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -204,16 +208,18 @@ def _spans(keys: np.ndarray, starts: np.ndarray, lasts: np.ndarray, min_bytes: i
 def _repeated(order: np.ndarray, shared: np.ndarray, rows: np.ndarray, columns: list[np.ndarray], min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """(row keys, starts) of all passages that a document with a smaller id has too, from anchors in merged order."""
     least, most, place, ids, keys = (c[order] for c in columns)
-    # Anchors that only one document has can't be in a repeated passage.
+    # Anchors that only one document has can't be in a repeated passage, and neither can one that shares
+    # less with its neighbours than the part of each of its passages that follows it.
     group = np.flatnonzero(shared < GRAM)
     several = np.minimum.reduceat(ids, group) != np.maximum.reduceat(ids, group)
-    common = np.flatnonzero(np.repeat(several, np.diff(np.r_[group, len(order)])))
+    near = np.maximum(shared, np.r_[shared[1:], 0]) >= min_bytes - most
+    common = np.flatnonzero(np.repeat(several, np.diff(np.r_[group, len(order)])) & near)
     least, most, place, ids, keys, order = (c[common] for c in (least, most, place, ids, keys, order))
     before = np.zeros(len(order), np.uint64)
     found_keys, found_starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for offset in range(min_bytes - GRAM + 1):
         if offset:  # a hash of the bytes before the anchor
-            before = (before + rows[order, min_bytes + offset - 1] + np.uint64(1)) * MIX
+            before = (before + rows[order, 2 * min_bytes - GRAM - offset] + np.uint64(1)) * MIX
             before ^= before >> np.uint64(32)
         use = np.flatnonzero((least <= offset) & (offset <= most))
         if not len(use):
@@ -232,7 +238,8 @@ def _repeated(order: np.ndarray, shared: np.ndarray, rows: np.ndarray, columns:
 class _Run:
     """Anchors of some documents, to be sorted and dealt out to merges."""
 
-    def __init__(self) -> None:
+    def __init__(self, common: np.ndarray) -> None:
+        self.common = common
         self.size, self.parts, self.ids, self.keys = 0, [], [], []
 
     def add(self, texts: list[tuple[int, int, int, bytes]], min_bytes: int) -> None:
@@ -242,7 +249,7 @@ class _Run:
         self.size += len(data)
         if len(data) < min_bytes:
             return
-        anchor, first, last, hashes = _anchored(data, np.repeat(stops, lengths), min_bytes)
+        anchor, first, last, hashes = _anchored(data, np.repeat(stops, lengths), min_bytes, self.common)
         text = np.searchsorted(stops, first, "right")
         place = anchor - (stops - lengths)[text] + np.array([t[2] for t in texts])[text]
         rows = _surroundings(data, anchor, first, last, min_bytes)
@@ -280,13 +287,34 @@ class _Run:
 OUT = ["merge", "run", "row", "start", "end"]
 
 
+def _common_grams(docs: DataFrame) -> np.ndarray:
+    """Which classes of grams are far more frequent than others in all of ``docs``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CLASSES, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                text = text.encode()
+                for at in range(0, len(text) - GRAM + 1, PIECE):
+                    hashes = _gram_hashes(np.frombuffer(text[at:at + PIECE + GRAM - 1], np.uint8), GRAM)
+                    counts += np.bincount((hashes & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(counts)], ["class", "count"])
+
+    found = docs.select("text").mapInArrow(count, "class long, count long").groupBy("class").agg(F.sum("count")).collect()
+    counts = np.zeros(CLASSES)
+    for at, n in found:
+        counts[at] = n
+    return counts > COMMON * max(1, counts.mean())
+
+
 def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """(row, start, end): the bytes of ``docs`` (id, row, text) that repeat a document with a smaller id; spans may overlap."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     merges = math.ceil(total / MERGED) or 1
+    common = _common_grams(docs)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, texts, size = _Run(), [], 0
+        run, texts, size = _Run(common), [], 0
         for batch in batches:
             for doc, row, text in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text.encode()
@@ -298,7 +326,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
                         texts, size = [], 0
                         if run.size >= RUN:
                             yield from run.dealt(merges, min_bytes)
-                            run = _Run()
+                            run = _Run(common)
         if texts:
             run.add(texts, min_bytes)
         yield from run.dealt(merges, min_bytes)
