@@ -120,3 +120,13 @@ def test_empty_tables(spark):
     assert sharding.shard(docs, 3).count() == 0
     assert mixing.mix(docs, mixing.repeating_weights(docs)).count() == 0
     assert zlib.crc32(b"") == 0
+
+
+def test_texts_without_words_are_mixed_at_most_twice(spark):
+    """A small source stops at its limit; its empty texts stop there too."""
+    rows = [(i, "" if i % 5 else "one two", "small") for i in range(100)] + [(i, "some words of a large source " * 40, "large") for i in range(100, 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("small", 5.0), ("large", 1.0)], "source string, weight double")
+    plan = {r.doc_id: r.repeats for r in mixing.plan_mix(docs, weights).collect()}
+    assert {plan[i] for i in range(100)} == {2} and max(plan.values()) == 2
+    assert mixing.mix(docs, weights).groupBy("doc_id").count().where("count > 2").isEmpty()

@@ -71,7 +71,9 @@ def thresholds(sized: DataFrame, planned: DataFrame) -> DataFrame:
             *(c for c in cut.columns if c not in ("left", "threshold")),
             F.coalesce(F.col("left") - below, F.lit(0.0)).alias("left"),
             F.coalesce(F.col("end.probe") + nearer, F.shiftleft("threshold", bits)).alias("threshold"))
-    return stored(cut, "mix-thresholds").drop("left")
+    # Without a budget left nothing is taken once more, texts without words included.
+    budget = F.col("target") > F.col("repeats") * size
+    return stored(cut.withColumn("threshold", F.when(budget, F.col("threshold")).otherwise(0)), "mix-thresholds").drop("left")
 
 
 def _cuts(docs: DataFrame, weights: DataFrame, share: float, max_repeats: int, id_col: str, text_col: str,
