@@ -31,6 +31,10 @@ thead tr ul
 """.split())
 #: Elements without readable text.
 UNREAD = frozenset("button canvas datalist head iframe noscript object script select style svg template textarea title".split())
+#: The only elements that a head can hold; any other one ends it, as its end tag may be left out.
+HEAD_ELEMENTS = frozenset("base link meta noscript script style template title".split())
+#: Elements that a list to choose from can hold, or a button; others end it if its end tag is missing.
+CHOICE_ELEMENTS = frozenset("div hr li ol option ul".split())
 #: Elements, and whole names in a class, id or role, that mark what surrounds an article.
 FRAME_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
 FRAME_NAMES = frozenset("""
@@ -80,7 +84,8 @@ class _Blocks(HTMLParser):
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.unread == "head" and tag == "body":
+        if self.unread == "head" and tag not in HEAD_ELEMENTS or (
+                self.unread in ("select", "button") and tag in BLOCKS and tag not in CHOICE_ELEMENTS):
             self.unread = None
         if self.unread:
             return
@@ -138,12 +143,13 @@ def first_pass(blocks: list[tuple[str, int, tuple[int, str]]]) -> list[bool | No
     """For each block True for text, False for what surrounds it, None where the block alone can't tell.
 
     Long blocks are always decided. Outside a marked article they need stop words, unless these say
-    nothing: in another script, or on a page whose long blocks together have too few of them.
+    nothing: in another script, or on a page whose long blocks together have too few of them. Links
+    only count against blocks out there: an article has linked headings and lists of sources.
     """
     labels: list[bool | None] = []
     unsure, stops, total = [], 0, 0
     for i, (text, linked, (_, kind)) in enumerate(blocks):
-        if kind in ("frame", "marked") or linked > LINK_SHARE * len(text):
+        if kind in ("frame", "marked") or kind == "page" and linked > LINK_SHARE * len(text):
             labels.append(False)
             continue
         words = WORD.findall(text.lower())
