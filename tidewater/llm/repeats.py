@@ -114,11 +114,14 @@ def _unpack(packed: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.n
     ids, keys = take(docs, np.int64), take(docs, np.int64)
     rows = np.zeros((n, width), np.uint8)
     reached = _reached(width, least, most, min_bytes)
-    given = (np.arange(width) >= known[:, None])
+    given = np.arange(width) >= known[:, None]
     rows[given & reached] = np.frombuffer(raw, np.uint8, offset=at)
     columns = np.ascontiguousarray(rows.T)
-    for column, own in zip(columns, np.ascontiguousarray((given | ~reached).T)):
-        column[:] = column[np.maximum.accumulate(np.where(own, np.arange(n), 0))]
+    for column, left_out in zip(columns, np.ascontiguousarray((reached & ~given).T)):
+        missing = np.flatnonzero(left_out)
+        if len(missing):  # as in the last row that has this byte
+            full = np.flatnonzero(~left_out)
+            column[missing] = column[full[np.searchsorted(full, missing) - 1]]
     return np.ascontiguousarray(columns.T), known, [least, most, place, ids[doc], keys[doc]]
 
 
