@@ -218,6 +218,8 @@ def _repeated(order: np.ndarray, shared: np.ndarray, rows: np.ndarray, columns:
     near = np.maximum(shared, np.r_[shared[1:], 0]) >= min_bytes - most
     common = np.flatnonzero(np.repeat(several, np.diff(np.r_[group, len(order)])) & near)
     least, most, place, ids, keys, order = (c[common] for c in (least, most, place, ids, keys, order))
+    if len(common):  # two rows share what all between them share
+        shared = np.r_[0, np.minimum.reduceat(np.r_[shared[1:], 0], common)[:-1]]
     before = np.zeros(len(order), np.uint64)
     found_keys, found_starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for offset in range(min_bytes - GRAM + 1):
@@ -227,7 +229,7 @@ def _repeated(order: np.ndarray, shared: np.ndarray, rows: np.ndarray, columns:
         use = np.flatnonzero((least <= offset) & (offset <= most))
         if not len(use):
             continue
-        same = np.cumsum(shared < min_bytes - offset).astype(np.uint64)[common[use]] * FOLD ^ before[use]
+        same = np.cumsum(shared < min_bytes - offset).astype(np.uint64)[use] * FOLD ^ before[use]
         by = np.argsort(same)
         use, same = use[by], same[by]
         new = np.flatnonzero(np.r_[True, same[1:] != same[:-1]])
