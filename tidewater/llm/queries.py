@@ -51,7 +51,7 @@ def text_likelihood(spark: SparkSession, dataset: str, vocabulary: str | None =
     """Log-probabilities of all documents; one in seven is held out from learning."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    return lattice_lm.score_texts(_table(spark, dataset, "documents"), lattice_lm.load_pieces(path), held_out)
+    return lattice_lm.score_texts(_table(spark, dataset, "documents"), lattice_lm.load_pieces(path), held_out, group_col="lang")
 
 
 def rated_grades(labels: DataFrame) -> DataFrame:
