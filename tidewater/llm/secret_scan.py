@@ -22,7 +22,7 @@ KNOWN_FORMS = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 #: Strings that the character models look at.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{12,}"
 #: How much better the random model must explain a string: a factor of about 20,000.
 LEAST_RATIO = 10.0
 #: Documents that the character models are trained on at most, chosen by a hash of the id.
@@ -115,7 +115,9 @@ def scan_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", l
         string = F.get(strings, i)
         pairs = F.sequence(F.lit(1), F.char_length(string) - 1)
         code = lambda at: F.ascii(F.substring(string, at, F.lit(1)))
-        return F.aggregate(pairs, F.lit(0.0), lambda sum_, at: sum_ + F.get(table, code(at) * ASCII + code(at + 1))) > least_ratio
+        # A pair that comes again says nothing new: ruled lines repeat one pair.
+        distinct = F.array_distinct(F.transform(pairs, lambda at: code(at) * ASCII + code(at + 1)))
+        return F.aggregate(distinct, F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair)) > least_ratio
 
     known = docs.select(*(c for c in docs.columns if c not in new), F.array_sort(
         F.concat(*(known_spans(text, *form) for form in KNOWN_FORMS)), by_start).alias("known_secrets"),
