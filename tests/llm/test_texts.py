@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -111,6 +112,17 @@ def test_short_keys_are_found_and_identifiers_are_not(spark):
     assert len(found - set(keys)) < 0.02 * len(names[1::2])
 
 
+def test_long_texts_full_of_strings_are_scanned_in_one_pass(spark):
+    # Made up: identifiers with a random-looking key after every hundredth.
+    word, key = "customer_account_identifier", "zQ9xK2vB7wJ4pR8tY1mN"
+    text = "é " + " ".join(key if i % 100 == 99 else word for i in range(20_000))
+    ratios = secret_scan.random_strings_ratio(spark.createDataFrame([(key, True), (word, False)] * 50, "text string, secret boolean"))
+    started = time.monotonic()
+    row, = secret_scan.scan_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), ratios).collect()
+    assert time.monotonic() - started < 60
+    assert [(s.start, s.end) for s in row.secrets] == [m.span() for m in re.finditer(key, text)]
+
+
 def all_cuts(text, pieces, spell):
     """(chance, pieces) of every way to cut ``text``."""
     if not text:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,39 +33,46 @@ ASCII = 128
 PRIOR_PAIRS = 20
 
 
-def spans(text: Column, pattern: str, keep) -> Column:
+def spans(text: Column, pattern: str, keep: Callable[[Column], Column], group: int = 0) -> Column:
     """Matches of ``pattern``, leftmost first and not overlapping, as array<struct<start, end>>.
 
-    ``keep(i)`` tells whether the match with number ``i`` counts. Positions are code points: the
-    texts between the matches, which ``split`` gives, and the matches themselves add up to them.
+    ``keep(value)`` tells from the text of ``group`` whether a match counts. Positions are code points: the
+    texts between the matches, which ``split`` gives, and the matches themselves add up to them. All of these
+    are found before the positions are added up, as Spark repeats for each element what stands in a lambda.
     """
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     kind = "struct<at:int,spans:array<struct<start:int,end:int>>>"
+    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    kept = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), keep)
+    lengths = F.zip_with(between, found, lambda b, f: F.struct(F.char_length(b).alias("gap"), F.char_length(f).alias("length")))
+    matches = F.zip_with(lengths, kept, lambda m, k: F.struct(m["gap"].alias("gap"), m["length"].alias("length"), k.alias("kept")))
 
-    def step(state: Column, i: Column) -> Column:
-        start = state["at"] + F.char_length(F.get(between, i))
-        end = start + F.char_length(F.get(found, i))
+    def step(state: Column, match: Column) -> Column:
+        start = state["at"] + match["gap"]
+        end = start + match["length"]
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(keep(i), F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans")).cast(kind)
+        return F.struct(end.alias("at"), F.when(match["kept"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans")).cast(kind)
 
     start = F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(kind)
-    numbers = F.filter(F.sequence(F.lit(0), F.size(found)), lambda i: i < F.size(found))
-    return F.when(text.rlike(pattern), F.aggregate(numbers, start, step)["spans"]).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
+    return F.when(text.rlike(pattern), F.aggregate(matches, start, step)["spans"]).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
 
 
 def known_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    kept = spans(text, pattern, lambda i: F.char_length(F.get(values, i)) >= least)
+    kept = spans(text, pattern, lambda value: F.char_length(value) >= least, group)
     return F.transform(kept, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
+def character_pairs(text: Column) -> Column:
+    """Each character of ``text`` with the one after it."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(..))"), F.lit(1))
+
+
 def random_strings_ratio(samples: DataFrame) -> list[float]:
     """Trains both models on ``samples`` (text, secret boolean); returns the log-likelihood ratio
     of each character pair, by 128 times the first one's code plus the second's."""
-    pair = F.explode(F.transform(F.sequence(F.lit(1), F.char_length("text") - 1), lambda i: F.substring("text", i, F.lit(2))))
-    pairs = samples.where("char_length(text) > 1").select("secret", pair.alias("pair"))
+    words = samples.groupBy("secret", "text").count()
+    pairs = words.select("secret", "count", F.explode(character_pairs(F.col("text"))).alias("pair"))
     a, b = F.ascii("pair"), F.ascii(F.substring("pair", 2, 1))
-    counted = pairs.where(F.col("pair").rlike(r"^[\x21-\x7E]{2}$")).groupBy("secret", a.alias("a"), b.alias("b")).count().collect()
+    counted = pairs.where(F.col("pair").rlike(r"^[\x21-\x7E]{2}$")).groupBy("secret", a.alias("a"), b.alias("b")).agg(F.sum("count").alias("count")).collect()
     counts = {(r.secret, r.a, r.b): r["count"] for r in counted}
     firsts: Counter[tuple[bool, int]] = Counter()
     seconds: Counter[tuple[bool, int]] = Counter()
@@ -109,15 +117,11 @@ def scan_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", l
                 .otherwise(F.when(place[0] < place[1], -1).when(place[0] > place[1], 1).otherwise(0)))
 
     table = constant_array(ratios, "double")
-    strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
 
-    def unlikely(i: Column) -> Column:
-        string = F.get(strings, i)
-        pairs = F.sequence(F.lit(1), F.char_length(string) - 1)
-        code = lambda at: F.ascii(F.substring(string, at, F.lit(1)))
+    def unlikely(string: Column) -> Column:
         # A pair that comes again says nothing new: ruled lines repeat one pair.
-        distinct = F.array_distinct(F.transform(pairs, lambda at: code(at) * ASCII + code(at + 1)))
-        return F.aggregate(distinct, F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair)) > least_ratio
+        code = lambda pair: F.ascii(pair) * ASCII + F.ascii(F.substring(pair, 2, 1))
+        return F.aggregate(F.array_distinct(character_pairs(string)), F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, code(pair))) > least_ratio
 
     known = docs.select(*(c for c in docs.columns if c not in new), F.array_sort(
         F.concat(*(known_spans(text, *form) for form in KNOWN_FORMS)), by_start).alias("known_secrets"),
