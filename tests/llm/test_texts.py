@@ -77,6 +77,31 @@ def test_short_blocks_follow_their_neighbours():
     assert html_text.second_pass([False, None, None, True, None], [page] * 5) == [False, False, True, True, True]
 
 
+@pytest.fixture
+def fitted_on(monkeypatch):
+    """The number of documents that each latent space was fitted on."""
+    counts, fit = [], decontamination.latent_space
+    monkeypatch.setattr(decontamination, "latent_space", lambda coded, *rest: counts.append(coded.count()) or fit(coded, *rest))
+    return counts
+
+
+def test_benchmark_search_learns_from_every_document(spark, fitted_on):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("which river runs through the old town "), "id").alias("text"))
+    benchmark = spark.createDataFrame([(1, "which river runs through the old town")], "item_id long, text string")
+    assert decontamination.find_passages(docs, benchmark).count() == 25_000
+    assert fitted_on == [25_000]
+
+
+def test_passage_products_equal_the_matrix_product():
+    rng = np.random.default_rng(3)
+    rows = [rng.integers(-1, 9, n).astype(np.int32) for n in (0, 1, 16, 700, 33, 0)] + [np.full(40, -1, np.int32)]
+    weights, basis = rng.random(9), rng.standard_normal((9, 4))
+    halves = [r[at:at + decontamination.HALF_WORDS] for r in rows for at in range(0, max(1, len(r)), decontamination.HALF_WORDS)]
+    matrix = np.stack([np.bincount(h[h >= 0], minlength=9) for h in halves]) * weights
+    assert np.allclose(decontamination.gram_product(rows, weights, basis), matrix.T @ (matrix @ basis), rtol=1e-4, atol=1e-3)
+    assert not decontamination.gram_product(rows[-2:], weights, basis).any()
+
+
 def test_known_and_random_secrets(spark):
     rng = random.Random(1)
     symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"

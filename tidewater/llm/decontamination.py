@@ -22,8 +22,8 @@ from tidewater.llm.common import stored
 #: Words of a half passage; a passage is two halves, and the next one starts at its second.
 HALF_WORDS = 16
 LATENT = 64
-#: Documents that the latent space is fitted on at most, chosen by a hash of the id. All are searched.
-FIT_DOCS = 20_000
+#: Vectors of a run that are added one after the other, before the sums of such parts are.
+RUN_PART = 16
 LEAST_COSINE = 0.42
 #: The part of an item's words that a passage must have in the same order.
 LEAST_COMMON = 0.6
@@ -81,18 +81,45 @@ def document_counts(coded: DataFrame, size: int) -> np.ndarray:
     return result
 
 
+def run_sums(vectors: np.ndarray, at: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sums of ``vectors[at]`` over runs that begin at ``starts``; no run is empty.
+
+    All parts of runs take their next vector together, longest parts first."""
+    if not len(at):
+        return np.zeros((0, vectors.shape[1]), vectors.dtype)
+    ends = np.append(starts[1:], len(at))
+    parts = -(-(ends - starts) // RUN_PART)
+    begins = np.cumsum(parts) - parts
+    first = np.repeat(starts - begins * RUN_PART, parts) + np.arange(parts.sum()) * RUN_PART
+    sizes = np.minimum(np.repeat(ends, parts) - first, RUN_PART)
+    order = np.argsort(-sizes, kind="stable")
+    first = first[order]
+    added = vectors[at[first]]
+    for k in range(1, sizes.max()):
+        longer = np.count_nonzero(sizes > k)
+        added[:longer] += vectors[at[first[:longer] + k]]
+    sums = np.empty_like(added)
+    sums[order] = added
+    return sums if len(sums) == len(starts) else run_sums(sums, np.arange(len(sums)), begins)
+
+
+def half_words(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The known words of ``rows``, the half passage of each, and the number of each half passage's row."""
+    lengths = np.array([len(r) for r in rows])
+    halves = np.maximum(1, -(-lengths // HALF_WORDS))
+    words = np.concatenate(rows)
+    shift = (np.cumsum(halves) - halves) * HALF_WORDS - (np.cumsum(lengths) - lengths)
+    half = (np.arange(len(words)) + np.repeat(shift, lengths)) // HALF_WORDS
+    return words[words >= 0], half[words >= 0], np.repeat(np.arange(len(rows)), halves)
+
+
 def half_sums(rows: list[np.ndarray], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sum of ``vectors`` (by word) over each half passage, and the number of its row."""
-    halves = np.array([max(1, -(-len(r) // HALF_WORDS)) for r in rows])
-    first = np.cumsum(np.r_[0, halves[:-1]])
-    words = np.concatenate(rows)
-    half = np.concatenate([f + np.arange(len(r)) // HALF_WORDS for f, r in zip(first, rows)])
-    half, words = half[words >= 0], words[words >= 0]
-    sums = np.zeros((halves.sum(), vectors.shape[1]), np.float32)
-    if len(words):
-        starts = np.flatnonzero(np.r_[True, half[1:] != half[:-1]])
-        sums[half[starts]] = np.add.reduceat(vectors[words], starts, axis=0)
-    return sums, np.repeat(np.arange(len(rows)), halves)
+    words, half, row_of = half_words(rows)
+    sums = np.zeros((len(row_of), vectors.shape[1]), np.float32)
+    starts = np.flatnonzero(np.diff(half, prepend=-1))
+    sums[half[starts]] = run_sums(vectors, words, starts)
+    return sums, row_of
 
 
 def _slices(batches: Iterator[pa.RecordBatch], overlap: int = 0) -> Iterator[tuple[list[tuple[int, object]], list[np.ndarray]]]:
@@ -115,23 +142,19 @@ def _slices(batches: Iterator[pa.RecordBatch], overlap: int = 0) -> Iterator[tup
 
 def gram_product(rows: list[np.ndarray], weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'(A basis) for the TF-IDF matrix A of the half passages in ``rows``."""
-    sums, _ = half_sums(rows, weights[:, None] * basis)
+    sums, _ = half_sums(rows, (weights[:, None] * basis).astype(np.float32))
+    words, half, _ = half_words(rows)
+    order = np.argsort(words, kind="stable")
+    starts = np.flatnonzero(np.diff(words[order], prepend=-1))
+    at = words[order][starts]
     result = np.zeros(basis.shape)
-    words = np.concatenate(rows)
-    halves = [max(1, -(-len(r) // HALF_WORDS)) for r in rows]
-    half = np.concatenate([f + np.arange(len(r)) // HALF_WORDS for f, r in zip(np.cumsum([0, *halves[:-1]]), rows)])
-    half, words = half[words >= 0], words[words >= 0]
-    if len(words):
-        order = np.argsort(words, kind="stable")
-        starts = np.flatnonzero(np.r_[True, np.diff(words[order]) != 0])
-        at = words[order][starts]
-        result[at] = weights[at, None] * np.add.reduceat(sums[half[order]], starts, axis=0)
+    result[at] = weights[at, None] * run_sums(sums, half[order], starts)
     return result
 
 
-def latent_space(sample: DataFrame, items: list[Item], weights: np.ndarray, rounds: int = 2) -> np.ndarray:
+def latent_space(coded: DataFrame, items: list[Item], weights: np.ndarray, rounds: int = 2) -> np.ndarray:
     """Latent coordinates of each word: the leading right singular vectors of the TF-IDF
-    passages, items included, over their singular values.
+    passages of all documents in ``coded``, items included, over their singular values.
 
     Subspace iteration from a random start: each round, tasks multiply their passages with the
     basis and Spark adds the products up by word, so that the driver holds one basis only.
@@ -142,7 +165,7 @@ def latent_space(sample: DataFrame, items: list[Item], weights: np.ndarray, roun
     columns = [f"v{i}" for i in range(width)]
     own = [item.words for item in items]
     for turn in range(rounds):
-        shared = sample.sparkSession.sparkContext.broadcast((weights, basis))
+        shared = coded.sparkSession.sparkContext.broadcast((weights, basis))
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights, basis = shared.value
@@ -153,7 +176,7 @@ def latent_space(sample: DataFrame, items: list[Item], weights: np.ndarray, roun
             yield pa.RecordBatch.from_arrays([pa.array(words), *(pa.array(total[words, i]) for i in range(width))], ["word", *columns])
 
         schema = ", ".join(["word long", *(f"{c} double" for c in columns)])
-        summed = sample.mapInArrow(multiply, schema).groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+        summed = coded.mapInArrow(multiply, schema).groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
         product = gram_product(own, weights, basis)
         product[summed["word"].to_numpy()] += np.stack([summed[c].to_numpy() for c in columns], axis=1)
         if turn == rounds - 1:
@@ -218,8 +241,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         if len(numbers):
             rarest = sorted(set(numbers.tolist()), key=lambda w: (seen[w], w))[:ANSWER_WORDS]
             items.append(Item(item_id, numbers, frozenset(vocabulary[w] for w in answer) or frozenset(rarest)))
-    chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(min(1.0, FIT_DOCS / count) * (1 << 20))
-    latent = latent_space(coded.where(chosen), items, weights).astype(np.float32)
+    latent = latent_space(coded, items, weights).astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((latent, items))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
