@@ -92,6 +92,14 @@ def test_benchmark_search_learns_from_every_document(spark, fitted_on):
     assert fitted_on == [25_000]
 
 
+def test_the_corpus_stage_without_benchmark_passages_learns_from_every_document(spark, scratch, fitted_on):
+    text = F.when(F.col("id") % 5 == 0, "which river runs through the old town").otherwise("bread is baked here before the sun is up")
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    spark.createDataFrame([(1, "which river runs through the old town")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.drop_benchmark_passages(spark, docs, scratch).where("doc_id % 5 = 0").count() == 0
+    assert fitted_on == [25_000]
+
+
 def test_passage_products_equal_the_matrix_product():
     rng = np.random.default_rng(3)
     rows = [rng.integers(-1, 9, n).astype(np.int32) for n in (0, 1, 16, 700, 33, 0)] + [np.full(40, -1, np.int32)]
