@@ -63,6 +63,15 @@ def test_misspelt_rows_are_matched(spark):
     assert len(got) == len(theirs) and got["new"] is None and right >= 0.98 * len(ours)
 
 
+def test_matching_sends_no_blocks_of_names_through_the_driver(spark, capsys):
+    rows = spark.range(1000).selectExpr("id", "concat('shop ', id) company_name", "concat('owner ', id) contact_name", "'x' city")
+    found = matching.match_rows(rows, rows.withColumnRenamed("id", "ext"), "id", "ext", ("company_name", "contact_name"), "city")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.where("id = ext").count() == 1000
+
+
 def test_periods_from_daily_summaries(spark, sf01, scratch):
     log = read_table(spark, sf01, "access_log")
     approx.load_daily_reads(spark, sf01, scratch)

@@ -40,7 +40,8 @@ def match_rows(ours: DataFrame, theirs: DataFrame, our_id: str, their_id: str, n
     columns = [*names, exact]
     known = ours.groupBy(*columns).agg(F.min(our_id).alias("found"))
     asked = theirs.select(*columns).distinct()
-    pairs = _in_blocks(asked, names, exact, "b").join(_in_blocks(known, names, exact, "a"), "block").where(
+    # Spark doesn't foresee how many rows the blocks make, and would send all of them through the driver.
+    pairs = _in_blocks(asked, names, exact, "b").hint("merge").join(_in_blocks(known, names, exact, "a"), "block").where(
         F.col(f"a.{exact}").eqNullSafe(F.col(f"b.{exact}"))).select("a", "b").distinct()
     edits = [F.levenshtein(F.coalesce(f"a.{n}", F.lit("")), F.coalesce(f"b.{n}", F.lit("")), most_edits) for n in names]
     near = pairs.withColumn("edits", F.array(*edits)).where(F.forall("edits", lambda e: e >= 0))

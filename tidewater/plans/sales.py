@@ -188,5 +188,5 @@ def match_companies(spark: SparkSession, dataset: str, theirs: DataFrame, out: s
     found = matching.match_rows(read_table(spark, dataset, "trade_customers"), theirs, "customer_id", "ext_id",
                                 ("company_name", "contact_name"), "city")
     matches = store_and_reload(found, f"{out.rstrip('/')}/matches")
-    store_and_reload(theirs.join(matches.where("customer_id IS NULL"), "ext_id", "left_semi"), f"{out.rstrip('/')}/unmatched")
+    store_and_reload(theirs.hint("merge").join(matches.where("customer_id IS NULL"), "ext_id", "left_semi"), f"{out.rstrip('/')}/unmatched")
     return matches
