@@ -58,6 +58,17 @@ def test_runs_merge_in_order_with_shared_prefixes():
     assert known[0] == 0 and (known[1:] == repeats._shared(merged[1:], merged[:-1])).all()
 
 
+def test_only_rows_with_equal_next_words_are_compared_in_a_merge(monkeypatch):
+    compared, shared = [], repeats._shared
+    monkeypatch.setattr(repeats, "_shared", lambda a, b: compared.append(len(a)) or shared(a, b))
+    rows = np.random.default_rng(5).permutation(3000).astype(">u4").view(np.uint8).reshape(-1, 4).repeat(4, axis=1)[:, :16].copy()
+    runs = [np.sort(part.copy().view("S16").ravel()).view(np.uint8).reshape(-1, 16) for part in np.split(rows, 6)]
+    known = np.concatenate([np.r_[np.int16(0), shared(r[1:], r[:-1])] for r in runs])
+    order, _ = repeats._LoserTrees(np.concatenate(runs), known, np.arange(0, 3001, 500)).merged()
+    assert sorted(order) == list(range(3000))
+    assert sum(compared) < 2 * len(rows)  # the bytes shared in the result are one look at each row
+
+
 def test_long_texts_are_searched_in_overlapping_pieces():
     rng = random.Random(1)
     text = bytes(rng.choice(b"abcd") for _ in range(5000))

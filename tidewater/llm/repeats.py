@@ -27,20 +27,12 @@ PLACE = np.uint64((1 << 26) - 1)
 CLASSES, COMMON = 1 << 16, 4
 
 
-def _gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each place, put together from those of 1, 2, 4 ... bytes."""
-    def joined(a: np.ndarray, b: np.ndarray, shift: int) -> np.ndarray:
-        n = max(0, len(b) - shift)
-        a = a[:n] * MIX
-        return (a ^ a >> np.uint64(29)) + b[shift:] * FOLD
-
-    part, step, out, width = (data.astype(np.uint64) + np.uint64(1)) * FOLD, 1, None, 0
-    while length:
-        if length & 1:
-            out, width = (part if out is None else joined(out, part, width)), width + step
-        length >>= 1
-        part, step = (joined(part, part, step) if length else part), 2 * step
-    return out * MIX
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM bytes from each place."""
+    grams = np.ndarray(max(0, len(data) - GRAM + 1), "<u8", np.ascontiguousarray(data), strides=(1,)) * MIX
+    grams ^= grams >> np.uint64(32)
+    grams *= FOLD
+    return grams ^ grams >> np.uint64(29)
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -55,7 +47,7 @@ def _anchored(data: np.ndarray, ends: np.ndarray, min_bytes: int, common: np.nda
 
     ``ends`` has the end of the document of each byte. An anchor has the least hash of its passage, the first if several do. Grams that
     are ``common`` in prose are taken only where there are no others, as each would bring very many suffixes to one merge."""
-    hashes = _gram_hashes(data, GRAM)
+    hashes = _gram_hashes(data)
     rare_first = hashes >> np.uint64(1) | common[hashes & np.uint64(CLASSES - 1)].astype(np.uint64) << np.uint64(63)
     keys = rare_first & ~PLACE | np.arange(len(hashes), dtype=np.uint64)
     anchors = (_least_in_window(keys, min_bytes - GRAM + 1) & PLACE).astype(np.int64)
@@ -87,55 +79,56 @@ def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _reached(width: int, least: np.ndarray, most: np.ndarray, min_bytes: int) -> np.ndarray:
     """Which bytes of each row the anchor's passages reach; all others are zero."""
-    at, end = np.arange(width), 2 * min_bytes - GRAM
-    return np.where(at < min_bytes, at < (min_bytes - least)[:, None], (at >= (end - most)[:, None]) & (at < end))
+    at, end, offset = np.arange(width), 2 * min_bytes - GRAM, np.arange(min_bytes)[:, None]
+    after, before = at < min_bytes - offset, (at >= np.maximum(min_bytes, end - offset)) & (at < end)
+    return after[least] | before[most]
 
 
 def _pack(rows: np.ndarray, columns: list[np.ndarray], table: list[np.ndarray], min_bytes: int) -> bytes:
-    """A sorted run, each row without the bytes that it shares with the row before."""
+    """A sorted run, each row without the bytes that it shares with the row before.
+
+    Numbers are written byte by byte, first bytes first, as these are much alike and so compress well."""
     known = np.r_[np.int16(0), _shared(rows[1:], rows[:-1])]
     rest = rows[(np.arange(rows.shape[1]) >= known[:, None]) & _reached(rows.shape[1], *columns[:2], min_bytes)]
     sizes = np.array([len(rows), rows.shape[1], len(table[0])], np.int64)
-    return zstandard.compress(b"".join(x.tobytes() for x in (sizes, known, *columns, *table, rest)), 5)
+    numbers = (x.view(np.uint8).reshape(len(x), x.itemsize).T for x in (known, *columns, *table))
+    return zstandard.compress(b"".join(x.tobytes() for x in (sizes, *numbers, rest)), 3)
 
 
 def _unpack(packed: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
     """(rows, bytes shared with the row before, columns) of a packed run; columns are least and most offset, place, document, row."""
-    raw, at = zstandard.decompress(packed), 0
+    raw = zstandard.decompress(packed)
+    n, width, docs = np.frombuffer(raw, np.int64, 3)
+    at = 3 * 8
 
     def take(count: int, kind: type) -> np.ndarray:
         nonlocal at
-        found = np.frombuffer(raw, kind, count, at)
+        size = np.dtype(kind).itemsize
+        found = np.frombuffer(raw, np.uint8, count * size, at).reshape(size, count)
         at += found.nbytes
-        return found
+        return np.ascontiguousarray(found.T).view(kind).reshape(count)
 
-    n, width, docs = take(3, np.int64)
     known, least, most, place, doc = take(n, np.int16), take(n, np.int16), take(n, np.int16), take(n, np.int64), take(n, np.int32)
     ids, keys = take(docs, np.int64), take(docs, np.int64)
+    columns, reached = np.zeros((width, n), np.uint8), _reached(width, least, most, min_bytes)
     rows = np.zeros((n, width), np.uint8)
-    reached = _reached(width, least, most, min_bytes)
-    given = np.arange(width) >= known[:, None]
-    rows[given & reached] = np.frombuffer(raw, np.uint8, offset=at)
-    columns = np.ascontiguousarray(rows.T)
-    for column, left_out in zip(columns, np.ascontiguousarray((reached & ~given).T)):
-        missing = np.flatnonzero(left_out)
-        if len(missing):  # as in the last row that has this byte
-            full = np.flatnonzero(~left_out)
-            column[missing] = column[full[np.searchsorted(full, missing) - 1]]
+    rows[reached & (np.arange(width) >= known[:, None])] = np.frombuffer(raw, np.uint8, offset=at)
+    each = np.arange(n, dtype=np.int32)
+    for i, column in enumerate(np.ascontiguousarray(rows.T)):  # a byte that was left out is as in the last row that has it
+        columns[i] = column[np.maximum.accumulate(np.where(known <= i, each, 0))]
     return np.ascontiguousarray(columns.T), known, [least, most, place, ids[doc], keys[doc]]
 
 
 class _LoserTrees:
     """Merges sorted runs of rows in many loser trees at once, one for each range of the order.
 
-    ``known`` has for each run's next row how many first bytes it shares with the row that was put out last, or -1
-    if the run has ended. Of two rows the one that shares more is smaller; only if they share equally many are they
-    compared, from there on."""
+    Each run's next row has a code: how many words it has left after those that it shares with the row that was put out
+    last, then the first of these words, then the run. Of two rows the one with the smaller code is smaller, and the other's
+    code holds for it, too. Only if all but the runs are equal are the rows compared, from there on."""
 
     def __init__(self, rows: np.ndarray, shared: np.ndarray, starts: np.ndarray) -> None:
-        self.words = rows.view(">u8").astype(np.uint64)
-        self.width, self.shared, runs = rows.shape[1], shared, len(starts) - 1
-        text = rows.view(f"S{self.width}").ravel()
+        self.rows, runs = rows, len(starts) - 1
+        text = rows.view(f"S{rows.shape[1]}").ravel()
         trees = min(TREES, len(rows) // 64 + 1)
         cuts = np.sort(text[:: max(1, len(text) // (8 * trees))])[8::8]
         self.leaves = 1 << max(1, (runs - 1).bit_length())
@@ -144,60 +137,80 @@ class _LoserTrees:
             low, high = starts[run], starts[run + 1]
             bounds[:, run] = np.r_[low, low + np.searchsorted(text[low:high], cuts), high]
         self.next, self.end = bounds[:-1].copy(), bounds[1:]
-        self.known = np.where(self.next < self.end, 0, -1).astype(np.int16)
+        self.run_bits = np.uint64(self.leaves.bit_length() - 1)
+        # The longest words that leave room for the run and the number of words, of which one more stands for a run's end.
+        size = next(n for n in range(7, 0, -1) if 8 * n + (-(-rows.shape[1] // n) + 1).bit_length() + int(self.run_bits) <= 64)
+        self.size, self.count, self.word_bits = size, -(-rows.shape[1] // size), np.uint64(8 * size)
+        padded = np.r_[rows.ravel(), np.zeros(8, np.uint8)]
+        self.words = np.ndarray((len(rows), self.count), ">u8", padded, strides=(rows.shape[1], size))
+        self.codes = self._code(np.arange(len(rows)), np.where(shared < rows.shape[1], shared // size, self.count))
+        self.ended = np.uint64(self.count + 1) << self.word_bits
+
+    def _word(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Word ``at`` of each row. The last one may go on into the next row, so that part of it is left out."""
+        word = self.words[row, at].astype(np.uint64) >> np.uint64(64 - 8 * self.size)
+        over = np.uint64(8 * (self.count * self.size - self.rows.shape[1]))
+        return np.where(at == self.count - 1, word >> over, word)
+
+    def _code(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The codes, without runs, of rows that share ``at`` words; 0 if they share all."""
+        code = (self.count - at).astype(np.uint64) << self.word_bits | self._word(row, np.minimum(at, self.count - 1))
+        return np.where(at < self.count, code, np.uint64(0))
 
     def _play(self, tree: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(winners, losers) of runs ``a`` against runs ``b``; the losers' ``known`` then refers to the winners."""
-        x, y = self.known[tree, a], self.known[tree, b]
-        wins = x >= y
-        tied = np.flatnonzero((x == y) & (x >= 0))
-        word = x[tied] >> 3
-        while len(tied):
-            t = tree[tied]
-            p, q = (self.words[self.next[t, side[tied]], np.minimum(word, self.words.shape[1] - 1)] for side in (a, b))
-            differ = p ^ q
-            settled = (differ != 0) | (word >= self.words.shape[1] - 1)
-            s = np.flatnonzero(settled)
-            less = p[s] <= q[s]
-            wins[tied[s]] = less
-            same = sum((differ[s] < np.uint64(1 << bits)).astype(np.int16) for bits in range(0, 64, 8))
-            self.known[t[s], np.where(less, b[tied[s]], a[tied[s]])] = word[s] * 8 + same
-            tied, word = tied[~settled], word[~settled] + 1
-        return np.where(wins, a, b), np.where(wins, b, a)
+        """(winners, losers) of codes ``a`` against codes ``b``; the losers' codes then refer to the winners."""
+        wins, loses = np.minimum(a, b), np.maximum(a, b)
+        code = wins >> self.run_bits
+        tied = np.flatnonzero((code == loses >> self.run_bits) & (code > 0) & (code < self.ended))
+        if len(tied):
+            runs = [(c[tied] & np.uint64(self.leaves - 1)).astype(np.int64) for c in (wins, loses)]
+            p, q = (self.next[tree[tied], run] for run in runs)
+            shared = _shared(self.rows[p], self.rows[q]).astype(np.int64)
+            at = np.where(shared < self.rows.shape[1], shared // self.size, self.count)
+            first, second = self._code(p, at), self._code(q, at)
+            swap, base = first > second, code[tied] << self.run_bits
+            runs = [np.where(swap, x, y).astype(np.uint64) for x, y in (runs[::-1], runs)]
+            wins[tied], loses[tied] = base | runs[0], np.maximum(first, second) << self.run_bits | runs[1]
+        return wins, loses
 
     def merged(self) -> tuple[np.ndarray, np.ndarray]:
         """(places of the rows in order, bytes that each shares with the one before)."""
-        trees = np.arange(len(self.next))
-        won = np.tile(np.arange(self.leaves), (len(trees), 2))
-        losers = np.zeros((len(trees), self.leaves), np.int64)
+        trees, runs = np.arange(len(self.next)), np.arange(self.leaves)
+        won = np.zeros((len(trees), 2 * self.leaves), np.uint64)
+        for run in runs:
+            more = self.next[:, run] < self.end[:, run]
+            code = self._code(np.where(more, self.next[:, run], 0), np.zeros(len(trees), np.int64))
+            won[:, self.leaves + run] = np.where(more, code, self.ended) << self.run_bits | np.uint64(run)
+        losers = np.zeros((len(trees), self.leaves), np.uint64)
         for node in range(self.leaves - 1, 0, -1):
             won[:, node], losers[:, node] = self._play(trees, won[:, 2 * node], won[:, 2 * node + 1])
         first = np.r_[0, np.cumsum((self.end - self.next).sum(axis=1))]
-        order, shared = np.zeros(first[-1], np.int64), np.zeros(first[-1], np.int16)
+        order = np.zeros(first[-1], np.int64)
         at, winner = first[:-1].copy(), won[:, 1]
         while True:
-            going = self.known[trees, winner] >= 0
-            trees, winner, at = trees[going], winner[going], at[going]
+            going = winner >> self.run_bits < self.ended
+            if not going.all():
+                trees, winner, at = trees[going], winner[going], at[going]
             if not len(trees):
                 break
-            place = self.next[trees, winner]
-            order[at], shared[at] = place, self.known[trees, winner]
-            at, more = at + 1, place + 1 < self.end[trees, winner]
-            self.next[trees, winner] += more
-            self.known[trees, winner] = np.where(more, self.shared[np.minimum(place + 1, len(self.shared) - 1)], -1)
-            node = winner + self.leaves >> 1
+            run = (winner & np.uint64(self.leaves - 1)).astype(np.int64)
+            place = self.next[trees, run]
+            order[at] = place
+            at, place = at + 1, place + 1
+            self.next[trees, run] = place
+            code = np.where(place < self.end[trees, run], self.codes[np.minimum(place, len(self.codes) - 1)], self.ended)
+            winner = code << self.run_bits | run.astype(np.uint64)
+            node = run + self.leaves >> 1
             while node[0]:
                 winner, losers[trees, node] = self._play(trees, winner, losers[trees, node])
                 node >>= 1
-        heads = first[1:-1][(first[1:-1] > 0) & (first[1:-1] < first[-1])]
-        as_bytes = lambda places: self.words[places].astype(">u8").view(np.uint8)
-        shared[heads] = _shared(as_bytes(order[heads]), as_bytes(order[heads - 1]))
-        return order, shared
+        return order, np.concatenate([np.zeros(min(1, len(order)), np.int16), *(
+            _shared(self.rows[order[i + 1:i + 1 + RUN // 256]], self.rows[order[i:i + RUN // 256][:len(order) - 1 - i]]) for i in range(0, len(order) - 1, RUN // 256))])
 
 
 def _spans(keys: np.ndarray, starts: np.ndarray, lasts: np.ndarray, min_bytes: int) -> pa.RecordBatch:
     """(row, start, end) of the bytes covered by passages that begin from ``starts`` to ``lasts``, joined where they touch."""
-    order = np.lexsort([starts, keys])
+    order = np.argsort(np.unique(keys, return_inverse=True)[1] << 32 | starts)  # by key and start, which has 31 bits at most
     keys, starts, ends = keys[order], starts[order], lasts[order] + min_bytes
     if len(keys):
         # Places count on from document to document, so that the farthest end so far never reaches the next one.
@@ -220,16 +233,17 @@ def _repeated(order: np.ndarray, shared: np.ndarray, rows: np.ndarray, columns:
     least, most, place, ids, keys, order = (c[common] for c in (least, most, place, ids, keys, order))
     if len(common):  # two rows share what all between them share
         shared = np.r_[0, np.minimum.reduceat(np.r_[shared[1:], 0], common)[:-1]]
-    before = np.zeros(len(order), np.uint64)
+    before, preceding = np.zeros(len(order), np.uint64), np.ascontiguousarray(rows[order, min_bytes:].T)
     found_keys, found_starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for offset in range(min_bytes - GRAM + 1):
         if offset:  # a hash of the bytes before the anchor
-            before = (before + rows[order, 2 * min_bytes - GRAM - offset] + np.uint64(1)) * MIX
+            before = (before + preceding[min_bytes - GRAM - offset] + np.uint64(1)) * MIX
             before ^= before >> np.uint64(32)
-        use = np.flatnonzero((least <= offset) & (offset <= most))
+        follows = shared >= min_bytes - offset
+        use = np.flatnonzero((least <= offset) & (offset <= most) & (follows | np.r_[follows[1:], False]))
         if not len(use):
             continue
-        same = np.cumsum(shared < min_bytes - offset).astype(np.uint64)[use] * FOLD ^ before[use]
+        same = np.cumsum(~follows).astype(np.uint64)[use] * FOLD ^ before[use]
         by = np.argsort(same)
         use, same = use[by], same[by]
         new = np.flatnonzero(np.r_[True, same[1:] != same[:-1]])
@@ -301,7 +315,7 @@ def _common_grams(docs: DataFrame) -> np.ndarray:
             for text in batch.column(0).to_pylist():
                 text = text.encode()
                 for at in range(0, len(text) - GRAM + 1, PIECE):
-                    hashes = _gram_hashes(np.frombuffer(text[at:at + PIECE + GRAM - 1], np.uint8), GRAM)
+                    hashes = _gram_hashes(np.frombuffer(text[at:at + PIECE + GRAM - 1], np.uint8))
                     counts += np.bincount((hashes & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(counts)], ["class", "count"])
 
