@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Bytes of an anchor; bytes of text that are searched for anchors together, whose suffixes are sorted together, and
 #: whose suffixes go to one merge; trees that are merged side by side.
-GRAM, PIECE, RUN, MERGED, TREES = 8, 1 << 22, 1 << 24, 10_000_000, 2048
+GRAM, PIECE, RUN, MERGED, TREES = 8, 1 << 18, 1 << 24, 10_000_000, 2048
 MIX, FOLD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 PLACE = np.uint64((1 << 26) - 1)
 #: Classes of grams whose frequency is counted, and how often an even share of all grams makes a class common.
@@ -141,16 +141,16 @@ class _LoserTrees:
         # The longest words that leave room for the run and the number of words, of which one more stands for a run's end.
         size = next(n for n in range(7, 0, -1) if 8 * n + (-(-rows.shape[1] // n) + 1).bit_length() + int(self.run_bits) <= 64)
         self.size, self.count, self.word_bits = size, -(-rows.shape[1] // size), np.uint64(8 * size)
-        padded = np.r_[rows.ravel(), np.zeros(8, np.uint8)]
-        self.words = np.ndarray((len(rows), self.count), ">u8", padded, strides=(rows.shape[1], size))
+        self.words = np.ndarray(max(0, rows.size - 7), ">u8", rows, strides=(1,))  # eight bytes from each place
         self.codes = self._code(np.arange(len(rows)), np.where(shared < rows.shape[1], shared // size, self.count))
         self.ended = np.uint64(self.count + 1) << self.word_bits
 
     def _word(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Word ``at`` of each row. The last one may go on into the next row, so that part of it is left out."""
-        word = self.words[row, at].astype(np.uint64) >> np.uint64(64 - 8 * self.size)
-        over = np.uint64(8 * (self.count * self.size - self.rows.shape[1]))
-        return np.where(at == self.count - 1, word >> over, word)
+        """Word ``at`` of each row, with zeros for what the last one lacks."""
+        start, width = at * self.size, self.rows.shape[1]
+        over = np.maximum(0, start + 8 - width)
+        word = self.words[row * width + start - over].astype(np.uint64) << (8 * over).astype(np.uint64)
+        return word >> np.uint64(64 - 8 * self.size)
 
     def _code(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The codes, without runs, of rows that share ``at`` words; 0 if they share all."""
@@ -310,13 +310,18 @@ def _common_grams(docs: DataFrame) -> np.ndarray:
     """Which classes of grams are far more frequent than others in all of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES, np.int64)
+        counts, held, size = np.zeros(CLASSES, np.int64), [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 text = text.encode()
                 for at in range(0, len(text) - GRAM + 1, PIECE):
-                    hashes = _gram_hashes(np.frombuffer(text[at:at + PIECE + GRAM - 1], np.uint8))
-                    counts += np.bincount((hashes & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
+                    held.append((_gram_hashes(np.frombuffer(text[at:at + PIECE + GRAM - 1], np.uint8)) & np.uint64(CLASSES - 1)).astype(np.int64))
+                    size += len(held[-1])
+                    if size >= PIECE:
+                        counts += np.bincount(np.concatenate(held), minlength=CLASSES)
+                        held, size = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(held), minlength=CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(counts)], ["class", "count"])
 
     found = docs.select("text").mapInArrow(count, "class long, count long").groupBy("class").agg(F.sum("count")).collect()
